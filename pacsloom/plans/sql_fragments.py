@@ -42,3 +42,17 @@ def modality_key_sql(col: str = "ModalitiesInStudy") -> str:
         f"(CASE WHEN len({col}) = 1 THEN {col}[1] "
         f"ELSE '[' || array_to_string(list_transform({col}, lambda x: coalesce('''' || x || '''', 'None')), ', ') || ']' END)"
     )
+
+
+# Characters Python's str.strip() removes, as an RE2 class.
+_WS = "[\\t\\n\\x0b\\x0c\\r\\x1c-\\x20\\x85\\xa0\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
+
+
+def strip_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def clean_text_sql(expr: str) -> str:
+    """Remove NUL, strip blanks, cut text over 256 characters to 253 plus '...'."""
+    stripped = strip_sql(f"replace({expr}, chr(0), '')")
+    return f"(CASE WHEN length({stripped}) > 256 THEN substr({stripped}, 1, 253) || '...' ELSE {stripped} END)"
