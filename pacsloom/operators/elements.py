@@ -90,7 +90,7 @@ SERIES_KEYWORDS = (
 FILE_KEYWORDS = SERIES_KEYWORDS + ("SOPInstanceUID", "InstanceNumber", "AcquisitionDate", "AcquisitionTime")
 
 # Columns every index carries before its attributes.
-META_COLUMNS = ("dicom_filepath", "warnings", "error")
+META_COLUMNS = ("dicom_filepath", "error", "warnings")
 DEFAULT_MAX_COLUMNS = 256
 
 INTEGER_VRS = ("IS", "SL", "SS", "UL", "US", "SV", "UV")
@@ -184,7 +184,7 @@ def build_index(
     keywords: Sequence[str] = FILE_KEYWORDS,
     max_columns: int = DEFAULT_MAX_COLUMNS,
 ) -> DataFrame:
-    """One row per file: ``dicom_filepath``, ``warnings``, ``error``, attributes.
+    """One row per file: ``dicom_filepath``, ``error``, ``warnings``, attributes.
 
     Attributes come from top-level elements (path equal to keyword); an
     absent attribute is null. A file with an error row has its error text
@@ -219,8 +219,8 @@ def build_index(
     failed = F.coalesce(F.col("_failed"), F.lit(False))
     return per_file.select(
         "dicom_filepath",
-        warnings.alias("warnings"),
         "error",
+        warnings.alias("warnings"),
         *[F.when(~failed, F.col(k)).cast(column_type(k)).alias(k) for k in keywords],
     )
 
