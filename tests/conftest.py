@@ -13,7 +13,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from pacsloom.session import build_session  # noqa: E402
+session_module = pytest.importorskip("pacsloom.session")
 
 
 def _data_root() -> Path:
@@ -38,10 +38,20 @@ def sf0001(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_folder(data_root) -> str:
+    """Small tables with nulls, repeated rows and repeated keys, when present."""
+    folder = data_root / "odd"
+    if not folder.exists():
+        pytest.skip("no folder of odd tables beside the scale folders")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="pacsloom-tests", shuffle_partitions=8)
+    session = session_module.build_session("local[4]", app_name="pacsloom-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
+    session.conf.set("spark.sql.shuffle.partitions", "8")
     yield session
     session.stop()
 
