@@ -14,11 +14,16 @@ def _filled(name: str):
 
 
 def usable_steps():
-    """The usable-study funnel: named steps in order, each a row predicate."""
+    """The usable-study funnel: named steps in order, each a row predicate.
+
+    The predicates are plain comparisons so that the Parquet scan can skip
+    row groups with them. A null result drops the row in a filter and is
+    not counted by ``count_if``, the same as false.
+    """
     return (
-        ("instances", F.coalesce(F.col("NumberOfStudyRelatedInstances") > 0, F.lit(False))),
-        ("study_uid", F.coalesce(_filled("StudyInstanceUID"), F.lit(False))),
-        ("patient_id", F.coalesce(_filled("PatientID"), F.lit(False))),
+        ("instances", F.col("NumberOfStudyRelatedInstances") > 0),
+        ("study_uid", _filled("StudyInstanceUID")),
+        ("patient_id", _filled("PatientID")),
     )
 
 
