@@ -249,6 +249,53 @@ def study_profile(studies: DataFrame, ctmr: bool = False) -> dict[str, DataFrame
     return reports
 
 
+# Fields counted one by one and the joint groupings of the series and
+# image report sets.
+LEVEL_FIELDS = ("Modality", "StudyDescription", "SeriesDescription", "BodyPartExamined")
+SERIES_REPORT_GROUPINGS = (("ModDescPart", ("Modality", "StudyDescription", "SeriesDescription", "BodyPartExamined")),)
+IMAGE_REPORT_GROUPINGS = (("DescPart", ("StudyDescription", "SeriesDescription", "BodyPartExamined")),)
+
+
+def _ctmr_only(df: DataFrame) -> DataFrame:
+    """Rows whose Modality is CT or MR."""
+    return df.filter(F.col("Modality").isin("CT", "MR"))
+
+
+def _level_profile(df: DataFrame, groupings, ctmr: bool) -> dict[str, DataFrame]:
+    if ctmr:
+        df = _ctmr_only(df)
+    reports: dict[str, DataFrame] = {}
+    if "error" in df.columns and "warnings" in df.columns:
+        for column, report in (("error", "errors"), ("warnings", "warnings")):
+            reports[report] = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    reports["missing"] = missingness(df)
+    reports["fields"] = value_counts(df, LEVEL_FIELDS)
+    columns = tuple(dict.fromkeys(c for _, cols in groupings for c in cols))
+    for name, cols in groupings:
+        if all(c in df.columns for c in cols):
+            reports[name] = group_counts(df, groupings=((name, cols),), columns=columns)
+    return reports
+
+
+def series_profile(series: DataFrame, ctmr: bool = False) -> dict[str, DataFrame]:
+    """The series-level report set as named tables.
+
+    Missingness of every column, labelled frequencies of modality,
+    descriptions and body part, and their joint frequencies. With ``ctmr``
+    only CT and MR series are profiled.
+    """
+    return _level_profile(series, SERIES_REPORT_GROUPINGS, ctmr)
+
+
+def image_profile(images: DataFrame, ctmr: bool = False) -> dict[str, DataFrame]:
+    """The image-level report set as named tables.
+
+    As the series set, with the description and body part grouping, and
+    with read errors and warnings counted first when the index has them.
+    """
+    return _level_profile(images, IMAGE_REPORT_GROUPINGS, ctmr)
+
+
 def report_rows(reports: dict[str, DataFrame]) -> DataFrame:
     """All reports stacked in one long table: report, key (JSON) and n.
 

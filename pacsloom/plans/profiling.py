@@ -93,6 +93,17 @@ def study_profile_report(spark: SparkSession, folder: str) -> DataFrame:
     return prof.report_rows(prof.study_profile(_studies(spark, folder)))
 
 
+def series_profile_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The series report set over the series responses, stacked (report, key, n)."""
+    return prof.report_rows(prof.series_profile(_series(spark, folder)))
+
+
+def image_profile_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The image report set over the image responses, stacked (report, key, n)."""
+    images = read_table(spark, folder, "image_responses")
+    return prof.report_rows(prof.image_profile(images))
+
+
 # Reference SQL over tables registered as views under their names.
 
 _STUDY_COLUMNS = (
