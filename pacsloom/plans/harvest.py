@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import harvest as hv
+from ..operators import levels
 from ..sources.tables import read_table
 
 # Parameters of the default series-level pass.
@@ -82,6 +83,18 @@ def storage_layout(spark: SparkSession, folder: str) -> DataFrame:
     return hv.storage_layout(read_table(spark, folder, "image_responses"))
 
 
+def flat_study_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Study responses at the study query level, other patient IDs flattened.
+
+    The layout of a harvested study index file: the study template's
+    attributes in order, typed, with each other-patient-ID item spread into
+    ``OtherPatientIDsSequence.<i>.<Child>`` columns, and the source shard.
+    """
+    studies = read_table(spark, folder, "study_responses")
+    projected = levels.project_level(studies, "STUDY", [*levels.STUDY_LEVEL, "filename"])
+    return levels.flatten_sequences(projected)
+
+
 # Reference SQL over tables registered as views under their names.
 
 _WORKLIST_CTE = """worklist AS (
