@@ -247,3 +247,45 @@ def test_pick_series_first_failing_reason(spark):
         (False, "Not T1, FLAIR, or DWI", "unknown"),
         (False, "No SeriesDescription", "unknown"),
     ]
+
+
+def test_ledger_marks_successful_chunks_and_single_study_failures(spark):
+    batches = spark.createDataFrame(
+        [("a", 5, 50, 0), ("b", 3, 30, 0), ("c", 2, 20, 1), ("d", 1, 10, 2)],
+        "StudyInstanceUID string, NumberOfStudyRelatedSeries bigint, NumberOfStudyRelatedInstances bigint, chunk bigint",
+    )
+    log = spark.createDataFrame(
+        [
+            ("site/series/pass0/chunk000001_stats.json", 0, "0", None, "Success"),
+            ("site/series/pass0/chunk000002_stats.json", 0, "1", None, "Failure"),
+            ("site/series/pass0/study_d_stats.json", 0, "study", "d", "association rejected"),
+            ("site/series/pass1/chunk000003_stats.json", 1, "1", None, "Success"),
+            ("site/images/pass0/chunk000004_stats.json", 0, "1", None, "Success"),
+        ],
+        "stats_file string, pass bigint, chunk string, first_study_id string, status string",
+    )
+    ledger = harvest.update_ledger(batches, log, "series", 0)
+    got = {r.StudyInstanceUID: (r.queried, r.query_pass, r.query_chunk, r.status) for r in ledger.collect()}
+    assert got == {
+        "a": (True, 0, 0, "Success"),
+        "b": (True, 0, 0, "Success"),
+        "c": (False, None, None, "pending"),
+        "d": (True, 0, 2, "association rejected"),
+    }
+
+
+def test_derived_modality_map_splits_sets_and_combines_pet_ct(spark):
+    studies = spark.createDataFrame(
+        [(["CT", "PT"],), (["CT", "PR"],), (["SR"],), (["CT", "PT"],), (None,)],
+        "ModalitiesInStudy array<string>",
+    )
+    codes = spark.createDataFrame([("CT", 1), ("PT", 2), ("MR", 3)], "code string, concept_id bigint")
+    got = {
+        r.ModalitiesInStudy_key: (r.concept_ids, r.pet_ct, r.n_rows)
+        for r in concepts.derive_modality_map(studies, codes, pet_ct_concept_id=99).collect()
+    }
+    assert got == {
+        "['CT', 'PT']": ("[99]", True, 2),
+        "['CT', 'PR']": ("[1]", False, 1),
+        "SR": ("[]", False, 1),
+    }
