@@ -139,12 +139,28 @@ def studies_per_patient(studies: DataFrame) -> DataFrame:
     return per_patient.groupBy("n_studies").agg(F.count(F.lit(1)).alias("patients"))
 
 
-def distinct_patients_per_month(studies: DataFrame, relative_sd: float = 0.005) -> DataFrame:
-    """Rows (exact) and distinct patients (HyperLogLog sketch) per study month."""
+def distinct_patients_per_month(studies: DataFrame, relative_sd: float | None = None) -> DataFrame:
+    """Rows and distinct patients per study month of the usable studies.
+
+    By default the patient count is exact and takes two aggregations: the
+    first reduces rows to distinct (month, patient) pairs, combining
+    map-side so a patient with very many studies costs one row per task,
+    and the second counts pairs per month. With ``relative_sd`` the count
+    comes from a HyperLogLog sketch instead; a sketch only pays off when
+    that error is loose, since a tight one needs tens of thousands of
+    registers per month in every task.
+    """
     dated = with_study_datetime(usable_studies(studies)).filter(F.col("study_date").isNotNull())
-    return dated.groupBy(F.trunc("study_date", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("PatientID", relative_sd).alias("patients"),
+    month = F.trunc("study_date", "month").alias("month")
+    if relative_sd is not None:
+        return dated.groupBy(month).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.approx_count_distinct("PatientID", relative_sd).alias("patients"),
+        )
+    pairs = dated.groupBy(month, "PatientID").agg(F.count(F.lit(1)).alias("_rows"))
+    return pairs.groupBy("month").agg(
+        F.sum("_rows").cast("long").alias("rows"),
+        F.count("PatientID").alias("patients"),
     )
 
 

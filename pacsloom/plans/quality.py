@@ -53,7 +53,7 @@ def studies_per_patient(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_patients_per_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Study rows and approximate distinct patients per study month."""
+    """Study rows and distinct patients per study month."""
     return ql.distinct_patients_per_month(_studies(spark, folder))
 
 

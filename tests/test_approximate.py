@@ -54,3 +54,13 @@ def test_image_parameter_percentiles_within_rank_error(spark, sf001):
                 continue
             assert _rank_ok(p50, values, 0.5), (key, col, p50)
             assert _rank_ok(p90, values, 0.9), (key, col, p90)
+
+
+def test_sketch_option_stays_within_two_percent(spark, sf001):
+    from pacsloom.operators import quality as ql
+
+    studies = spark.read.parquet(f"{sf001}/study_responses.parquet")
+    exact = {r.month: r.patients for r in ql.distinct_patients_per_month(studies).collect()}
+    sketch = {r.month: r.patients for r in ql.distinct_patients_per_month(studies, relative_sd=0.005).collect()}
+    assert set(exact) == set(sketch)
+    assert all(abs(sketch[m] - exact[m]) <= 0.02 * exact[m] for m in exact)
