@@ -45,13 +45,22 @@ def flag_nhs_numbers(ids: DataFrame) -> DataFrame:
     )
 
 
+# A national health number has ten digits, so slot * NUMBER_SPAN + number
+# orders by slot first and number second within one bigint.
+NUMBER_SPAN = 10_000_000_000
+
+
 def nhs_number_per_study(flagged: DataFrame) -> DataFrame:
-    """One number per study: the valid one in the least slot, then the smallest."""
+    """One number per study: the valid one in the least slot, then the smallest.
+
+    The choice is the minimum of one packed bigint (slot, then number), a
+    fixed-width aggregate that hash aggregation combines map-side, so a
+    study repeated many times is reduced before the shuffle.
+    """
     valid = flagged.filter(F.col("valid"))
-    best = F.min(F.struct("n", "nhs_number"))
-    return valid.groupBy("StudyInstanceUID").agg(best.alias("_b")).select(
-        "StudyInstanceUID", F.col("_b.nhs_number").alias("nhs_number")
-    )
+    packed = F.col("n") * F.lit(NUMBER_SPAN) + F.col("nhs_number")
+    best = valid.groupBy("StudyInstanceUID").agg(F.min(packed).alias("_b"))
+    return best.select("StudyInstanceUID", F.pmod(F.col("_b"), F.lit(NUMBER_SPAN)).alias("nhs_number"))
 
 
 def nhs_coverage(flagged: DataFrame) -> DataFrame:
