@@ -9,6 +9,8 @@ output folder:
 * ``<output>/table`` holds one sub-folder per micro-batch. A batch that is
   re-run after a failure overwrites its own folder, so nothing is counted
   twice, and readers resolve the current row of each key on read.
+* ``<output>/snapshots`` holds compacted states (``compact_*``); readers
+  start from the newest one and read only the batches after it.
 
 Run with ``available_now=True`` to process everything present and stop,
 which is how a scheduled job keeps a table current.
@@ -22,7 +24,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import elements as el
-from .sources import BATCH_COLUMN, latest_per_key, read_batches, table_stream, write_batch
+from .sources import (
+    BATCH_COLUMN,
+    is_directory,
+    latest_per_key,
+    read_batches,
+    read_log,
+    table_stream,
+    write_batch,
+    write_snapshot,
+)
 
 # Attributes the incrementally maintained file index carries.
 STREAM_INDEX_KEYWORDS = (
@@ -53,6 +64,14 @@ def _checkpoint_dir(output: str) -> str:
     return f"{output.rstrip('/')}/_checkpoint"
 
 
+def _snapshot_dir(output: str) -> str:
+    return f"{output.rstrip('/')}/snapshots"
+
+
+def _log(spark: SparkSession, output: str) -> DataFrame:
+    return read_log(spark, _table_dir(output), _snapshot_dir(output))
+
+
 def _run(query_writer, available_now: bool, timeout_s: float | None):
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     query = query_writer.trigger(**trigger).start()
@@ -96,7 +115,10 @@ def start_file_index_stream(
     schema = el.build_index(spark.createDataFrame([], stream.schema), keywords).schema
 
     def index_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, root, schema).filter(F.col(BATCH_COLUMN) != batch_id)
+        if is_directory(spark, root):
+            earlier = _log(spark, output).filter(F.col(BATCH_COLUMN) != batch_id)
+        else:
+            earlier = read_batches(spark, root, schema)
         write_batch(index_new_files(batch, earlier, keywords), batch_id, root)
 
     writer = stream.writeStream.foreachBatch(index_batch).option("checkpointLocation", _checkpoint_dir(output))
@@ -106,7 +128,12 @@ def start_file_index_stream(
 def read_file_index(spark: SparkSession, output: str, keywords: Sequence[str] = STREAM_INDEX_KEYWORDS) -> DataFrame:
     """The current file index under ``output``."""
     columns = [*el.META_COLUMNS, *keywords]
-    return spark.read.parquet(_table_dir(output)).select(*columns)
+    return _log(spark, output).select(*columns)
+
+
+def compact_file_index(spark: SparkSession, output: str) -> int | None:
+    """Snapshot the file index, so later reads skip the batches before it."""
+    return write_snapshot(spark, _log(spark, output), _snapshot_dir(output))
 
 
 # ------------------------------------------------------------ study registry
@@ -158,8 +185,13 @@ def start_study_registry_stream(
 
 def read_study_registry(spark: SparkSession, output: str) -> DataFrame:
     """The current registry: the latest state of each study UID."""
-    updates = spark.read.parquet(_table_dir(output))
-    return latest_per_key(updates, "StudyInstanceUID", REGISTRY_COLUMNS)
+    return latest_per_key(_log(spark, output), "StudyInstanceUID", REGISTRY_COLUMNS)
+
+
+def compact_study_registry(spark: SparkSession, output: str) -> int | None:
+    """Snapshot the registry's current state; returns the batch id it covers."""
+    current = latest_per_key(_log(spark, output), "StudyInstanceUID", [*REGISTRY_COLUMNS, BATCH_COLUMN])
+    return write_snapshot(spark, current, _snapshot_dir(output))
 
 
 # -------------------------------------------------------------- series index
@@ -222,5 +254,10 @@ def start_series_index_stream(
 
 def read_series_index(spark: SparkSession, output: str) -> DataFrame:
     """The current series index: the latest state of each series UID."""
-    updates = spark.read.parquet(_table_dir(output))
-    return latest_per_key(updates, "SeriesInstanceUID", SERIES_INDEX_COLUMNS)
+    return latest_per_key(_log(spark, output), "SeriesInstanceUID", SERIES_INDEX_COLUMNS)
+
+
+def compact_series_index(spark: SparkSession, output: str) -> int | None:
+    """Snapshot the series index's current state; returns the batch id it covers."""
+    current = latest_per_key(_log(spark, output), "SeriesInstanceUID", [*SERIES_INDEX_COLUMNS, BATCH_COLUMN])
+    return write_snapshot(spark, current, _snapshot_dir(output))

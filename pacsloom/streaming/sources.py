@@ -1,4 +1,12 @@
-"""Streaming reads of a table and idempotent batch sinks."""
+"""Streaming reads of a table, idempotent batch sinks and snapshots.
+
+A maintained table is a log of micro-batch folders ``_batch_id=<n>``. A
+snapshot ``upto=<n>`` holds the current state as of batch ``n``, written in
+one job; readers take the newest complete snapshot and only the batches
+after it, so reading cost stays bounded however long the stream runs.
+Nothing is deleted: old batches and snapshots stay until an operator
+chooses to remove them.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +18,7 @@ from ..sources.tables import table_path
 BATCH_COLUMN = "_batch_id"
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
+def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -31,7 +39,7 @@ def table_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_directory(spark, path):
+    if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
 
@@ -47,7 +55,7 @@ def write_batch(batch: DataFrame, batch_id: int, root: str) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """All written batches, with their batch id column; empty if none yet."""
-    if not _is_directory(spark, root):
+    if not is_directory(spark, root):
         return spark.createDataFrame([], schema).withColumn(BATCH_COLUMN, F.lit(None).cast("long"))
     return spark.read.parquet(root)
 
@@ -61,3 +69,54 @@ def latest_per_key(updates: DataFrame, key: str, columns: list[str]) -> DataFram
     """
     latest = updates.groupBy(key).agg(F.max_by(F.struct(*columns), F.col(BATCH_COLUMN)).alias("_s"))
     return latest.select(key, *[F.col(f"_s.{c}").alias(c) for c in columns])
+
+
+SNAPSHOT_PREFIX = "upto="
+
+
+def _fs_and_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def latest_snapshot(spark: SparkSession, snapshots: str) -> int | None:
+    """Batch id of the newest snapshot whose write completed, if any."""
+    fs, hpath = _fs_and_path(spark, snapshots)
+    if not fs.exists(hpath):
+        return None
+    done = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(SNAPSHOT_PREFIX):
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                done.append(int(name[len(SNAPSHOT_PREFIX):]))
+    return max(done) if done else None
+
+
+def read_log(spark: SparkSession, root: str, snapshots: str) -> DataFrame:
+    """Rows of the newest snapshot plus every batch written after it.
+
+    Snapshot rows carry the snapshot's batch id, so a per-key "latest
+    batch wins" rule still holds across the two parts.
+    """
+    upto = latest_snapshot(spark, snapshots)
+    updates = spark.read.parquet(root)
+    if upto is None:
+        return updates
+    base = spark.read.parquet(f"{snapshots}/{SNAPSHOT_PREFIX}{upto}")
+    return base.unionByName(updates.filter(F.col(BATCH_COLUMN) > upto))
+
+
+def write_snapshot(spark: SparkSession, current: DataFrame, snapshots: str) -> int | None:
+    """Write ``current`` (with its batch ids) as the snapshot of its newest batch.
+
+    Returns that batch id, or None when there is nothing to write or a
+    complete snapshot of that batch exists already.
+    """
+    upto = current.agg(F.max(BATCH_COLUMN)).first()[0]
+    if upto is None or upto == latest_snapshot(spark, snapshots):
+        return None
+    target = f"{snapshots}/{SNAPSHOT_PREFIX}{upto}"
+    current.withColumn(BATCH_COLUMN, F.lit(upto).cast("long")).write.mode("overwrite").parquet(target)
+    return int(upto)

@@ -33,13 +33,14 @@ def _sql_rows(folder: str, name: str, sql: str):
 
 
 @pytest.mark.parametrize(
-    "name,key,start,read,sql",
+    "name,key,start,read,compact,sql",
     [
         (
             "study_responses",
             "StudyInstanceUID",
             jobs.start_study_registry_stream,
             jobs.read_study_registry,
+            jobs.compact_study_registry,
             stream_sql.STUDY_REGISTRY_STREAM_SQL,
         ),
         (
@@ -47,6 +48,7 @@ def _sql_rows(folder: str, name: str, sql: str):
             "filename",
             jobs.start_series_index_stream,
             jobs.read_series_index,
+            jobs.compact_series_index,
             stream_sql.SERIES_STREAM_TO_INDEX_SQL,
         ),
         (
@@ -54,11 +56,12 @@ def _sql_rows(folder: str, name: str, sql: str):
             "dicom_filepath",
             jobs.start_file_index_stream,
             jobs.read_file_index,
+            jobs.compact_file_index,
             stream_sql.INDEX_NEW_FILES_STREAM_SQL,
         ),
     ],
 )
-def test_stream_survives_restart_and_new_files(spark, odd_folder, tmp_path, name, key, start, read, sql):
+def test_stream_survives_restart_and_new_files(spark, odd_folder, tmp_path, name, key, start, read, compact, sql):
     source = str(tmp_path / "tables")
     output = str(tmp_path / "out")
     second_arrival = _split_table(spark, odd_folder, name, source, 0.5, key)
@@ -71,6 +74,12 @@ def test_stream_survives_restart_and_new_files(spark, odd_folder, tmp_path, name
     start(spark, source, output, max_files_per_trigger=2)
     assert read(spark, output).count() == first
 
+    # Compacting keeps the table the same and is not repeated without new batches.
+    upto = compact(spark, output)
+    assert upto is not None
+    assert compact(spark, output) is None
+    assert read(spark, output).count() == first
+
     second_arrival()
     start(spark, source, output, max_files_per_trigger=1)
     result = read(spark, output)
