@@ -189,9 +189,9 @@ def harvest_progress(log: DataFrame) -> DataFrame:
     )
 
 
-def time_windows(start: str, end: str) -> Column:
-    """Hourly request windows ``YYYYMMDD_HH0000-HH5959`` for a date range, ends included."""
-    days = F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)), F.expr("INTERVAL 1 DAY"))
+def hourly_windows(start: Column, end: Column) -> Column:
+    """Hourly request windows ``YYYYMMDD_HH0000-HH5959`` from date ``start`` to ``end``, both included."""
+    days = F.sequence(start, end, F.expr("INTERVAL 1 DAY"))
     hours = F.sequence(F.lit(0), F.lit(23))
     return F.flatten(
         F.transform(
@@ -203,6 +203,38 @@ def time_windows(start: str, end: str) -> Column:
     )
 
 
+def time_windows(start: str, end: str) -> Column:
+    """Hourly request windows for a date range given as ``YYYY-MM-DD`` text, ends included."""
+    return hourly_windows(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
+
+
+BY_DATE_QUERY = "^[0-9]{8}_[0-9]{6}-[0-9]{6}$"
+
+
+def unrequested_windows(log: DataFrame) -> DataFrame:
+    """Hourly windows of the harvested period that no by-date request covered.
+
+    The period runs from the first to the last date named by a by-date
+    request in the log. An hour counts as requested when the log holds its
+    hourly request or any of its ten-minute refinements, whatever the
+    outcome (failed hours are the retry job's concern). The hours are
+    generated from one row, so their number follows the length of the
+    period, not the size of the archive.
+    """
+    by_date = log.filter(F.col("query_name").rlike(BY_DATE_QUERY))
+    day = F.to_date(F.substring("query_name", 1, 8), "yyyyMMdd")
+    span = by_date.agg(F.min(day).alias("first"), F.max(day).alias("last")).filter(F.col("first").isNotNull())
+    windows = span.select(F.explode(hourly_windows(F.col("first"), F.col("last"))).alias("query_name"))
+    hour = F.substring(F.col("query_name"), 1, 11)
+    requested = by_date.select(hour.alias("_hour")).distinct()
+    gaps = windows.withColumn("_hour", hour).join(requested, "_hour", "left_anti")
+    return gaps.select(
+        "query_name",
+        F.to_date(F.substring("query_name", 1, 8), "yyyyMMdd").alias("window_date"),
+        F.substring("query_name", 10, 2).cast("int").alias("window_hour"),
+    )
+
+
 def retry_windows(log: DataFrame) -> DataFrame:
     """Six ten-minute windows for every failed hourly by-date request.
 

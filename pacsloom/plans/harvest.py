@@ -83,6 +83,11 @@ def storage_layout(spark: SparkSession, folder: str) -> DataFrame:
     return hv.storage_layout(read_table(spark, folder, "image_responses"))
 
 
+def unrequested_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours of the harvested period that no by-date request covered."""
+    return hv.unrequested_windows(read_table(spark, folder, "request_log"))
+
+
 def flat_study_index(spark: SparkSession, folder: str) -> DataFrame:
     """Study responses at the study query level, other patient IDs flattened.
 

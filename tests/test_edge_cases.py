@@ -289,3 +289,32 @@ def test_derived_modality_map_splits_sets_and_combines_pet_ct(spark):
         "['CT', 'PR']": ("[1]", False, 1),
         "SR": ("[]", False, 1),
     }
+
+
+def test_unrequested_windows_against_every_hour_of_the_period(spark, odd_folder):
+    import datetime as dt
+    import re
+
+    log = spark.read.parquet(f"{odd_folder}/request_log.parquet")
+    names = [r.query_name for r in log.select("query_name").collect()]
+    by_date = [n for n in names if n is not None and re.fullmatch(r"[0-9]{8}_[0-9]{6}-[0-9]{6}", n)]
+    days = sorted(dt.datetime.strptime(n[:8], "%Y%m%d").date() for n in by_date)
+    requested = {n[:11] for n in by_date}
+    want = set()
+    day = days[0]
+    while day <= days[-1]:
+        for h in range(24):
+            name = f"{day:%Y%m%d}_{h:02d}0000-{h:02d}5959"
+            if name[:11] not in requested:
+                want.add((name, day, h))
+        day += dt.timedelta(days=1)
+    got = {(r.query_name, r.window_date, r.window_hour) for r in harvest.unrequested_windows(log).collect()}
+    assert got == want
+
+
+def test_time_windows_cover_both_ends(spark):
+    rows = spark.range(1).select(F.explode(harvest.time_windows("2024-02-28", "2024-03-01")).alias("w")).collect()
+    names = [r.w for r in rows]
+    assert len(names) == 72
+    assert names[0] == "20240228_000000-005959" and names[-1] == "20240301_230000-235959"
+    assert "20240229_120000-125959" in names
