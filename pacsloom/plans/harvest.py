@@ -223,3 +223,24 @@ SELECT SOPInstanceUID, StudyInstanceUID, SeriesInstanceUID,
        || '.dcm' AS target_path
 FROM image_responses
 """
+
+UNREQUESTED_WINDOWS_SQL = """
+WITH by_date AS (
+    SELECT query_name FROM request_log WHERE regexp_full_match(query_name, '[0-9]{8}_[0-9]{6}-[0-9]{6}')
+),
+span AS (
+    SELECT min(strptime(substr(query_name, 1, 8), '%Y%m%d')) AS f,
+           max(strptime(substr(query_name, 1, 8), '%Y%m%d')) AS l
+    FROM by_date
+),
+hours AS (
+    SELECT unnest(generate_series(f, l + INTERVAL 23 HOUR, INTERVAL 1 HOUR)) AS t FROM span WHERE f IS NOT NULL
+),
+windows AS (
+    SELECT strftime(t, '%Y%m%d') || '_' || strftime(t, '%H') || '0000-' || strftime(t, '%H') || '5959' AS query_name,
+           CAST(t AS DATE) AS window_date, CAST(hour(t) AS INTEGER) AS window_hour
+    FROM hours
+)
+SELECT * FROM windows
+WHERE substr(query_name, 1, 11) NOT IN (SELECT substr(query_name, 1, 11) FROM by_date)
+"""
