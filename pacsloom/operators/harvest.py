@@ -259,6 +259,78 @@ def retry_windows(log: DataFrame) -> DataFrame:
     )
 
 
+def select_studies(studies: DataFrame, windows: DataFrame) -> DataFrame:
+    """Study rows that by-date request windows would return, with their window.
+
+    A window ``YYYYMMDD_HHMMSS-HHMMSS`` holds rows of that date whose time
+    (its first six digits, padded with zeros) lies in the range. The join is
+    an equi-join on (date, hour) with the range as a residual, so each row
+    meets only the windows of its own hour.
+    """
+    w = windows.select(
+        "query_name",
+        F.substring("query_name", 1, 8).alias("_w_date"),
+        F.substring("query_name", 10, 2).alias("_w_hour"),
+        F.substring("query_name", 10, 6).alias("_w_start"),
+        F.substring("query_name", 17, 6).alias("_w_end"),
+    ).filter(F.col("query_name").rlike(BY_DATE_QUERY))
+    digits = F.regexp_extract(F.col("StudyTime"), "^[0-9]+", 0)
+    t6 = F.rpad(F.substring(digits, 1, 6), 6, "0")
+    rows = studies.withColumn("_t6", F.when(F.length(digits) >= 2, t6)).withColumn("_hour", F.substring("_t6", 1, 2))
+    cond = (
+        (rows["StudyDate"] == w["_w_date"])
+        & (rows["_hour"] == w["_w_hour"])
+        & rows["_t6"].between(w["_w_start"], w["_w_end"])
+    )
+    return rows.join(w, cond).drop("_t6", "_hour", "_w_date", "_w_hour", "_w_start", "_w_end")
+
+
+def select_children(rows: DataFrame, studies: DataFrame) -> DataFrame:
+    """Series or image rows of the listed studies (a semi join on the study UID)."""
+    return rows.join(studies.select("StudyInstanceUID").distinct(), "StudyInstanceUID", "left_semi")
+
+
+def reconcile_batches(batches: DataFrame, series: DataFrame) -> DataFrame:
+    """Per chunk of a series-level plan: what was asked for and what came back.
+
+    Requested: the chunk's studies and the series they promised. Found: the
+    distinct studies and series among the series responses of those
+    studies, and the response rows. Responses are first reduced to
+    distinct (study, series) pairs with their row counts, so a study
+    answered many times is combined map-side before it meets the plan.
+    """
+    requested = batches.groupBy("chunk").agg(
+        F.count(F.lit(1)).alias("requested_studies"),
+        F.sum("NumberOfStudyRelatedSeries").cast("long").alias("requested_series"),
+    )
+    pairs = (
+        series.filter(_filled(F.col("StudyInstanceUID")) & _filled(F.col("SeriesInstanceUID")))
+        .groupBy("StudyInstanceUID", "SeriesInstanceUID")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    placed = pairs.join(batches.select("StudyInstanceUID", "chunk"), "StudyInstanceUID")
+    found = placed.groupBy("chunk").agg(
+        F.count_distinct("StudyInstanceUID").alias("found_studies"),
+        F.count(F.lit(1)).alias("found_series"),
+        F.sum("_rows").cast("long").alias("found_rows"),
+    )
+    joined = requested.join(found, "chunk", "left")
+    found_series = F.coalesce(F.col("found_series"), F.lit(0)).cast("long")
+    return joined.select(
+        "chunk",
+        "requested_studies",
+        "requested_series",
+        F.coalesce(F.col("found_studies"), F.lit(0)).cast("long").alias("found_studies"),
+        found_series.alias("found_series"),
+        F.coalesce(F.col("found_rows"), F.lit(0)).cast("long").alias("found_rows"),
+        F.when(found_series == F.col("requested_series"), "complete")
+        .when(found_series == 0, "missing")
+        .when(found_series < F.col("requested_series"), "partial")
+        .otherwise("excess")
+        .alias("state"),
+    )
+
+
 def one_image_per_series(images: DataFrame, columns: list[str]) -> DataFrame:
     """The row with the lowest SOP instance UID of each series.
 

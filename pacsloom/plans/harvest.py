@@ -83,6 +83,12 @@ def storage_layout(spark: SparkSession, folder: str) -> DataFrame:
     return hv.storage_layout(read_table(spark, folder, "image_responses"))
 
 
+def batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chunk of the pass-0 series plan: studies and series asked for and found."""
+    batches = hv.weighted_batches(study_worklist(spark, folder), "series", DEFAULT_BATCH_SIZE, 0)
+    return hv.reconcile_batches(batches, read_table(spark, folder, "series_responses"))
+
+
 def unrequested_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Hours of the harvested period that no by-date request covered."""
     return hv.unrequested_windows(read_table(spark, folder, "request_log"))
@@ -244,3 +250,33 @@ windows AS (
 SELECT * FROM windows
 WHERE substr(query_name, 1, 11) NOT IN (SELECT substr(query_name, 1, 11) FROM by_date)
 """
+
+BATCH_RECONCILIATION_SQL = f"""
+WITH {_BATCHES_CTE},
+plan AS (SELECT StudyInstanceUID, NumberOfStudyRelatedSeries, CAST(running // 300 AS BIGINT) AS chunk FROM batches),
+requested AS (
+    SELECT chunk, CAST(count(*) AS BIGINT) AS requested_studies,
+           CAST(sum(NumberOfStudyRelatedSeries) AS BIGINT) AS requested_series
+    FROM plan GROUP BY chunk
+),
+pairs AS (
+    SELECT StudyInstanceUID, SeriesInstanceUID, count(*) AS n FROM series_responses
+    WHERE StudyInstanceUID IS NOT NULL AND StudyInstanceUID <> ''
+      AND SeriesInstanceUID IS NOT NULL AND SeriesInstanceUID <> ''
+    GROUP BY 1, 2
+),
+found AS (
+    SELECT p.chunk, count(DISTINCT r.StudyInstanceUID) AS found_studies, count(*) AS found_series,
+           sum(r.n) AS found_rows
+    FROM pairs r JOIN plan p USING (StudyInstanceUID) GROUP BY p.chunk
+)
+SELECT q.chunk, q.requested_studies, q.requested_series,
+       CAST(coalesce(f.found_studies, 0) AS BIGINT) AS found_studies,
+       CAST(coalesce(f.found_series, 0) AS BIGINT) AS found_series,
+       CAST(coalesce(f.found_rows, 0) AS BIGINT) AS found_rows,
+       CASE WHEN coalesce(f.found_series, 0) = q.requested_series THEN 'complete'
+            WHEN coalesce(f.found_series, 0) = 0 THEN 'missing'
+            WHEN coalesce(f.found_series, 0) < q.requested_series THEN 'partial'
+            ELSE 'excess' END AS state
+FROM requested q LEFT JOIN found f USING (chunk)
+"""

@@ -318,3 +318,35 @@ def test_time_windows_cover_both_ends(spark):
     assert len(names) == 72
     assert names[0] == "20240228_000000-005959" and names[-1] == "20240301_230000-235959"
     assert "20240229_120000-125959" in names
+
+
+def test_select_studies_by_window_and_children(spark):
+    studies = spark.createDataFrame(
+        [
+            ("a", "20240101", "101500"),
+            ("b", "20240101", "1059"),
+            ("c", "20240101", "11:00"),
+            ("d", "20240102", "101500.123"),
+            ("e", "20240101", ""),
+            ("f", "20240101", None),
+            ("g", "20240101", "10"),
+        ],
+        "StudyInstanceUID string, StudyDate string, StudyTime string",
+    )
+    windows = spark.createDataFrame(
+        [("20240101_100000-105959",), ("20240101_101000-101959",), ("20240102_100000-105959",), ("bad",)],
+        "query_name string",
+    )
+    got = sorted((r.StudyInstanceUID, r.query_name) for r in harvest.select_studies(studies, windows).collect())
+    assert got == [
+        ("a", "20240101_100000-105959"),
+        ("a", "20240101_101000-101959"),
+        ("b", "20240101_100000-105959"),
+        ("d", "20240102_100000-105959"),
+        ("g", "20240101_100000-105959"),
+    ]
+    series = spark.createDataFrame(
+        [("a", "1"), ("a", "2"), ("c", "3"), (None, "4")], "StudyInstanceUID string, SeriesInstanceUID string"
+    )
+    picked = harvest.select_children(series, harvest.select_studies(studies, windows))
+    assert sorted(r.SeriesInstanceUID for r in picked.collect()) == ["1", "2"]
