@@ -56,6 +56,11 @@ def pick_series(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def pick_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Files per pick reason, to review why series were or were not chosen."""
+    return rl.reason_counts(picks(spark, folder))
+
+
 def write_picks(spark: SparkSession, folder: str, output: str, mode: str = "error") -> DataFrame:
     """Write the picks table (Parquet and CSV) and return the count per reason."""
     table = picks(spark, folder).checkpoint(eager=True)
@@ -148,3 +153,7 @@ SELECT dicom_filepath,
        suffix, reconstruction, contrast_enhancement, diffusion_weighted
 FROM named
 """
+
+PICK_REASON_COUNTS_SQL = f"""
+SELECT reason, count(*) AS n FROM ({PICK_SERIES_SQL}) GROUP BY reason
+"""
