@@ -79,7 +79,7 @@ def bids_rawdata_index(spark: SparkSession, folder: str, root: str = DEFAULT_PRO
     return bids.rawdata_index(named, gradients)
 
 
-# Reference SQL over tables registered as views under their names.
+# SQL stating each result, over tables registered as views under their names.
 
 IMPORT_MANIFEST_SQL = f"""
 WITH picks AS ({PICK_SERIES_SQL}),

@@ -73,7 +73,7 @@ def pick_series_to_work_folder(spark: SparkSession, folder: str) -> DataFrame:
     return write_picks(spark, folder, work_path(spark, "picks"))
 
 
-# Reference SQL over tables registered as views under their names.
+# SQL stating each result, over tables registered as views under their names.
 
 _CONTRAST_SQL = "(NOT regexp_full_match({c}, '\\s*') AND upper({c}) <> 'NONE' AND regexp_matches({c}, '.'))"
 

@@ -106,7 +106,7 @@ def flat_study_index(spark: SparkSession, folder: str) -> DataFrame:
     return levels.flatten_sequences(projected)
 
 
-# Reference SQL over tables registered as views under their names.
+# SQL stating each result, over tables registered as views under their names.
 
 _WORKLIST_CTE = """worklist AS (
     SELECT StudyInstanceUID,

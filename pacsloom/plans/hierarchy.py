@@ -29,7 +29,7 @@ def describe_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     return hy.describe_hierarchy(hy.concept_descendants(concept, relationship), concept)
 
 
-# Reference SQL over tables registered as views under their names. The
+# SQL stating each result, over tables registered as views under their names. The
 # recursion walks distinct (concept, depth) pairs; the depth guard only
 # stops a cyclic graph, since no simple path is longer than the node count.
 

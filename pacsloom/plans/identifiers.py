@@ -69,7 +69,7 @@ def patient_identifier_tables(spark: SparkSession, folder: str) -> DataFrame:
     return write_identifier_tables(spark, folder, work_path(spark, "identifiers"))
 
 
-# Reference SQL over tables registered as views under their names.
+# SQL stating each result, over tables registered as views under their names.
 
 _WEIGHTED = " + ".join(f"TRY_CAST(substr(digits, {i}, 1) AS INT) * {11 - i}" for i in range(1, 10))
 

@@ -104,7 +104,7 @@ def image_profile_report(spark: SparkSession, folder: str) -> DataFrame:
     return prof.report_rows(prof.image_profile(images))
 
 
-# Reference SQL over tables registered as views under their names.
+# SQL stating each result, over tables registered as views under their names.
 
 _STUDY_COLUMNS = (
     ("StudyInstanceUID", "text"), ("QueryRetrieveLevel", "text"), ("AccessionNumber", "text"),

@@ -71,7 +71,7 @@ def image_parameter_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return ql.image_parameter_percentiles(reps)
 
 
-# Reference SQL over tables registered as views under their names.
+# SQL stating each result, over tables registered as views under their names.
 
 _DATE = study_date_sql("StudyDate")
 

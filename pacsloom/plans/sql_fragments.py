@@ -1,6 +1,6 @@
-"""SQL text shared by the reference queries that check the jobs.
+"""SQL text shared by the statements of expected results that check the jobs.
 
-Each reference query is plain SQL over views named after the tables. These
+Each such statement is plain SQL over views named after the tables. These
 fragments spell out, once, the usable-study filter and the DICOM date and
 time parsing that several of them need.
 """

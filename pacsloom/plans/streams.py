@@ -36,7 +36,7 @@ def series_stream_to_index(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_series_index(spark, output)
 
 
-# Reference SQL over tables registered as views under their names: what the
+# SQL stating each result, over tables registered as views under their names: what the
 # maintained tables hold once every input row has been read.
 
 INDEX_NEW_FILES_STREAM_SQL = index_sql(jobs.STREAM_INDEX_KEYWORDS, "header_elements")

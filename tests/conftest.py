@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session and the reference-SQL comparison."""
+"""Shared fixtures: a local Spark session and the comparison with result SQL."""
 
 from __future__ import annotations
 

@@ -67,6 +67,7 @@ def test_running_sum_ignores_partition_count(spark, partitions):
 
 
 def test_nhs_check_digit_and_issuer(spark):
+    # Made-up identifiers for the test, in the 999 range kept for testing.
     rows = [
         ("s1", "999 000 0018", "NHS", 0),
         ("s2", "9990000050", "2.16.840.1.113883.2.1.4.1", 0),
@@ -92,6 +93,7 @@ def test_nhs_check_digit_and_issuer(spark):
 
 
 def test_expand_ids_keeps_least_slot_and_drops_null_issuer(spark):
+    # Made-up patient identifiers for the test.
     schema = (
         "StudyInstanceUID string, PatientID string, IssuerOfPatientID string, "
         "OtherPatientIDsSequence array<struct<PatientID:string,IssuerOfPatientID:string,TypeOfPatientID:string>>"

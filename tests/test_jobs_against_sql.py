@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly the rows that SQL states.
+"""Every job that has result SQL returns exactly the rows that SQL states.
 
 The SQL runs in DuckDB over the same Parquet tables; rows are compared as
 sorted multisets with column names and order checked.
