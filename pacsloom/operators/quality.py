@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .ordering import with_ordinal
+from .skew import DEFAULT_HOT_ROWS, lookup_join
 from .studies import usable_studies, with_study_datetime
 
 # Attributes whose disagreement between repeated responses is reported.
@@ -104,14 +105,15 @@ def series_per_study_mismatch(studies: DataFrame, series: DataFrame) -> DataFram
     )
 
 
-def patient_study_timeline(studies: DataFrame) -> DataFrame:
+def patient_study_timeline(studies: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Each patient's distinct studies in time order with days since the last.
 
     The sequence is a global ordinal over (patient, date, UID) minus the
     ordinal of the patient's first study, and the previous study is found by
-    joining each ordinal to the one before it. Both joins are on keys that
-    are unique or one row per patient, so a patient holding a large share
-    of all studies does not end up in one window partition.
+    joining each ordinal to the one before it. The first join looks up one
+    row per patient with hot patients split off to a broadcast, the second
+    is on a unique ordinal, so a patient holding a large share of all
+    studies never lands in one task.
     """
     dated = with_study_datetime(usable_studies(studies)).filter(F.col("study_date").isNotNull())
     firsts = dated.groupBy("PatientID", "StudyInstanceUID").agg(F.min("study_date").alias("study_date"))
@@ -120,7 +122,7 @@ def patient_study_timeline(studies: DataFrame) -> DataFrame:
     previous = numbered.select(
         (F.col("_r") + 1).alias("_r"), F.col("PatientID").alias("_prev_pid"), F.col("study_date").alias("_prev_date")
     )
-    out = numbered.join(starts, "PatientID").join(previous, "_r", "left")
+    out = lookup_join(numbered, starts, "PatientID", "inner", min_rows=hot_rows).join(previous, "_r", "left")
     return out.select(
         "PatientID",
         "StudyInstanceUID",
