@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import bids
 from ..sources.tables import read_table
 from .classification import PICK_SERIES_SQL, picks
+from .indexing import index_sql
 
 # Root of the neuroimaging project tree that the listing describes.
 DEFAULT_PROJECT_ROOT = "/projects/neuro"
@@ -144,3 +145,23 @@ SELECT volume,
             THEN dir || '/' || v_stem || '.bvec' END AS bvec
 FROM assigned
 """
+
+MATCH_SIDECARS_SQL = f"""
+WITH manifest AS ({IMPORT_MANIFEST_SQL}),
+uids AS ({index_sql(("SeriesInstanceUID",), "header_elements")}),
+per_target AS (
+    SELECT m.target, count(DISTINCT u.SeriesInstanceUID) AS n
+    FROM manifest m JOIN uids u USING (dicom_filepath) GROUP BY m.target
+),
+sidecars AS (
+    SELECT path AS sidecar,
+           replace(regexp_extract(path, '^(.*)/[^/]*$', 1), '/sourcedata/nifti/', '/sourcedata/dicom/') AS target
+    FROM project_files
+    WHERE NOT is_dir AND starts_with(path, '{DEFAULT_PROJECT_ROOT}/sourcedata/nifti/') AND ends_with(path, '.json')
+)
+SELECT s.sidecar, s.target, CAST(coalesce(p.n, 0) AS BIGINT) AS n_matches,
+       CASE WHEN coalesce(p.n, 0) = 0 THEN 'Not in DICOM index.'
+            WHEN p.n > 1 THEN 'Multiple matches in DICOM index.'
+            ELSE 'valid' END AS reason
+FROM sidecars s LEFT JOIN per_target p USING (target)
+"""
