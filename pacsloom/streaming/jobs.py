@@ -88,9 +88,30 @@ def _run(query_writer, available_now: bool, timeout_s: float | None):
 # ---------------------------------------------------------------- file index
 
 
-def index_new_files(elements: DataFrame, index: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    """Index rows for the files of ``elements`` that ``index`` does not hold yet."""
-    fresh = elements.join(index.select("dicom_filepath"), "dicom_filepath", "left_anti")
+# Most distinct new paths of one batch that are broadcast to probe the index.
+BATCH_PATHS_BROADCAST_MAX = 1_000_000
+
+
+def index_new_files(
+    elements: DataFrame,
+    index: DataFrame,
+    keywords: Sequence[str],
+    broadcast_max: int = BATCH_PATHS_BROADCAST_MAX,
+) -> DataFrame:
+    """Index rows for the files of ``elements`` that ``index`` does not hold yet.
+
+    The index grows without end while a batch is small, so the batch's
+    distinct paths (when a count shows at most ``broadcast_max``) are
+    broadcast and the index's path column is probed with them: the index is
+    scanned but never shuffled, and only its paths that are also in the
+    batch meet the batch rows. A larger batch falls back to a shuffle
+    anti-join against the whole index.
+    """
+    known = index.select("dicom_filepath")
+    paths = elements.select("dicom_filepath").distinct()
+    if paths.limit(broadcast_max + 1).count() <= broadcast_max:
+        known = known.join(F.broadcast(paths), "dicom_filepath", "left_semi")
+    fresh = elements.join(known, "dicom_filepath", "left_anti")
     return el.build_index(fresh, keywords)
 
 

@@ -87,3 +87,15 @@ def test_stream_survives_restart_and_new_files(spark, odd_folder, tmp_path, name
     assert got == _sql_rows(source, name, sql)
     keys = result.columns[0]
     assert result.select(keys).distinct().count() == result.count()
+
+
+@pytest.mark.parametrize("broadcast_max", [0, 1_000_000])
+def test_index_new_files_skips_known_files_either_way(spark, odd_folder, broadcast_max):
+    from pacsloom.operators import elements as el
+
+    elements = spark.read.parquet(f"{odd_folder}/header_elements.parquet")
+    files = [r.dicom_filepath for r in elements.select("dicom_filepath").distinct().orderBy("dicom_filepath").collect()]
+    known = el.build_index(elements.filter(elements.dicom_filepath.isin(files[::2])), jobs.STREAM_INDEX_KEYWORDS)
+    fresh = jobs.index_new_files(elements, known, jobs.STREAM_INDEX_KEYWORDS, broadcast_max=broadcast_max)
+    got = sorted(r.dicom_filepath for r in fresh.select("dicom_filepath").collect())
+    assert got == sorted(set(files) - set(files[::2]))
