@@ -105,6 +105,37 @@ def series_per_study_mismatch(studies: DataFrame, series: DataFrame) -> DataFram
     )
 
 
+def modality_set_mismatch(studies: DataFrame, series: DataFrame) -> DataFrame:
+    """Studies whose study-level modality set differs from their series' modalities.
+
+    The study set is every code any response of the study lists in
+    ModalitiesInStudy; the series set is every Modality of its series
+    responses. Both are reduced per study (sets combine map-side, and hold
+    a handful of codes) before one join on the study UID. Studies without
+    series responses are not compared.
+    """
+    uid = F.col("StudyInstanceUID")
+    codes = studies.filter(_filled(uid)).select(
+        "StudyInstanceUID", F.explode(F.filter("ModalitiesInStudy", lambda x: x.isNotNull())).alias("code")
+    )
+    study_sets = codes.groupBy("StudyInstanceUID").agg(F.array_sort(F.collect_set("code")).alias("study_modalities"))
+    series_sets = (
+        series.filter(_filled(uid) & F.col("Modality").isNotNull())
+        .groupBy("StudyInstanceUID")
+        .agg(F.array_sort(F.collect_set("Modality")).alias("series_modalities"))
+    )
+    joined = series_sets.join(study_sets, "StudyInstanceUID", "left").withColumn(
+        "study_modalities", F.coalesce(F.col("study_modalities"), F.array().cast("array<string>"))
+    )
+    return joined.select(
+        "StudyInstanceUID",
+        "study_modalities",
+        "series_modalities",
+        F.array_except("study_modalities", "series_modalities").alias("only_in_study"),
+        F.array_except("series_modalities", "study_modalities").alias("only_in_series"),
+    ).filter(F.col("study_modalities") != F.col("series_modalities"))
+
+
 def patient_study_timeline(studies: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Each patient's distinct studies in time order with days since the last.
 

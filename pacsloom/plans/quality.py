@@ -71,6 +71,13 @@ def image_parameter_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return ql.image_parameter_percentiles(reps)
 
 
+
+def modality_set_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Studies whose listed modalities differ from the modalities of their series."""
+    studies = read_table(spark, folder, "study_responses").select("StudyInstanceUID", "ModalitiesInStudy")
+    series = read_table(spark, folder, "series_responses").select("StudyInstanceUID", "Modality")
+    return ql.modality_set_mismatch(studies, series)
+
 # SQL stating each result, over tables registered as views under their names.
 
 _DATE = study_date_sql("StudyDate")
@@ -165,3 +172,25 @@ SELECT TRY_CAST(substr(start_time, 12, 2) AS BIGINT) AS hour, CAST(count(*) AS B
        avg(duration) AS mean_duration
 FROM request_log GROUP BY 1
 """
+
+MODALITY_SET_MISMATCH_SQL = """
+WITH study_sets AS (
+    SELECT StudyInstanceUID, list_sort(list_distinct(flatten(list(ModalitiesInStudy)))) AS study_modalities
+    FROM study_responses WHERE StudyInstanceUID IS NOT NULL AND StudyInstanceUID <> ''
+    GROUP BY 1
+),
+series_sets AS (
+    SELECT StudyInstanceUID, list_sort(list_distinct(list(Modality))) AS series_modalities
+    FROM series_responses
+    WHERE StudyInstanceUID IS NOT NULL AND StudyInstanceUID <> '' AND Modality IS NOT NULL
+    GROUP BY 1
+),
+joined AS (
+    SELECT s.StudyInstanceUID, coalesce(t.study_modalities, []::VARCHAR[]) AS study_modalities, s.series_modalities
+    FROM series_sets s LEFT JOIN study_sets t USING (StudyInstanceUID)
+)
+SELECT StudyInstanceUID, study_modalities, series_modalities,
+       list_filter(study_modalities, lambda x: NOT list_contains(series_modalities, x)) AS only_in_study,
+       list_filter(series_modalities, lambda x: NOT list_contains(study_modalities, x)) AS only_in_series
+FROM joined WHERE study_modalities <> series_modalities
+"""
