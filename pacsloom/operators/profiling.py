@@ -296,6 +296,15 @@ def image_profile(images: DataFrame, ctmr: bool = False) -> dict[str, DataFrame]
     return _level_profile(images, IMAGE_REPORT_GROUPINGS, ctmr)
 
 
+def profile(df: DataFrame, level: str, ctmr: bool = False) -> dict[str, DataFrame]:
+    """The report set of ``level`` ('study', 'series' or 'image') as named tables."""
+    builders = {"study": study_profile, "series": series_profile, "image": image_profile}
+    key = level.lower()
+    if key not in builders:
+        raise ValueError(f"level must be one of {sorted(builders)}, not {level!r}")
+    return builders[key](df, ctmr=ctmr)
+
+
 def report_rows(reports: dict[str, DataFrame]) -> DataFrame:
     """All reports stacked in one long table: report, key (JSON) and n.
 

@@ -66,3 +66,12 @@ def test_stacked_reports_hold_every_report(spark, sf0001):
     assert names == {"missing", "fields", "ModDescPart"}
     sample = stacked.filter("report = 'fields'").first()
     assert set(json.loads(sample.key)) == {"field", "value"}
+
+
+def test_profile_dispatches_by_level(spark, sf0001):
+    series = spark.read.parquet(f"{sf0001}/series_responses.parquet")
+    assert set(prof.profile(series, "SERIES")) == {"missing", "fields", "ModDescPart"}
+    studies = spark.read.parquet(f"{sf0001}/study_responses.parquet")
+    assert "Modality" in prof.profile(studies, "study", ctmr=True)
+    with pytest.raises(ValueError):
+        prof.profile(series, "patient")
