@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import harvest as hv
 from ..operators import levels
@@ -83,6 +84,14 @@ def storage_layout(spark: SparkSession, folder: str) -> DataFrame:
     return hv.storage_layout(read_table(spark, folder, "image_responses"))
 
 
+def next_pass_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Pass-1 request plan: the studies still pending after pass 0, at half the size."""
+    ledger = update_study_ledger(spark, folder)
+    pending = ledger.filter(~F.col("queried"))
+    batches = hv.weighted_batches(pending, "series", DEFAULT_BATCH_SIZE, 1)
+    return batches.select("StudyInstanceUID", "target_count", "running", "chunk")
+
+
 def batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per chunk of the pass-0 series plan: studies and series asked for and found."""
     batches = hv.weighted_batches(study_worklist(spark, folder), "series", DEFAULT_BATCH_SIZE, 0)
@@ -280,3 +289,50 @@ SELECT q.chunk, q.requested_studies, q.requested_series,
             ELSE 'excess' END AS state
 FROM requested q LEFT JOIN found f USING (chunk)
 """
+
+_LEDGER_CTE = f"""{_BATCHES_CTE},
+plan AS (
+    SELECT StudyInstanceUID, NumberOfStudyRelatedSeries, NumberOfStudyRelatedInstances,
+           CAST(running // 300 AS BIGINT) AS chunk
+    FROM batches
+),
+reqs AS (
+    SELECT chunk, first_study_id, status FROM request_log
+    WHERE split_part(stats_file, '/', 2) = 'series' AND pass = 0
+),
+chunk_reqs AS (
+    SELECT TRY_CAST(chunk AS BIGINT) AS chunk, max(status) AS chunk_status FROM reqs
+    WHERE chunk <> 'study' GROUP BY 1
+),
+study_reqs AS (
+    SELECT first_study_id AS StudyInstanceUID, max(status) AS study_status FROM reqs
+    WHERE chunk = 'study' GROUP BY 1
+),
+ledger AS (
+    SELECT p.*, c.chunk_status, s.study_status,
+           coalesce(lower(c.chunk_status) = 'success', false) AS chunk_ok,
+           coalesce(lower(c.chunk_status) = 'success', false) OR s.study_status IS NOT NULL AS queried
+    FROM plan p LEFT JOIN chunk_reqs c USING (chunk) LEFT JOIN study_reqs s USING (StudyInstanceUID)
+)"""
+
+UPDATE_STUDY_LEDGER_SQL = f"""
+WITH {_LEDGER_CTE}
+SELECT StudyInstanceUID, NumberOfStudyRelatedSeries, NumberOfStudyRelatedInstances, queried,
+       CASE WHEN queried THEN CAST(0 AS BIGINT) END AS query_pass,
+       CASE WHEN queried THEN chunk END AS query_chunk,
+       CASE WHEN study_status IS NOT NULL THEN study_status
+            WHEN chunk_ok THEN chunk_status ELSE 'pending' END AS status,
+       chunk_status
+FROM ledger
+"""
+
+NEXT_PASS_BATCHES_SQL = f"""
+WITH {_LEDGER_CTE},
+rerun AS (
+    SELECT StudyInstanceUID, NumberOfStudyRelatedSeries AS target_count,
+           CAST(sum(NumberOfStudyRelatedSeries) OVER (ORDER BY StudyInstanceUID
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running
+    FROM ledger WHERE NOT queried
+)
+SELECT StudyInstanceUID, target_count, running, CAST(running // 150 AS BIGINT) AS chunk FROM rerun
+"""
