@@ -165,3 +165,31 @@ SELECT s.sidecar, s.target, CAST(coalesce(p.n, 0) AS BIGINT) AS n_matches,
             ELSE 'valid' END AS reason
 FROM sidecars s LEFT JOIN per_target p USING (target)
 """
+
+
+def _shell_quote_sql(expr: str) -> str:
+    """Single-quoted shell word in SQL; an embedded quote becomes '\\''."""
+    quote = "''''"
+    escaped = "'''\\'''''"
+    return f"({quote} || replace({expr}, {quote}, {escaped}) || {quote})"
+
+
+LINK_ACTIONS_SQL = f"""
+WITH manifest AS ({IMPORT_MANIFEST_SQL}),
+todo AS (
+    SELECT regexp_extract(dicom_filepath, '^(.*)/[^/]*$', 1) AS source, target, import_status
+    FROM manifest WHERE import_status IN ('to_ln', 'to_mkdir_ln')
+),
+mkdirs AS (
+    SELECT DISTINCT regexp_extract(target, '^(.*)/[^/]*$', 1) AS target FROM todo WHERE import_status = 'to_mkdir_ln'
+),
+links AS (SELECT DISTINCT source, target FROM todo),
+per_target AS (SELECT target, count(*) AS n FROM links GROUP BY target)
+SELECT 1 AS "order", 'mkdir' AS action, CAST(NULL AS VARCHAR) AS source, target,
+       'mkdir -p ' || {_shell_quote_sql('target')} AS command, false AS duplicate_target
+FROM mkdirs
+UNION ALL
+SELECT 2, 'ln', l.source, l.target,
+       'ln -s ' || {_shell_quote_sql('l.source')} || ' ' || {_shell_quote_sql('l.target')}, p.n > 1
+FROM links l JOIN per_target p USING (target)
+"""

@@ -194,3 +194,11 @@ SELECT StudyInstanceUID, study_modalities, series_modalities,
        list_filter(series_modalities, lambda x: NOT list_contains(study_modalities, x)) AS only_in_series
 FROM joined WHERE study_modalities <> series_modalities
 """
+
+DISTINCT_PATIENTS_PER_MONTH_SQL = f"""
+WITH {USABLE_STUDIES_CTE},
+dated AS (SELECT {study_date_sql()} AS d, PatientID FROM usable)
+SELECT CAST(date_trunc('month', d) AS DATE) AS month, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT PatientID) AS BIGINT) AS patients
+FROM dated WHERE d IS NOT NULL GROUP BY 1
+"""
