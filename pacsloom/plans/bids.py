@@ -193,3 +193,67 @@ SELECT 2, 'ln', l.source, l.target,
        'ln -s ' || {_shell_quote_sql('l.source')} || ' ' || {_shell_quote_sql('l.target')}, p.n > 1
 FROM links l JOIN per_target p USING (target)
 """
+
+
+def _sql_text(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _alnum_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '[^a-zA-Z0-9]', '', 'g')"
+
+
+BIDS_NAMES_SQL = f"""
+WITH matched AS ({MATCH_SIDECARS_SQL}),
+manifest AS ({IMPORT_MANIFEST_SQL}),
+picks AS ({PICK_SERIES_SQL}),
+ids AS ({index_sql(("PatientID",), "header_elements")}),
+labels AS (
+    SELECT m.target, m.dicom_filepath, i.PatientID, p.suffix, p.reconstruction, p.contrast_enhancement
+    FROM manifest m JOIN picks p USING (dicom_filepath) JOIN ids i USING (dicom_filepath)
+),
+first AS (
+    SELECT * FROM labels QUALIFY row_number() OVER (PARTITION BY target ORDER BY dicom_filepath) = 1
+),
+parts AS (
+    SELECT x.sidecar, x.reason AS match_reason, f.PatientID, f.suffix, f.reconstruction, f.contrast_enhancement,
+           regexp_extract(regexp_extract(x.sidecar, '^(.*)/[^/]*$', 1), '([^/]*)/[^/]*$', 1) AS study_dir,
+           regexp_extract(regexp_extract(x.sidecar, '^(.*)/[^/]*$', 1), '([^/]*)$', 1) AS series_dir,
+           regexp_replace(regexp_extract(x.sidecar, '([^/]*)$', 1), '[.]json$', '') AS stem
+    FROM matched x LEFT JOIN first f USING (target)
+),
+named AS (
+    SELECT *, 'ses-' || study_dir || '_run-' || series_dir AS start FROM parts
+),
+acq AS (
+    SELECT *,
+           CASE WHEN stem = start THEN ''
+                WHEN starts_with(stem, start || '_') THEN substr(stem, length(start) + 2) END AS acquisition
+    FROM named
+),
+labelled AS (
+    SELECT *,
+           {_alnum_sql('PatientID')} AS subject, {_alnum_sql('study_dir')} AS session, {_alnum_sql('series_dir')} AS run,
+           CASE WHEN match_reason <> 'valid' THEN match_reason
+                WHEN acquisition IS NULL THEN '{bids.REASON_BAD_NAME}'
+                WHEN coalesce(suffix, '') = '' THEN '{bids.REASON_NO_SUFFIX}'
+                WHEN suffix = 'unknown' THEN {_sql_text(bids.REASON_UNKNOWN_SUFFIX)}
+                ELSE 'valid' END AS reason
+    FROM acq
+),
+built AS (
+    SELECT *,
+           'sub-' || subject || '_ses-' || session || '_run-' || run
+             || CASE WHEN acquisition <> '' THEN '_acq-' || {_alnum_sql('acquisition')} ELSE '' END
+             || CASE WHEN coalesce(contrast_enhancement, '') <> '' THEN '_ce-' || contrast_enhancement ELSE '' END
+             || CASE WHEN coalesce(reconstruction, '') <> '' THEN '_rec-' || reconstruction ELSE '' END AS base,
+           '{DEFAULT_PROJECT_ROOT}/rawdata/sub-' || subject || '/ses-' || session || '/anat' AS rawdata_dir
+    FROM labelled
+)
+SELECT sidecar, subject, session, run, acquisition, contrast_enhancement, reconstruction, suffix,
+       reason = 'valid' AS valid, reason, rawdata_dir,
+       CASE WHEN reason = 'valid' THEN base || '_' || suffix END AS raw_stem,
+       CASE WHEN reason = 'valid' THEN rawdata_dir || '/' || base || '_' || suffix || '.json' END AS json_file
+FROM built
+"""
