@@ -257,3 +257,35 @@ SELECT sidecar, subject, session, run, acquisition, contrast_enhancement, recons
        CASE WHEN reason = 'valid' THEN rawdata_dir || '/' || base || '_' || suffix || '.json' END AS json_file
 FROM built
 """
+
+BIDS_RAWDATA_INDEX_SQL = f"""
+WITH named AS ({BIDS_NAMES_SQL}),
+assigned AS ({ASSIGN_VOLUMES_SQL}),
+gradients AS ({ATTACH_GRADIENTS_SQL}),
+volumes AS (
+    SELECT a.volume, a.sidecar, a.extra, g.bval, g.bvec
+    FROM assigned a LEFT JOIN gradients g USING (volume)
+),
+joined AS (
+    SELECT n.*, v.volume, v.extra, v.bval, v.bvec FROM named n LEFT JOIN volumes v USING (sidecar)
+),
+stems AS (
+    SELECT *,
+           CASE WHEN extra = '' THEN raw_stem
+                WHEN coalesce(reconstruction, '') <> ''
+                    THEN replace(raw_stem, '_rec-' || reconstruction, '_rec-' || reconstruction || extra)
+                ELSE substr(raw_stem, 1, length(raw_stem) - length(suffix)) || 'rec-' || extra || '_' || suffix
+           END AS stem
+    FROM joined
+)
+SELECT sidecar, valid, reason, json_file,
+       CASE WHEN volume IS NOT NULL
+            THEN CAST(row_number() OVER (PARTITION BY sidecar ORDER BY volume) AS BIGINT) END AS k,
+       volume AS source_nifti,
+       CASE WHEN valid AND volume IS NOT NULL THEN rawdata_dir || '/' || stem || '.nii.gz' END AS nifti_file,
+       CASE WHEN valid AND volume IS NOT NULL AND bval IS NOT NULL THEN rawdata_dir || '/' || stem || '.bval' END
+           AS bval_file,
+       CASE WHEN valid AND volume IS NOT NULL AND bvec IS NOT NULL THEN rawdata_dir || '/' || stem || '.bvec' END
+           AS bvec_file
+FROM stems
+"""
