@@ -128,19 +128,30 @@ def _values() -> Column:
     return F.coalesce(F.col("values"), F.array().cast("array<string>"))
 
 
-def _split_items(values: Column) -> Column:
-    """Each value holding a backslash becomes its parts; items are cleaned."""
-    parts = F.transform(values, lambda v: F.coalesce(F.split(v, "\\\\"), F.array(v)))
-    return F.transform(F.flatten(parts), clean_text)
+def _split_items(values: Column, split_slash: bool = False) -> Column:
+    """Each value holding a backslash becomes its parts; items are cleaned.
+
+    With ``split_slash`` a value without a backslash is split on '/'
+    instead, for sources that joined several values that way.
+    """
+
+    def parts_of(v: Column) -> Column:
+        by_backslash = F.split(v, "\\\\")
+        if not split_slash:
+            return F.coalesce(by_backslash, F.array(v))
+        return F.coalesce(F.when(v.contains("\\"), by_backslash).otherwise(F.split(v, "/")), F.array(v))
+
+    return F.transform(F.flatten(F.transform(values, parts_of)), clean_text)
 
 
-def normalise_elements(elements: DataFrame) -> DataFrame:
+def normalise_elements(elements: DataFrame, split_slash: bool = False) -> DataFrame:
     """Typed, cleaned value of every element row (error rows excluded).
 
     ``text_value`` for single-valued text elements ('' when empty, values
     joined by backslash when several); ``list_value`` for multi-valued
     elements ([] when empty); ``number_value`` for a single numeric value;
     ``multi_value_warning`` when a single-valued element has several values.
+    With ``split_slash`` list items without a backslash are split on '/'.
     """
     rows = elements.filter(F.col("tag").isNotNull())
     values = _values()
@@ -154,7 +165,7 @@ def normalise_elements(elements: DataFrame) -> DataFrame:
         "vr",
         F.when(vm1 & ~numeric, F.when(n == 0, F.lit("")).otherwise(clean_text(F.array_join(values, "\\"))))
         .alias("text_value"),
-        F.when(~vm1, _split_items(values)).alias("list_value"),
+        F.when(~vm1, _split_items(values, split_slash)).alias("list_value"),
         F.when(vm1 & numeric & (n == 1), strip_whitespace(F.get(values, 0)).try_cast("double")).alias("number_value"),
         (vm1 & (n > 1)).alias("multi_value_warning"),
     )

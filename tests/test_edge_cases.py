@@ -352,3 +352,23 @@ def test_select_studies_by_window_and_children(spark):
     )
     picked = harvest.select_children(series, harvest.select_studies(studies, windows))
     assert sorted(r.SeriesInstanceUID for r in picked.collect()) == ["1", "2"]
+
+
+def test_list_values_split_on_backslash_and_optionally_slash(spark):
+    from pacsloom.operators import elements as el
+
+    rows = [
+        ("f", "ImageType", 0x00080008, "CS", "2-n", ["DERIVED/SECONDARY"], None),
+        ("f", "ScanOptions", 0x00180022, "CS", "1-n", ["A\\B", " C "], None),
+        ("f", "ScanningSequence", 0x00180020, "CS", "1-n", [], None),
+        ("f", "Modality", 0x00080060, "CS", "1", ["MR"], None),
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "dicom_filepath string, path string, tag bigint, vr string, vm string, values array<string>, message string",
+    ).withColumn("keyword", F.col("path"))
+    plain = {r.path: r.list_value for r in el.normalise_elements(df).collect()}
+    slash = {r.path: r.list_value for r in el.normalise_elements(df, split_slash=True).collect()}
+    assert plain == {"ImageType": ["DERIVED/SECONDARY"], "ScanOptions": ["A", "B", "C"], "ScanningSequence": [], "Modality": None}
+    assert slash["ImageType"] == ["DERIVED", "SECONDARY"]
+    assert slash["ScanOptions"] == ["A", "B", "C"]
