@@ -101,3 +101,52 @@ def test_omop_ids_ignore_partition_count(spark, sf0001):
             spark.conf.set("spark.sql.shuffle.partitions", "8")
         results.append(sorted(tuple(r) for r in rows))
     assert results[0] == results[1]
+
+
+# Every character Python's str.strip() removes.
+BLANKS = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
+texts = st.text(alphabet=st.sampled_from(list(BLANKS) + ["\x00", "a", "Z", "é", "漢", "-", "\\"]), max_size=300)
+
+
+def _clean_in_python(value: str) -> str:
+    out = value.replace("\x00", "").strip()
+    return out if len(out) <= 256 else out[:253] + "..."
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=list(HealthCheck))
+@given(values=st.lists(texts, min_size=1, max_size=20))
+def test_text_cleaning_matches_python_strip(spark, values):
+    from pacsloom.functions.text import clean_text
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i long, v string")
+    got = [r.c for r in df.select("i", clean_text(F.col("v")).alias("c")).orderBy("i").collect()]
+    assert got == [_clean_in_python(v) for v in values]
+
+
+def _valid_in_python(patient_id: str, issuer) -> bool:
+    if issuer not in ("NHS", "2.16.840.1.113883.2.1.4.1"):
+        return False
+    digits = "".join(c for c in patient_id if c.isascii() and c.isdigit())
+    if len(digits) != 10:
+        return False
+    check = 11 - sum(int(d) * w for d, w in zip(digits[:9], range(10, 1, -1))) % 11
+    check = 0 if check == 11 else check
+    return check != 10 and check == int(digits[9])
+
+
+# Made-up identifiers: random digits with spaces, dashes and letters mixed in.
+patient_ids = st.text(alphabet=st.sampled_from(list("0123456789") * 4 + [" ", "-", "A", "٣"]), min_size=0, max_size=14)
+issuers = st.sampled_from(["NHS", "2.16.840.1.113883.2.1.4.1", "nhs", "LOCAL", None])
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(patient_ids, issuers), min_size=1, max_size=30))
+def test_health_number_check_matches_python(spark, rows):
+    from pacsloom.operators import identifiers
+
+    df = spark.createDataFrame(
+        [(f"s{i}", p, iss, 0) for i, (p, iss) in enumerate(rows)],
+        "StudyInstanceUID string, patient_id string, issuer string, n bigint",
+    )
+    got = {r.StudyInstanceUID: r.valid for r in identifiers.flag_nhs_numbers(df).collect()}
+    assert got == {f"s{i}": _valid_in_python(p, iss) for i, (p, iss) in enumerate(rows)}
