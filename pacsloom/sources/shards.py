@@ -11,12 +11,13 @@ reported, never silently dropped.
 
 When every shard agrees, one ``mergeSchema`` read (its footers are read by
 a Spark job, in parallel) does it all; the per-shard grouping only runs
-when that read fails.
+when that read fails, and reads footers from a small thread pool.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -144,19 +145,34 @@ def read_shards(
     return MergedShards(rows, report)
 
 
+# Shard footers read at once when grouping shards by schema.
+SCHEMA_READ_THREADS = 16
+
+
+def _schema_of(spark: SparkSession, path: str) -> tuple[str, T.StructType | None, str | None]:
+    try:
+        return path, spark.read.parquet(path).schema, None
+    except Exception as exc:
+        return path, None, type(exc).__name__
+
+
 def _read_by_schema(
     spark: SparkSession, paths: Sequence[str], schema: T.StructType
 ) -> tuple[list[DataFrame], list[tuple[str, str]]]:
-    """One conformed scan per distinct shard schema; unreadable shards apart."""
+    """One conformed scan per distinct shard schema; unreadable shards apart.
+
+    Only footers are read, several at a time from a small thread pool, and
+    shards keep their listed order within each group.
+    """
+    with ThreadPoolExecutor(max_workers=SCHEMA_READ_THREADS) as pool:
+        found = list(pool.map(lambda p: _schema_of(spark, p), paths))
     by_schema: dict[str, list[str]] = {}
     unreadable = []
-    for path in paths:
-        try:
-            found = spark.read.parquet(path).schema
-        except Exception as exc:
-            unreadable.append((path, type(exc).__name__))
-            continue
-        by_schema.setdefault(found.json(), []).append(path)
+    for path, shard_schema, problem in found:
+        if shard_schema is None:
+            unreadable.append((path, problem))
+        else:
+            by_schema.setdefault(shard_schema.json(), []).append(path)
     groups = [conform(spark.read.parquet(*group), schema) for group in by_schema.values()]
     return groups, unreadable
 
