@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import decimal
+import importlib
 import math
 import os
 import sys
@@ -13,7 +14,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-session_module = pytest.importorskip("pacsloom.session")
+session_module = importlib.import_module("pacsloom.session")
 
 
 def _data_root() -> Path:
