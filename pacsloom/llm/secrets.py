@@ -31,6 +31,8 @@ _SYMBOLS = np.full(128, 63, np.int64)
 for _i, _c in enumerate("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"):
     _SYMBOLS[ord(_c)] = _i
 _SYMBOLS[[ord(c) for c in "+/_=-"]] = 62
+# Small letters, capitals, digits and signs.
+_CLASSES = np.repeat([0, 1, 2, 3], [26, 26, 10, 2])
 
 
 def fixed_spans(text: str) -> list[tuple[int, int, str]]:
@@ -64,16 +66,25 @@ class TokenModel:
 def train(samples: list[tuple[str, int]], prior: float = np.log(1e6)) -> TokenModel:
     """Fit both Markov models on ``(token, 1 for random or 0 for ordinary)`` samples.
 
-    ``prior`` is the log odds that a long token is ordinary.
+    ``prior`` is the log odds that a long token is ordinary. Rare transitions
+    borrow from how often the classes of their characters follow each other.
     """
-    counts = np.full((2, 64 * 64), 0.1)
+    counts = np.zeros((2, 64 * 64))
     for token, label in samples:
         np.add.at(counts[label], _transitions(token), 1)
-    rows = counts.reshape(2, 64, 64)
-    logs = np.log(rows / rows.sum(2, keepdims=True)).reshape(2, -1)
+    logs = np.stack([np.log(_smoothed(c.reshape(64, 64))).ravel() for c in counts])
     return TokenModel(logs[1] - logs[0], float(prior))
 
 
+def _smoothed(counts: np.ndarray, weight: float = 30.0) -> np.ndarray:
+    """Transition probabilities, backed by those between character classes."""
+    member = np.eye(4)[_CLASSES]
+    classes = member.T @ counts @ member + 1
+    classes /= classes.sum(1, keepdims=True)
+    backing = member @ (classes / member.sum(0)) @ member.T
+    return (counts + weight * backing) / (counts.sum(1, keepdims=True) + weight)
+
+
 def labelled_tokens(documents: DataFrame, texts: int = 1000, words_each: int = 200) -> list[tuple[str, int]]:
     """Labelled samples from at most ``texts`` documents, chosen by a hash.
 
@@ -90,7 +101,9 @@ def labelled_tokens(documents: DataFrame, texts: int = 1000, words_each: int = 2
                 out += [(text[a:b], 1) for a, b, kind in spans if kind != "assign"][:words_each]
                 words = re.findall(r"(?<![0-9A-Za-z])[A-Za-z]{2,}(?![0-9A-Za-z])", text)[:words_each]
                 out += [(w, 0) for w in words]
-                out += [(mark.join(words[i : i + 3]), 0) for i, mark in zip(range(0, len(words), 12), "_-/=+" * 80)]
+                for i in range(0, len(words) - 3, 6):
+                    out.append(("_-/"[i % 3].join(words[i : i + 3]), 0))
+                    out.append(("".join(w.capitalize() for w in words[i + 3 : i + 6]), 0))
             yield pd.DataFrame(out, columns=["token", "label"])
 
     chosen = documents.select("text").filter("length(text) > 0").orderBy(F.xxhash64("text"), "text").limit(texts)

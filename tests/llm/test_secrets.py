@@ -1,4 +1,12 @@
+import argparse
+import collections
+import decimal
+import json
+import logging
+import random
 import re
+import typing
+import unittest
 
 import numpy as np
 import pytest
@@ -15,7 +23,9 @@ PLAIN = ["getUserAccountSettingsFromDatabase", "quiet_river_and_the_old_harbour"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return secrets.train(secrets.labelled_tokens(documents(spark, [sentence(i, 200).translate({48 + k: None for k in range(10)}) for i in range(40)])))
+    # The standard library's own descriptions serve as ordinary text.
+    ordinary = [m.__doc__ for m in (argparse, collections.OrderedDict, decimal, json, logging, random.Random, typing, unittest, re, str, dict)]
+    return secrets.train(secrets.labelled_tokens(documents(spark, [str(t) for t in ordinary] * 3)))
 
 
 def by_pattern(text):
@@ -39,7 +49,7 @@ def test_fixed_patterns():
 
 def test_random_tokens_without_a_name(model):
     assert model.is_secret(RANDOM)
-    assert not any(model.is_secret(p) for p in PLAIN)
+    assert [p for p in PLAIN if model.is_secret(p)] == []
     assert secrets.find_spans(f"see é {RANDOM} here", model) == [(6, 6 + len(RANDOM), "random")]
 
 
