@@ -99,37 +99,42 @@ def request_level(stats_file: Column) -> Column:
     return F.get(F.split(stats_file, "/"), 1)
 
 
+def _outcome(requests: DataFrame, key: Column, name: str) -> DataFrame:
+    """One status per request key: success if any attempt succeeded, else the latest attempt's."""
+    success = F.lower("status") == "success"
+    return requests.groupBy(key).agg(
+        F.coalesce(F.max(F.when(success, F.col("status"))), F.max_by("status", F.struct("end_time", "status"))).alias(name)
+    )
+
+
 def update_ledger(batches: DataFrame, log: DataFrame, level: str = "series", pass_num: int = 0) -> DataFrame:
     """Record per study whether its request ran, in which pass and chunk, and how.
 
     A chunk request is matched on (level, pass, chunk); a single-study
-    request (chunk ``study``) on its first study UID. A successful request
-    marks its studies queried with the request status. Studies of a failed
-    chunk stay pending for the next pass; a failed single-study request is
-    recorded as queried with its failure, so it is not retried forever.
+    request (chunk ``study``) on its first study UID. Only a successful
+    request marks its studies queried. The others stay unqueried for the next
+    pass: pending after a failed chunk, with the failure's status after a
+    failed single-study request. Of several attempts a success counts, else
+    the latest by end time.
     """
     log_level = "images" if level == "image" else level
     reqs = log.filter(
         (request_level(F.col("stats_file")) == log_level) & (F.col("pass") == pass_num)
-    ).select("chunk", "first_study_id", "status")
-    chunk_reqs = (
-        reqs.filter(F.col("chunk") != "study")
-        .groupBy(F.col("chunk").try_cast("long").alias("chunk"))
-        .agg(F.max("status").alias("_chunk_status"))
+    ).select("chunk", "first_study_id", "status", "end_time")
+    chunk_reqs = _outcome(
+        reqs.filter(F.col("chunk") != "study"), F.col("chunk").try_cast("long").alias("chunk"), "_chunk_status"
     )
-    study_reqs = (
-        reqs.filter(F.col("chunk") == "study")
-        .groupBy(F.col("first_study_id").alias("StudyInstanceUID"))
-        .agg(F.max("status").alias("_study_status"))
+    study_reqs = _outcome(
+        reqs.filter(F.col("chunk") == "study"), F.col("first_study_id").alias("StudyInstanceUID"), "_study_status"
     )
     joined = batches.join(chunk_reqs, "chunk", "left").join(study_reqs, "StudyInstanceUID", "left")
-    chunk_ok = F.lower(F.col("_chunk_status")) == "success"
-    study_done = F.col("_study_status").isNotNull()
-    queried = F.coalesce(chunk_ok, F.lit(False)) | study_done
+    chunk_ok = F.coalesce(F.lower("_chunk_status") == "success", F.lit(False))
+    study_ok = F.coalesce(F.lower("_study_status") == "success", F.lit(False))
+    queried = chunk_ok | study_ok
     status = (
-        F.when(study_done, F.col("_study_status"))
-        .when(F.coalesce(chunk_ok, F.lit(False)), F.col("_chunk_status"))
-        .otherwise(F.lit("pending"))
+        F.when(study_ok, F.col("_study_status"))
+        .when(chunk_ok, F.col("_chunk_status"))
+        .otherwise(F.coalesce("_study_status", F.lit("pending")))
     )
     return joined.select(
         "StudyInstanceUID",
@@ -185,7 +190,7 @@ def harvest_progress(log: DataFrame) -> DataFrame:
         "studies_found",
         "successes",
         (F.col("requests") - F.col("successes")).alias("failures"),
-        (F.sum("studies_found").over(upto) / F.sum("studies_queried").over(every)).alias("cum_found_share"),
+        F.try_divide(F.sum("studies_found").over(upto), F.sum("studies_queried").over(every)).alias("cum_found_share"),
     )
 
 

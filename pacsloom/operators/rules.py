@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 REGEX_FLAGS = "(?iU)"
 
 # A contrast agent or route that is not blank and not 'NONE'.
-CONTRAST_GIVEN = r"^(?!\s*$|NONE$).+"
+CONTRAST_GIVEN = r"(?s)\A(?!\s*\z|NONE\z).+"
 
 Rule = tuple[str, str, tuple[tuple[str, str], ...]]
 

@@ -297,21 +297,26 @@ plan AS (
     FROM batches
 ),
 reqs AS (
-    SELECT chunk, first_study_id, status FROM request_log
+    SELECT chunk, first_study_id, status, end_time FROM request_log
     WHERE split_part(stats_file, '/', 2) = 'series' AND pass = 0
 ),
 chunk_reqs AS (
-    SELECT TRY_CAST(chunk AS BIGINT) AS chunk, max(status) AS chunk_status FROM reqs
+    SELECT TRY_CAST(chunk AS BIGINT) AS chunk,
+           coalesce(max(CASE WHEN lower(status) = 'success' THEN status END), arg_max(status, (end_time, status))) AS chunk_status
+    FROM reqs
     WHERE chunk <> 'study' GROUP BY 1
 ),
 study_reqs AS (
-    SELECT first_study_id AS StudyInstanceUID, max(status) AS study_status FROM reqs
+    SELECT first_study_id AS StudyInstanceUID,
+           coalesce(max(CASE WHEN lower(status) = 'success' THEN status END), arg_max(status, (end_time, status))) AS study_status
+    FROM reqs
     WHERE chunk = 'study' GROUP BY 1
 ),
 ledger AS (
     SELECT p.*, c.chunk_status, s.study_status,
            coalesce(lower(c.chunk_status) = 'success', false) AS chunk_ok,
-           coalesce(lower(c.chunk_status) = 'success', false) OR s.study_status IS NOT NULL AS queried
+           coalesce(lower(c.chunk_status) = 'success', false)
+               OR coalesce(lower(s.study_status) = 'success', false) AS queried
     FROM plan p LEFT JOIN chunk_reqs c USING (chunk) LEFT JOIN study_reqs s USING (StudyInstanceUID)
 )"""
 
@@ -320,8 +325,8 @@ WITH {_LEDGER_CTE}
 SELECT StudyInstanceUID, NumberOfStudyRelatedSeries, NumberOfStudyRelatedInstances, queried,
        CASE WHEN queried THEN CAST(0 AS BIGINT) END AS query_pass,
        CASE WHEN queried THEN chunk END AS query_chunk,
-       CASE WHEN study_status IS NOT NULL THEN study_status
-            WHEN chunk_ok THEN chunk_status ELSE 'pending' END AS status,
+       CASE WHEN lower(study_status) = 'success' THEN study_status
+            WHEN chunk_ok THEN chunk_status ELSE coalesce(study_status, 'pending') END AS status,
        chunk_status
 FROM ledger
 """

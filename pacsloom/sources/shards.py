@@ -16,6 +16,7 @@ when that read fails, and reads footers from a small thread pool.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -24,17 +25,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import work_path
 from .sinks import write_table
+from .tables import table_path
 
 # Columns of the merged study index and their declared types.
 STUDY_SHARD_SCHEMA = T.StructType(
     [
         T.StructField("StudyInstanceUID", T.StringType()),
+        T.StructField("QueryRetrieveLevel", T.StringType()),
         T.StructField("AccessionNumber", T.StringType()),
         T.StructField("StudyDate", T.StringType()),
+        T.StructField("StudyTime", T.StringType()),
         T.StructField("StudyDescription", T.StringType()),
+        T.StructField("BodyPartExamined", T.StringType()),
         T.StructField("ModalitiesInStudy", T.ArrayType(T.StringType())),
         T.StructField("PatientID", T.StringType()),
+        T.StructField("IssuerOfPatientID", T.StringType()),
+        T.StructField("TypeOfPatientID", T.StringType()),
+        T.StructField(
+            "OtherPatientIDsSequence",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("PatientID", T.StringType()),
+                        T.StructField("IssuerOfPatientID", T.StringType()),
+                        T.StructField("TypeOfPatientID", T.StringType()),
+                    ]
+                )
+            ),
+        ),
         T.StructField("NumberOfStudyRelatedSeries", T.LongType()),
         T.StructField("NumberOfStudyRelatedInstances", T.LongType()),
         T.StructField("filename", T.StringType()),
@@ -86,7 +106,7 @@ def _list_text_to_array(text: Column) -> Column:
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns from ``df``, cast to their declared types.
 
-    An absent column is null; an absent ``filename`` is the shard's file
+    An absent column is null; a missing ``filename`` is the shard's file
     name. Numbers that do not fit the declared type become null rather than
     failing the job; list text becomes an array.
     """
@@ -99,6 +119,9 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
                 col = F.col("_metadata.file_path")
             else:
                 col = F.lit(None).cast(target)
+        elif name == "filename":
+            # Null also where only some of the shards read together lack the column.
+            col = F.coalesce(F.col(name), F.nullif(F.col("_metadata.file_path"), F.lit("")))
         elif present[name] == target:
             col = F.col(name)
         elif isinstance(target, T.ArrayType) and isinstance(present[name], T.StringType):
@@ -192,3 +215,22 @@ def write_merged_shards(merged: MergedShards, output: str, mode: str = "error")
     written = write_table(merged.rows, output, mode=mode)
     written += write_table(merged.report, f"{output}_report", formats=("csv",), mode=mode)
     return written
+
+
+def merged_study_index(spark: SparkSession, folder: str, dedupe: bool = False) -> DataFrame:
+    """Merge the study response files of a table folder into one written index.
+
+    The index and the report of unreadable files go to a new folder under the
+    checkpoint folder; each unreadable file is also named in a warning.
+    Returns the index as read back.
+    """
+    merged = merge_study_shards(spark, table_path(folder, "study_responses"), dedupe)
+    written = write_merged_shards(merged, work_path(spark, "study-index"))
+    for row in merged.report.toLocalIterator():
+        warnings.warn(f"{row['shard']}: {row['problem']}", stacklevel=2)
+    return spark.read.schema(STUDY_SHARD_SCHEMA).parquet(written[0])
+
+
+MERGED_STUDY_INDEX_SQL = f"""
+SELECT {", ".join(STUDY_SHARD_SCHEMA.fieldNames())} FROM study_responses
+"""

@@ -26,9 +26,7 @@ from pyspark.sql import functions as F
 from ..operators import elements as el
 from .sources import (
     BATCH_COLUMN,
-    is_directory,
     latest_per_key,
-    read_batches,
     read_log,
     table_stream,
     write_batch,
@@ -136,10 +134,8 @@ def start_file_index_stream(
     schema = el.build_index(spark.createDataFrame([], stream.schema), keywords).schema
 
     def index_batch(batch: DataFrame, batch_id: int) -> None:
-        if is_directory(spark, root):
-            earlier = _log(spark, output).filter(F.col(BATCH_COLUMN) != batch_id)
-        else:
-            earlier = read_batches(spark, root, schema)
+        earlier = read_log(spark, root, _snapshot_dir(output), schema)
+        earlier = earlier.filter(F.col(BATCH_COLUMN) != batch_id)
         write_batch(index_new_files(batch, earlier, keywords), batch_id, root)
 
     writer = stream.writeStream.foreachBatch(index_batch).option("checkpointLocation", _checkpoint_dir(output))

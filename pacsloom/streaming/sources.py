@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..sources.tables import table_path
 
@@ -54,10 +55,14 @@ def write_batch(batch: DataFrame, batch_id: int, root: str) -> None:
 
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All written batches, with their batch id column; empty if none yet."""
+    """All written batches, with their batch id column; empty if none yet.
+
+    The declared schema is used, so a folder that a killed write left without
+    data reads as empty.
+    """
     if not is_directory(spark, root):
         return spark.createDataFrame([], schema).withColumn(BATCH_COLUMN, F.lit(None).cast("long"))
-    return spark.read.parquet(root)
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])).parquet(root)
 
 
 def latest_per_key(updates: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -94,14 +99,14 @@ def latest_snapshot(spark: SparkSession, snapshots: str) -> int | None:
     return max(done) if done else None
 
 
-def read_log(spark: SparkSession, root: str, snapshots: str) -> DataFrame:
+def read_log(spark: SparkSession, root: str, snapshots: str, schema=None) -> DataFrame:
     """Rows of the newest snapshot plus every batch written after it.
 
     Snapshot rows carry the snapshot's batch id, so a per-key "latest
     batch wins" rule still holds across the two parts.
     """
     upto = latest_snapshot(spark, snapshots)
-    updates = spark.read.parquet(root)
+    updates = spark.read.parquet(root) if schema is None else read_batches(spark, root, schema)
     if upto is None:
         return updates
     base = spark.read.parquet(f"{snapshots}/{SNAPSHOT_PREFIX}{upto}")

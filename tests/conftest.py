@@ -64,14 +64,14 @@ def normalise(value):
         return round(value, 9)
     if isinstance(value, decimal.Decimal):
         return round(float(value), 9)
+    if hasattr(value, "asDict"):
+        return normalise(value.asDict())
     if isinstance(value, (list, tuple)):
         return tuple(normalise(v) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, normalise(v)) for k, v in value.items()))
     if isinstance(value, datetime.datetime):
         return value.replace(tzinfo=None)
-    if hasattr(value, "asDict"):
-        return tuple(normalise(v) for v in value)
     return value
 
 

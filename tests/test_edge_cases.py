@@ -251,20 +251,24 @@ def test_pick_series_first_failing_reason(spark):
     ]
 
 
-def test_ledger_marks_successful_chunks_and_single_study_failures(spark):
+def test_ledger_keeps_failures_for_the_next_pass(spark):
     batches = spark.createDataFrame(
-        [("a", 5, 50, 0), ("b", 3, 30, 0), ("c", 2, 20, 1), ("d", 1, 10, 2)],
+        [("a", 5, 50, 0), ("b", 3, 30, 0), ("c", 2, 20, 1), ("d", 1, 10, 2), ("e", 1, 10, 2), ("f", 1, 10, 3)],
         "StudyInstanceUID string, NumberOfStudyRelatedSeries bigint, NumberOfStudyRelatedInstances bigint, chunk bigint",
     )
     log = spark.createDataFrame(
         [
-            ("site/series/pass0/chunk000001_stats.json", 0, "0", None, "Success"),
-            ("site/series/pass0/chunk000002_stats.json", 0, "1", None, "Failure"),
-            ("site/series/pass0/study_d_stats.json", 0, "study", "d", "association rejected"),
-            ("site/series/pass1/chunk000003_stats.json", 1, "1", None, "Success"),
-            ("site/images/pass0/chunk000004_stats.json", 0, "1", None, "Success"),
+            ("site/series/pass0/chunk000001_stats.json", 0, "0", None, "Success", "2025-01-02"),
+            ("site/series/pass0/chunk000001_stats.json", 0, "0", None, "timeout", "2025-01-03"),
+            ("site/series/pass0/chunk000002_stats.json", 0, "1", None, "Failure", "2025-01-01"),
+            ("site/series/pass0/study_d_stats.json", 0, "study", "d", "timeout", "2025-01-01"),
+            ("site/series/pass0/study_d_stats.json", 0, "study", "d", "association rejected", "2025-01-02"),
+            ("site/series/pass0/study_e_stats.json", 0, "study", "e", "timeout", "2025-01-01"),
+            ("site/series/pass0/study_e_stats.json", 0, "study", "e", "Success", "2025-01-02"),
+            ("site/series/pass1/chunk000003_stats.json", 1, "1", None, "Success", "2025-01-01"),
+            ("site/images/pass0/chunk000004_stats.json", 0, "1", None, "Success", "2025-01-01"),
         ],
-        "stats_file string, pass bigint, chunk string, first_study_id string, status string",
+        "stats_file string, pass bigint, chunk string, first_study_id string, status string, end_time string",
     )
     ledger = harvest.update_ledger(batches, log, "series", 0)
     got = {r.StudyInstanceUID: (r.queried, r.query_pass, r.query_chunk, r.status) for r in ledger.collect()}
@@ -272,7 +276,9 @@ def test_ledger_marks_successful_chunks_and_single_study_failures(spark):
         "a": (True, 0, 0, "Success"),
         "b": (True, 0, 0, "Success"),
         "c": (False, None, None, "pending"),
-        "d": (True, 0, 2, "association rejected"),
+        "d": (False, None, None, "association rejected"),
+        "e": (True, 0, 2, "Success"),
+        "f": (False, None, None, "pending"),
     }
 
 
@@ -372,3 +378,27 @@ def test_list_values_split_on_backslash_and_optionally_slash(spark):
     assert plain == {"ImageType": ["DERIVED/SECONDARY"], "ScanOptions": ["A", "B", "C"], "ScanningSequence": [], "Modality": None}
     assert slash["ImageType"] == ["DERIVED", "SECONDARY"]
     assert slash["ScanOptions"] == ["A", "B", "C"]
+
+
+def test_key_checks_name_the_fault(spark):
+    from pacsloom.operators import omop
+
+    keyed = spark.createDataFrame([(1,), (None,)], "person_id long")
+    with pytest.raises(ValueError, match="row count from 3 to 2"):
+        omop.check_keys(keyed, 3)
+    with pytest.raises(ValueError, match="1 rows without"):
+        omop.check_keys(keyed, 2)
+    clash = spark.createDataFrame([("a", 1), ("a", 2)], "StudyDescription string, concept_id long")
+    with pytest.raises(ValueError, match="mapped more than once"):
+        concepts.map_procedure(clash, clash, strict=True)
+
+
+def test_pet_with_ct_has_one_code_in_either_order(spark):
+    known = spark.createDataFrame(
+        [("['PT', 'CT']", "[12]"), ("['CT', 'PT']", "[15]")], "ModalitiesInStudy string, concept_ids string"
+    )
+    sets = spark.createDataFrame([(["CT", "PT"],), (["PT", "CT"],), (["CT"],)], "ModalitiesInStudy array<string>")
+    made = concepts.derive_modality_map(sets, concepts.modality_code_table(spark), concepts.pet_ct_concept(known))
+    assert {tuple(r.ModalitiesInStudy): r.concept_ids for r in made.collect()} == {
+        ("CT", "PT"): "[12]", ("PT", "CT"): "[12]", ("CT",): "[4300757]",
+    }

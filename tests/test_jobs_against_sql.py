@@ -55,7 +55,18 @@ def test_job_matches_sql_small(spark, sf0001, compare_with_sql, job, sql):
         compare_with_sql(job(spark, sf0001), sf0001, sql)
 
 
-@pytest.mark.parametrize("job,sql", PAIRS)
+# The odd maps give one key two meanings, which the whole conversion refuses.
+REFUSES_ODD_MAPS = {"omop_conversion"}
+
+
+def test_conversion_refuses_ambiguous_maps(spark, odd_folder):
+    from pacsloom.plans import omop
+
+    with pytest.raises(ValueError, match="mapped more than once"):
+        omop.omop_conversion(spark, odd_folder)
+
+
+@pytest.mark.parametrize("job,sql", [p for p in PAIRS if p.id not in REFUSES_ODD_MAPS])
 def test_job_matches_sql_odd_rows(spark, odd_folder, compare_with_sql, job, sql):
     with warnings.catch_warnings():
         warnings.simplefilter("ignore")

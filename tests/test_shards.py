@@ -32,9 +32,9 @@ def test_drifting_shards_merge_to_the_declared_schema(spark, odd_folder, tmp_pat
 
     counts = ["NumberOfStudyRelatedSeries", "NumberOfStudyRelatedInstances"]
     want_first = first.select(*_columns())
-    want_second = second.select(
-        *[F.col(c) for c in _columns() if c != "filename"], F.lit("").alias("filename")
-    )
+    want_second = second.withColumn("filename", F.lit("")).withColumn(
+        "OtherPatientIDsSequence", F.lit(None).cast(first.schema["OtherPatientIDsSequence"].dataType)
+    ).select(*_columns())
     got = merged.rows.withColumn(
         "filename", F.when(F.col("filename").contains("/run2/"), F.lit("")).otherwise(F.col("filename"))
     )
@@ -65,3 +65,18 @@ def test_merged_index_is_written_with_its_report(spark, odd_folder, tmp_path):
     written = shards.write_merged_shards(merged, str(tmp_path / "merged"))
     assert len(written) == 3
     assert spark.read.parquet(written[0]).count() == responses.count()
+
+
+def test_rows_differing_in_any_column_stay(spark, odd_folder, tmp_path):
+    one = spark.read.parquet(f"{odd_folder}/study_responses.parquet").filter("filename is not null").limit(1)
+    rows = one.union(one).union(one.withColumn("BodyPartExamined", F.lit("made up"))).select(*_columns())
+    rows.write.parquet(str(tmp_path / "a"))
+    rows.limit(1).drop("filename").coalesce(1).write.parquet(str(tmp_path / "b"))
+    merged = shards.merge_study_shards(spark, str(tmp_path), dedupe=True).rows
+    assert merged.count() == 3
+    assert merged.filter("filename is null").count() == 0
+    assert merged.filter("filename like '%/b/%'").count() == 1
+
+
+def test_table_folder_is_merged_and_written(spark, sf0001, compare_with_sql):
+    compare_with_sql(shards.merged_study_index(spark, sf0001), sf0001, shards.MERGED_STUDY_INDEX_SQL)

@@ -52,8 +52,8 @@ def test_timeline_and_keys_with_the_placeholder_patient_as_hot_key(spark, sf001,
     usable = usable_studies(studies)
     persons = omop.person(usable)
     assert skew.hot_keys(usable, "PatientID", min_rows=50)
-    split = omop.attach_keys(usable, persons, check=True, hot_rows=50)
-    plain = omop.attach_keys(usable, persons, check=True, hot_rows=10**12)
+    split = omop.attach_keys(usable, persons, hot_rows=50)
+    plain = omop.attach_keys(usable, persons, hot_rows=10**12)
     assert rows_of(split.select("image_occurrence_id", "person_id", "StudyInstanceUID").collect()) == rows_of(
         plain.select("image_occurrence_id", "person_id", "StudyInstanceUID").collect()
     )

@@ -99,3 +99,15 @@ def test_index_new_files_skips_known_files_either_way(spark, odd_folder, broadca
     fresh = jobs.index_new_files(elements, known, jobs.STREAM_INDEX_KEYWORDS, broadcast_max=broadcast_max)
     got = sorted(r.dicom_filepath for r in fresh.select("dicom_filepath").collect())
     assert got == sorted(set(files) - set(files[::2]))
+
+
+@pytest.mark.parametrize("batch", [None, 0])
+def test_restart_after_a_write_killed_before_its_data(spark, sf0001, tmp_path, batch):
+    """A batch folder without data files, as a killed write leaves it, is written again."""
+    output = tmp_path / "index"
+    left = output / "table" / (f"_batch_id={batch}/_temporary" if batch is not None else "")
+    left.mkdir(parents=True)
+    jobs.start_file_index_stream(spark, sf0001, str(output))
+    found = jobs.read_file_index(spark, str(output))
+    files = spark.read.parquet(f"{sf0001}/header_elements.parquet").select("dicom_filepath").distinct()
+    assert found.count() == files.count() == found.select("dicom_filepath").distinct().count()
