@@ -106,7 +106,10 @@ def labelled_tokens(documents: DataFrame, texts: int = 1000, words_each: int = 2
                     out.append(("".join(w.capitalize() for w in words[i + 3 : i + 6]), 0))
             yield pd.DataFrame(out, columns=["token", "label"])
 
-    chosen = documents.select("text").filter("length(text) > 0").orderBy(F.xxhash64("text"), "text").limit(texts)
+    # A hash first thins all partitions to about twice the sample, so that choosing it moves few texts.
+    share = min(1.0, 2 * texts / max(documents.count(), 1))
+    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))
+    chosen = documents.select("text").filter(drawn & (F.length("text") > 0)).orderBy(F.xxhash64("text"), "text").limit(texts)
     rows = chosen.mapInPandas(sample, "token string, label int")
     found = [(r["token"], r["label"]) for r in rows.collect()]
     draw = np.random.default_rng(3)
