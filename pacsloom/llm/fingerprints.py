@@ -128,11 +128,11 @@ def with_next_text(documents: DataFrame, ranges: int | None = None) -> DataFrame
     opens = F.array_contains(bounds, F.col("_order"))
     placed = ordered.withColumn("_at", F.explode(F.when(opens, F.array(home, before)).otherwise(F.array(home))))
     order = Window.partitionBy("_at.range").orderBy("_at.wrapped", "_order", "text", F.desc("_at.home"))
+    following = F.lead(F.struct("text", "entries")).over(order)
     return (
-        placed.withColumn("next_text", F.lead("text").over(order))
-        .withColumn("next_entries", F.lead("entries").over(order))
+        placed.withColumn("_next", following)
         .filter("_at.home")
-        .drop("_at", "_order")
+        .select("doc_id", "text", "entries", F.col("_next.text").alias("next_text"), F.col("_next.entries").alias("next_entries"))
     )
 
 
