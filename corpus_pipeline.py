@@ -33,10 +33,11 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep the document of the least id of each group of near duplicates."""
     found = near_duplicates.near_duplicates(docs)
-    first = found.filter("kept").groupBy("component_id", "doc_id").agg(F.min("text_key").alias("text_key"))
-    kept = _keyed(first.select("doc_id", "text_key"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    first = found.groupBy("group_key").agg(F.min(order).alias("first"))
+    kept = _keyed(first.select("first.doc_id", "first.text_key"))
     return docs.join(kept, _same_row()).drop("_doc", "_key").dropDuplicates(["doc_id", "text"])
 
 

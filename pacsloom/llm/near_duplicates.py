@@ -69,7 +69,8 @@ def _signatures(batches):
             filled = np.flatnonzero(sizes)
             nodes = np.zeros((len(sets), 2), np.uint64)
             ids = batch["doc_id"].slice(first, len(sets))
-            # Texts without words are linked with nothing: the id makes them distinct.
+            # Texts without words are linked with nothing: the id, or its lack, makes them distinct.
+            nodes[:, 0] = 2 * np.array(ids.is_null(), np.uint64)
             nodes[:, 1] = np.array(ids.fill_null(-1), np.int64).view(np.uint64)
             paths = np.zeros((len(sets), TREES, LEVELS), np.int64)
             sketches = np.zeros((len(sets), SKETCH_BYTES), np.uint8)
@@ -248,7 +249,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the least id
     reachable over links, its own included), ``kept`` (the document has that
-    id) and ``text_key``. Null, empty and blank texts have no shingles and are
+    id), ``text_key`` and ``group_key``, which is shared by exactly the rows of one
+    group, also where ids are null or name several texts. Null, empty and blank texts have no shingles and are
     linked with nothing. Every input row returns a row; rows with equal id and
     text are equal in the result. Other columns are ignored.
     """
@@ -277,6 +279,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         "component_id",
         F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()).alias("kept"),
         "text_key",
+        F.col("root").alias("group_key"),
     )
 
 

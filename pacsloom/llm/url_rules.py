@@ -21,7 +21,6 @@ RULES = [
     ("com", "/de/", "block"),
 ]
 DEFAULT_VERDICT = "allow"
-SALTS = 32
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -75,21 +74,23 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDIC
     ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``; a page that no
     rule fits has no rule and the default verdict, as has a null URL. Every
     input row returns a row; other columns are ignored. Each distinct URL is
-    judged once, and the URLs of a busy site are dealt over ``SALTS`` sweeps.
+    judged once, and the URLs of a busy site are dealt over as many sweeps as
+    the session has shuffle partitions.
     """
+    sweeps = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     labels = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 0
     host, path = host_and_path(F.col("url"))
     urls = pages.select("url").filter("url is not null").distinct().select("url", host.alias("host"), path.alias("path"))
     depth = F.explode(F.sequence(F.lit(1), F.least(F.lit(max(labels, 1)), F.size(F.split("host", r"\.")))))
     points = urls.withColumn("depth", depth).select(
         _site(F.col("host"), F.col("depth")).alias("site"),
-        F.pmod(F.xxhash64("url"), F.lit(SALTS)).cast("int").alias("salt"),
+        F.pmod(F.xxhash64("url"), F.lit(sweeps)).cast("int").alias("salt"),
         F.col("path").cast("binary").alias("key"),
         F.lit(None).cast("struct<length:int,rule:string,verdict:string>").alias("state"),
         "url",
     )
     events = rule_events(rules).select(
-        "site", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"), "key", "state", F.lit(None).cast("string").alias("url")
+        "site", F.explode(F.sequence(F.lit(0), F.lit(sweeps - 1))).alias("salt"), "key", "state", F.lit(None).cast("string").alias("url")
     )
     sweep = Window.partitionBy("site", "salt").orderBy("key", F.col("url").isNotNull())
     opened = F.last("state", ignorenulls=True).over(sweep.rowsBetween(Window.unboundedPreceding, 0))
