@@ -18,9 +18,23 @@ REASON_VALID = "valid"
 REASON_NOT_INDEXED = "Not in DICOM index."
 REASON_MULTIPLE = "Multiple matches in DICOM index."
 REASON_BAD_NAME = "JSON filename does not start with expected pattern based on session and series directories."
+REASON_NO_SUBJECT = "No subject of letters and digits."
+REASON_SAME_NAME = "Another sidecar has the same raw data name."
+REASON_SAME_VOLUME = "Another volume has the same raw data name."
 REASON_NO_SUFFIX = "No suffix."
 REASON_UNKNOWN_SUFFIX = "Suffix is 'unknown', so cannot assign raw filename."
 
+# Attributes of the picked series that describe its converted files.
+DESCRIPTIVE_COLUMNS = (
+    "AccessionNumber",
+    "StudyDescription",
+    "SeriesNumber",
+    "SeriesDate",
+    "SeriesTime",
+    "SeriesDescription",
+)
+LABEL_COLUMNS = ("suffix", "reconstruction", "contrast_enhancement")
+
 
 def alnum(col: Column) -> Column:
     """Only the ASCII letters and digits of a text."""
@@ -44,25 +58,35 @@ def _paths(listing: DataFrame, alias: str) -> DataFrame:
     return listing.select(F.col("path").alias(alias)).distinct().withColumn(f"{alias}_hit", F.lit(True))
 
 
-def import_manifest(picks: DataFrame, listing: DataFrame, root: str) -> DataFrame:
-    """Project folder each valid picked file's series directory links into.
+def placed_picks(picks: DataFrame, root: str) -> DataFrame:
+    """The valid picked files with the project folder their series belongs in.
 
-    The last two directories of the file path are study and series. The
-    status is ``exists`` when the target is listed, ``to_ln`` when only its
-    parent is, else ``to_mkdir_ln``; a path too short to hold a study and a
-    series gets ``invalid_path``.
+    The last two directories of the file path are study and series; a path too
+    short to hold both has no target. All other columns of the picks stay.
     """
     parts = F.split(F.col("dicom_filepath"), "/")
     enough = F.size(parts) >= 4
-    rows = picks.filter(F.col("valid")).select(
-        "dicom_filepath",
-        F.when(enough, F.element_at(parts, -3)).alias("study"),
-        F.when(enough, F.element_at(parts, -2)).alias("series"),
-        parent_of(F.col("dicom_filepath")).alias("source_dir"),
+    rows = picks.filter(F.col("valid")).drop("valid", "reason")
+    rows = rows.withColumns(
+        {
+            "study": F.when(enough, F.element_at(parts, -3)),
+            "series": F.when(enough, F.element_at(parts, -2)),
+            "source_dir": parent_of(F.col("dicom_filepath")),
+        }
     )
-    rows = rows.withColumn(
+    return rows.withColumn(
         "target", F.concat(F.lit(f"{root}/sourcedata/dicom/"), F.col("study"), F.lit("/"), F.col("series"))
     )
+
+
+def import_manifest(picks: DataFrame, listing: DataFrame, root: str) -> DataFrame:
+    """Project folder each valid picked file's series directory links into.
+
+    The status is ``exists`` when the target is listed, ``to_ln`` when only its
+    parent is, else ``to_mkdir_ln``; a path too short to hold a study and a
+    series gets ``invalid_path``.
+    """
+    rows = placed_picks(picks, root)
     targets = _paths(listing, "_t")
     parents = _paths(listing, "_p")
     joined = rows.join(targets, rows["target"] == targets["_t"], "left").join(
@@ -85,21 +109,27 @@ def link_actions(manifest: DataFrame) -> DataFrame:
     different sources would link to is flagged as a duplicate.
     """
     todo = manifest.filter(F.col("import_status").isin("to_ln", "to_mkdir_ln"))
-    mkdirs = (
-        todo.filter(F.col("import_status") == "to_mkdir_ln")
-        .select(parent_of(F.col("target")).alias("target"))
-        .distinct()
-        .select(
-            F.lit(1).alias("order"),
-            F.lit("mkdir").alias("action"),
-            F.lit(None).cast("string").alias("source"),
-            "target",
-            F.concat(F.lit("mkdir -p "), shell_quote(F.col("target"))).alias("command"),
-        )
+    missing = todo.filter(F.col("import_status") == "to_mkdir_ln").select(parent_of(F.col("target")).alias("target"))
+    return _make_folders(missing).unionByName(_make_links(todo.select(F.col("source_dir").alias("source"), "target")))
+
+
+def _make_folders(folders: DataFrame) -> DataFrame:
+    """One mkdir action per distinct ``target``."""
+    return folders.distinct().select(
+        F.lit(1).alias("order"),
+        F.lit("mkdir").alias("action"),
+        F.lit(None).cast("string").alias("source"),
+        "target",
+        F.concat(F.lit("mkdir -p "), shell_quote(F.col("target"))).alias("command"),
+        F.lit(False).alias("duplicate_target"),
     )
-    links = todo.select(F.col("source_dir").alias("source"), "target").distinct()
+
+
+def _make_links(links: DataFrame) -> DataFrame:
+    """One ln action per distinct ``(source, target)``; targets with several sources are flagged."""
+    links = links.distinct()
     per_target = links.groupBy("target").agg(F.count(F.lit(1)).alias("_sources"))
-    links = links.join(per_target, "target").select(
+    return links.join(per_target, "target").select(
         F.lit(2).alias("order"),
         F.lit("ln").alias("action"),
         "source",
@@ -107,7 +137,21 @@ def link_actions(manifest: DataFrame) -> DataFrame:
         F.concat(F.lit("ln -s "), shell_quote(F.col("source")), F.lit(" "), shell_quote(F.col("target"))).alias("command"),
         (F.col("_sources") > 1).alias("duplicate_target"),
     )
-    return mkdirs.withColumn("duplicate_target", F.lit(False)).unionByName(links)
+
+
+def rawdata_link_actions(index: DataFrame, listing: DataFrame) -> DataFrame:
+    """Shell actions that build the raw data tree from ``rawdata_index``.
+
+    Sidecars, volumes and gradient files are linked under their standard names;
+    folders and links that the listing already has are left out.
+    """
+    files = [("sidecar", "json_file"), ("source_nifti", "nifti_file"), ("source_bval", "bval_file"), ("source_bvec", "bvec_file")]
+    pairs = F.array(*[F.struct(F.col(s).alias("source"), F.col(t).alias("target")) for s, t in files])
+    links = index.select(F.inline(pairs)).filter("source is not null and target is not null").distinct()
+    listed = listing.select(F.col("path").alias("target"))
+    todo = links.join(listed, "target", "left_anti")
+    folders = todo.select(parent_of(F.col("target")).alias("target")).distinct().join(listed, "target", "left_anti")
+    return _make_folders(folders).unionByName(_make_links(todo))
 
 
 def conversion_worklist(listing: DataFrame, root: str) -> DataFrame:
@@ -180,100 +224,117 @@ def assign_volumes(listing: DataFrame, root: str) -> DataFrame:
 
 def attach_gradients(assigned: DataFrame, listing: DataFrame) -> DataFrame:
     """The ``.bval`` and ``.bvec`` files beside each volume, when listed."""
-    files = listing.filter(~F.col("is_dir")).select("path").distinct()
-    out = assigned
-    for ext in ("bval", "bvec"):
-        wanted = F.concat(F.col("dir"), F.lit("/"), F.col("volume_stem"), F.lit(f".{ext}"))
-        hits = files.select(F.col("path").alias(ext))
-        out = out.join(hits, wanted == hits[ext], "left")
-    return out
+    path = F.col("path")
+    kind = F.substring_index(path, ".", -1)
+    files = listing.filter(~F.col("is_dir") & (path.endswith(".bval") | path.endswith(".bvec")))
+    beside = files.groupBy(F.expr("left(path, length(path) - 5)").alias("_whole")).agg(
+        *[F.max(F.when(kind == ext, path)).alias(ext) for ext in ("bval", "bvec")]
+    )
+    whole = F.concat(F.col("dir"), F.lit("/"), F.col("volume_stem"))
+    return assigned.join(beside, whole == F.col("_whole"), "left").drop("_whole")
+
 
+def match_sidecars(listing: DataFrame, placed: DataFrame, root: str) -> DataFrame:
+    """Each sidecar tied to the picked series that belongs in its dicom folder.
 
-def match_sidecars(listing: DataFrame, manifest: DataFrame, picks: DataFrame, root: str) -> DataFrame:
-    """Each sidecar tied to the picked series imported into its dicom folder."""
+    ``placed`` comes from ``placed_picks``. When exactly one series matches,
+    ``picked`` holds the columns of its first file.
+    """
     sidecars = converted_files(listing, root, SIDECAR_EXT).select(F.col("path").alias("sidecar"), "dir")
     sidecars = sidecars.withColumn(
         "target", F.replace(F.col("dir"), F.lit("/sourcedata/nifti/"), F.lit("/sourcedata/dicom/"))
     )
-    series = manifest.select("dicom_filepath", "target").join(
-        picks.select("dicom_filepath", "SeriesInstanceUID"), "dicom_filepath"
+    described = [c for c in (*LABEL_COLUMNS, "PatientID", *DESCRIPTIVE_COLUMNS) if c in placed.columns]
+    per_target = placed.groupBy("target").agg(
+        F.count_distinct("SeriesInstanceUID").alias("n_matches"),
+        F.min(F.struct("dicom_filepath", *described)).alias("picked"),
     )
-    per_target = series.groupBy("target").agg(F.count_distinct("SeriesInstanceUID").alias("n_matches"))
     joined = sidecars.join(per_target, "target", "left")
     n = F.coalesce(F.col("n_matches"), F.lit(0)).cast("long")
     reason = (
         F.when(n == 0, F.lit(REASON_NOT_INDEXED)).when(n > 1, F.lit(REASON_MULTIPLE)).otherwise(F.lit(REASON_VALID))
     )
-    return joined.select("sidecar", "target", n.alias("n_matches"), reason.alias("reason"), "dir")
+    return joined.select(
+        "sidecar", "target", n.alias("n_matches"), reason.alias("reason"), "dir", F.when(n == 1, F.col("picked")).alias("picked")
+    )
 
 
-def bids_names(matched: DataFrame, manifest: DataFrame, picks: DataFrame, root: str) -> DataFrame:
-    """Standard raw data name and folder of each sidecar, or why there is none.
+def with_subjects(placed: DataFrame, subjects: DataFrame | None = None, key: str = "") -> DataFrame:
+    """Replace the hospital's patient identifier by the subject label of the dataset.
 
-    Subject is the patient identifier of the matched series, session and run
+    ``subjects`` has ``PatientID`` and ``subject``, one row per patient. Without
+    it the label is a digest of ``key`` and the identifier; a secret key keeps others
+    from finding identifiers by trying them out.
+    """
+    if subjects is None:
+        return placed.withColumn("PatientID", F.sha2(F.concat(F.lit(key), "PatientID").cast("binary"), 256))
+    labels = subjects.groupBy("PatientID").agg(F.min("subject").alias("_subject"))
+    return placed.join(labels, "PatientID", "left").withColumn("PatientID", F.col("_subject")).drop("_subject")
+
+
+def bids_names(matched: DataFrame, root: str) -> DataFrame:
+    """Standard raw data name and folder of each matched sidecar, or why there is none.
+
+    Subject and labels are those of the matched series, session and run
     come from the study and series directories, acquisition from the part of
-    the sidecar stem after ``ses-<study>_run-<series>_``; contrast and
-    reconstruction labels and the suffix come from the picked series.
+    the sidecar stem after ``ses-<study>_run-<series>_``. Sidecars that would
+    get one name are all refused.
     """
-    labels = manifest.select("dicom_filepath", "target").join(
-        picks.select("dicom_filepath", "PatientID", "suffix", "reconstruction", "contrast_enhancement"),
-        "dicom_filepath",
-    )
-    first = labels.groupBy("target").agg(
-        F.min(F.struct("dicom_filepath", "PatientID", "suffix", "reconstruction", "contrast_enhancement")).alias("_l")
-    )
-    rows = matched.join(first, "target", "left")
-    study_dir = name_of(parent_of(F.col("dir")))
-    series_dir = name_of(F.col("dir"))
-    stem = F.substring(name_of(F.col("sidecar")), F.lit(1), F.length(name_of(F.col("sidecar"))) - len(SIDECAR_EXT))
-    start = F.concat(F.lit("ses-"), study_dir, F.lit("_run-"), series_dir)
-    acquisition = (
-        F.when(stem == start, F.lit(""))
-        .when(stem.startswith(F.concat(start, F.lit("_"))), F.expr("substring(_stem, length(_start) + 2)"))
+    name = name_of(F.col("sidecar"))
+    rows = matched.select(
+        "sidecar",
+        F.col("reason").alias("_match"),
+        "picked",
+        name_of(parent_of(F.col("dir"))).alias("_study"),
+        name_of(F.col("dir")).alias("_series"),
+        F.substring(name, F.lit(1), F.length(name) - len(SIDECAR_EXT)).alias("_stem"),
+    ).withColumn("_start", F.concat(F.lit("ses-"), "_study", F.lit("_run-"), "_series"))
+    described = [c for c in DESCRIPTIVE_COLUMNS if c in matched.schema["picked"].dataType.names]
+    rows = rows.select(
+        "sidecar",
+        "_match",
+        F.col("picked.PatientID").alias("subject"),
+        alnum(F.col("_study")).alias("session"),
+        alnum(F.col("_series")).alias("run"),
+        F.when(F.col("_stem") == F.col("_start"), F.lit(""))
+        .when(F.col("_stem").startswith(F.concat("_start", F.lit("_"))), F.expr("substring(_stem, length(_start) + 2)"))
+        .alias("acquisition"),
+        *[F.col(f"picked.{c}").alias(c) for c in (*LABEL_COLUMNS, *described)],
     )
-    rows = rows.withColumn("_stem", stem).withColumn("_start", start)
-    subject = alnum(F.col("_l.PatientID"))
-    session = alnum(study_dir)
-    run = alnum(series_dir)
-    acq = F.when(F.col("acquisition") != "", F.concat(F.lit("_acq-"), alnum(F.col("acquisition")))).otherwise(F.lit(""))
-    ce = F.when(F.coalesce(F.col("_l.contrast_enhancement"), F.lit("")) != "",
-                F.concat(F.lit("_ce-"), F.col("_l.contrast_enhancement"))).otherwise(F.lit(""))
-    rec = F.when(F.coalesce(F.col("_l.reconstruction"), F.lit("")) != "",
-                 F.concat(F.lit("_rec-"), F.col("_l.reconstruction"))).otherwise(F.lit(""))
-    suffix = F.col("_l.suffix")
-    rows = rows.withColumn("acquisition", acquisition)
     reason = (
-        F.when(F.col("reason") != REASON_VALID, F.col("reason"))
+        F.when(F.col("_match") != REASON_VALID, F.col("_match"))
+        .when(~F.coalesce(F.col("subject").rlike(r"\A[a-zA-Z0-9]+\z"), F.lit(False)), F.lit(REASON_NO_SUBJECT))
         .when(F.col("acquisition").isNull(), F.lit(REASON_BAD_NAME))
-        .when(F.coalesce(suffix, F.lit("")) == "", F.lit(REASON_NO_SUFFIX))
-        .when(suffix == "unknown", F.lit(REASON_UNKNOWN_SUFFIX))
+        .when(F.coalesce("suffix", F.lit("")) == "", F.lit(REASON_NO_SUFFIX))
+        .when(F.col("suffix") == "unknown", F.lit(REASON_UNKNOWN_SUFFIX))
         .otherwise(F.lit(REASON_VALID))
     )
-    base = F.concat(F.lit("sub-"), subject, F.lit("_ses-"), session, F.lit("_run-"), run, acq, ce, rec)
-    folder = F.concat(F.lit(f"{root}/rawdata/sub-"), subject, F.lit("/ses-"), session, F.lit("/anat"))
-    named = rows.select(
-        "sidecar",
-        "dir",
-        "_stem",
-        subject.alias("subject"),
-        session.alias("session"),
-        run.alias("run"),
-        "acquisition",
-        F.col("_l.contrast_enhancement").alias("contrast_enhancement"),
-        F.col("_l.reconstruction").alias("reconstruction"),
-        suffix.alias("suffix"),
-        reason.alias("reason"),
-        base.alias("_base"),
-        folder.alias("rawdata_dir"),
+    stem = F.concat(
+        F.lit("sub-"), "subject", F.lit("_ses-"), "session", F.lit("_run-"), "run",
+        _entity("acq", alnum(F.col("acquisition"))),
+        _entity("ce", F.col("contrast_enhancement")),
+        _entity("rec", F.col("reconstruction")),
+        F.lit("_"), "suffix",
+    )
+    folder = F.concat(F.lit(f"{root}/rawdata/sub-"), "subject", F.lit("/ses-"), "session", F.lit("/anat"))
+    named = rows.select("*", reason.alias("_reason"), folder.alias("rawdata_dir")).withColumn(
+        "_raw", F.when(F.col("_reason") == REASON_VALID, F.concat("rawdata_dir", F.lit("/"), stem))
     )
+    # A sidecar without a name stands alone, so nameless ones do not meet in one task.
+    alike = F.count(F.lit(1)).over(Window.partitionBy(F.coalesce("_raw", "sidecar")))
+    named = named.withColumn("reason", F.when(alike > 1, F.lit(REASON_SAME_NAME)).otherwise(F.col("_reason")))
     valid = F.col("reason") == REASON_VALID
     return named.select(
         "*",
         valid.alias("valid"),
-        F.when(valid, F.concat(F.col("_base"), F.lit("_"), F.col("suffix"))).alias("raw_stem"),
-    ).withColumn(
-        "json_file", F.when(F.col("valid"), F.concat(F.col("rawdata_dir"), F.lit("/"), F.col("raw_stem"), F.lit(".json")))
-    )
+        F.when(valid, name_of(F.col("_raw"))).alias("raw_stem"),
+        F.when(valid, F.concat("_raw", F.lit(SIDECAR_EXT))).alias("json_file"),
+    ).drop("_match", "_reason", "_raw")
+
+
+def _entity(label: str, value: Column) -> Column:
+    """``_<label>-<value>``, or nothing for a null or empty value."""
+    return F.when(F.coalesce(value, F.lit("")) != "", F.concat(F.lit(f"_{label}-"), value)).otherwise(F.lit(""))
 
 
 def rawdata_index(named: DataFrame, gradients: DataFrame) -> DataFrame:
@@ -281,28 +342,41 @@ def rawdata_index(named: DataFrame, gradients: DataFrame) -> DataFrame:
 
     A volume named exactly like its sidecar takes the raw stem; one with
     extra characters extends ``rec-`` with them, or gains ``rec-<extra>``
-    before the suffix. Gradient files are renamed like their volume. ``k``
-    numbers the volumes of a sidecar by file name.
+    before the suffix. Volumes whose names would fall together are refused,
+    but for the one named like its sidecar. Gradient files are renamed like
+    their volume. ``k`` numbers the volumes of a sidecar by file name.
     """
-    vols = gradients.select("volume", "sidecar", "extra", "bval", "bvec")
+    own_name = F.col("volume_stem") == F.col("sidecar_stem")
+    vols = gradients.select("volume", "sidecar", "extra", "bval", "bvec", own_name.alias("_own"))
     rows = named.join(vols, "sidecar", "left")
     has_rec = F.coalesce(F.col("reconstruction"), F.lit("")) != ""
     extended = F.when(
         has_rec,
         F.expr("replace(raw_stem, concat('_rec-', reconstruction), concat('_rec-', reconstruction, extra))"),
     ).otherwise(F.expr("concat(substring(raw_stem, 1, length(raw_stem) - length(suffix)), 'rec-', extra, '_', suffix)"))
-    stem = F.when(F.col("extra") == "", F.col("raw_stem")).otherwise(extended)
-    target = F.concat(F.col("rawdata_dir"), F.lit("/"), stem)
-    on = F.col("valid") & F.col("volume").isNotNull()
-    k = F.when(F.col("volume").isNotNull(), F.row_number().over(Window.partitionBy("sidecar").orderBy("volume")))
+    stem = F.when(F.col("_own") | (F.col("extra") == ""), F.col("raw_stem")).otherwise(extended)
+    rows = rows.withColumn(
+        "_raw", F.when(F.col("valid") & F.col("volume").isNotNull(), F.concat("rawdata_dir", F.lit("/"), stem))
+    )
+    alike = F.count(F.lit(1)).over(Window.partitionBy(F.coalesce("_raw", "volume", "sidecar")))
+    k = F.row_number().over(Window.partitionBy("sidecar").orderBy("volume"))
+    rows = rows.withColumns(
+        {
+            "_clash": F.col("_raw").isNotNull() & ~F.col("_own") & (alike > 1),
+            "k": F.when(F.col("volume").isNotNull(), k).cast("long"),
+        }
+    )
+    target = F.when(~F.col("_clash"), F.col("_raw"))
     return rows.select(
         "sidecar",
-        "valid",
-        "reason",
+        (F.col("valid") & ~F.col("_clash")).alias("valid"),
+        F.when(F.col("_clash"), F.lit(REASON_SAME_VOLUME)).otherwise(F.col("reason")).alias("reason"),
         "json_file",
-        k.cast("long").alias("k"),
+        "k",
         F.col("volume").alias("source_nifti"),
-        F.when(on, F.concat(target, F.lit(VOLUME_EXT))).alias("nifti_file"),
-        F.when(on & F.col("bval").isNotNull(), F.concat(target, F.lit(".bval"))).alias("bval_file"),
-        F.when(on & F.col("bvec").isNotNull(), F.concat(target, F.lit(".bvec"))).alias("bvec_file"),
+        F.concat(target, F.lit(VOLUME_EXT)).alias("nifti_file"),
+        F.col("bval").alias("source_bval"),
+        F.when(F.col("bval").isNotNull(), F.concat(target, F.lit(".bval"))).alias("bval_file"),
+        F.col("bvec").alias("source_bvec"),
+        F.when(F.col("bvec").isNotNull(), F.concat(target, F.lit(".bvec"))).alias("bvec_file"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import bids
+from ..session import ensure_checkpoint_dir
 from ..sources.tables import read_table
 from .classification import PICK_SERIES_SQL, picks
 from .indexing import index_sql
@@ -17,21 +18,19 @@ def _listing(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "project_files", required=("path", "is_dir"))
 
 
-def _manifest(spark: SparkSession, folder: str, root: str) -> tuple[DataFrame, DataFrame]:
-    picked = picks(spark, folder)
-    return bids.import_manifest(picked, _listing(spark, folder), root), picked
-
-
 def import_manifest(spark: SparkSession, folder: str, root: str = DEFAULT_PROJECT_ROOT) -> DataFrame:
     """Target project folder and link status of every valid picked file."""
-    manifest, _ = _manifest(spark, folder, root)
+    manifest = bids.import_manifest(picks(spark, folder), _listing(spark, folder), root)
     return manifest.select("dicom_filepath", "study", "series", "target", "import_status")
 
 
 def link_actions(spark: SparkSession, folder: str, root: str = DEFAULT_PROJECT_ROOT) -> DataFrame:
     """mkdir and ln commands that import the picked series."""
-    manifest, _ = _manifest(spark, folder, root)
-    return bids.link_actions(manifest)
+    # Folders and links both come from the manifest; it is worked out once.
+    ensure_checkpoint_dir(spark)
+    manifest = bids.import_manifest(picks(spark, folder), _listing(spark, folder), root)
+    todo = manifest.select("source_dir", "target", "import_status").distinct().checkpoint()
+    return bids.link_actions(todo)
 
 
 def conversion_worklist(spark: SparkSession, folder: str, root: str = DEFAULT_PROJECT_ROOT) -> DataFrame:
@@ -50,34 +49,56 @@ def attach_gradients(spark: SparkSession, folder: str, root: str = DEFAULT_PROJE
     return bids.attach_gradients(bids.assign_volumes(listing, root), listing).select("volume", "bval", "bvec")
 
 
-def _matched(spark: SparkSession, folder: str, root: str):
-    listing = _listing(spark, folder)
-    manifest, picked = _manifest(spark, folder, root)
-    return bids.match_sidecars(listing, manifest, picked, root), manifest, picked, listing
-
-
 def match_sidecars(spark: SparkSession, folder: str, root: str = DEFAULT_PROJECT_ROOT) -> DataFrame:
     """Each converted sidecar tied to the imported series it came from."""
-    matched, _, _, _ = _matched(spark, folder, root)
+    matched = bids.match_sidecars(_listing(spark, folder), bids.placed_picks(picks(spark, folder), root), root)
     return matched.select("sidecar", "target", "n_matches", "reason")
 
 
-def bids_names(spark: SparkSession, folder: str, root: str = DEFAULT_PROJECT_ROOT) -> DataFrame:
-    """Raw data name and folder of each sidecar, with the reason when there is none."""
-    matched, manifest, picked, _ = _matched(spark, folder, root)
-    named = bids.bids_names(matched, manifest, picked, root)
+def bids_names(
+    spark: SparkSession,
+    folder: str,
+    root: str = DEFAULT_PROJECT_ROOT,
+    subjects: DataFrame | None = None,
+    subject_key: str = "",
+) -> DataFrame:
+    """Raw data name and folder of each sidecar, with the reason when there is none.
+
+    ``subjects`` gives each PatientID its subject label; without it labels are
+    digests of ``subject_key`` and the identifier.
+    """
+    placed = bids.with_subjects(bids.placed_picks(picks(spark, folder), root), subjects, subject_key)
+    named = bids.bids_names(bids.match_sidecars(_listing(spark, folder), placed, root), root)
     return named.select(
         "sidecar", "subject", "session", "run", "acquisition", "contrast_enhancement", "reconstruction",
-        "suffix", "valid", "reason", "rawdata_dir", "raw_stem", "json_file",
+        "suffix", *bids.DESCRIPTIVE_COLUMNS, "valid", "reason", "rawdata_dir", "raw_stem", "json_file",
     )
 
 
-def bids_rawdata_index(spark: SparkSession, folder: str, root: str = DEFAULT_PROJECT_ROOT) -> DataFrame:
+def bids_rawdata_index(
+    spark: SparkSession,
+    folder: str,
+    root: str = DEFAULT_PROJECT_ROOT,
+    subjects: DataFrame | None = None,
+    subject_key: str = "",
+) -> DataFrame:
     """Every converted volume with its raw data targets and reason."""
-    matched, manifest, picked, listing = _matched(spark, folder, root)
-    named = bids.bids_names(matched, manifest, picked, root)
-    gradients = bids.attach_gradients(bids.assign_volumes(listing, root), listing)
-    return bids.rawdata_index(named, gradients)
+    listing = _listing(spark, folder)
+    named = bids_names(spark, folder, root, subjects, subject_key)
+    return bids.rawdata_index(named, bids.attach_gradients(bids.assign_volumes(listing, root), listing))
+
+
+def rawdata_link_actions(
+    spark: SparkSession,
+    folder: str,
+    root: str = DEFAULT_PROJECT_ROOT,
+    subjects: DataFrame | None = None,
+    subject_key: str = "",
+) -> DataFrame:
+    """mkdir and ln commands that build the raw data tree of the converted files."""
+    ensure_checkpoint_dir(spark)
+    index = bids_rawdata_index(spark, folder, root, subjects, subject_key).checkpoint()
+    return bids.rawdata_link_actions(index, _listing(spark, folder))
 
 
 # SQL stating each result, over tables registered as views under their names.
@@ -208,84 +229,92 @@ BIDS_NAMES_SQL = f"""
 WITH matched AS ({MATCH_SIDECARS_SQL}),
 manifest AS ({IMPORT_MANIFEST_SQL}),
 picks AS ({PICK_SERIES_SQL}),
-ids AS ({index_sql(("PatientID",), "header_elements")}),
+idx AS ({index_sql(("PatientID", *bids.DESCRIPTIVE_COLUMNS), "header_elements")}),
 labels AS (
-    SELECT m.target, m.dicom_filepath, i.PatientID, p.suffix, p.reconstruction, p.contrast_enhancement
-    FROM manifest m JOIN picks p USING (dicom_filepath) JOIN ids i USING (dicom_filepath)
-),
-first AS (
-    SELECT * FROM labels QUALIFY row_number() OVER (PARTITION BY target ORDER BY dicom_filepath) = 1
+    SELECT m.target, p.suffix, p.reconstruction, p.contrast_enhancement, i.*
+    FROM manifest m JOIN picks p USING (dicom_filepath) JOIN idx i USING (dicom_filepath)
+    QUALIFY row_number() OVER (PARTITION BY m.target ORDER BY m.dicom_filepath) = 1
 ),
 parts AS (
-    SELECT x.sidecar, x.reason AS match_reason, f.PatientID, f.suffix, f.reconstruction, f.contrast_enhancement,
+    SELECT x.sidecar, x.reason AS match_reason, f.* EXCLUDE (target),
            regexp_extract(regexp_extract(x.sidecar, '^(.*)/[^/]*$', 1), '([^/]*)/[^/]*$', 1) AS study_dir,
            regexp_extract(regexp_extract(x.sidecar, '^(.*)/[^/]*$', 1), '([^/]*)$', 1) AS series_dir,
            regexp_replace(regexp_extract(x.sidecar, '([^/]*)$', 1), '[.]json$', '') AS stem
-    FROM matched x LEFT JOIN first f USING (target)
-),
-named AS (
-    SELECT *, 'ses-' || study_dir || '_run-' || series_dir AS start FROM parts
+    FROM matched x LEFT JOIN labels f ON x.target = f.target AND x.n_matches = 1
 ),
 acq AS (
-    SELECT *,
+    SELECT *, 'ses-' || study_dir || '_run-' || series_dir AS start,
            CASE WHEN stem = start THEN ''
                 WHEN starts_with(stem, start || '_') THEN substr(stem, length(start) + 2) END AS acquisition
-    FROM named
+    FROM parts
 ),
 labelled AS (
     SELECT *,
-           {_alnum_sql('PatientID')} AS subject, {_alnum_sql('study_dir')} AS session, {_alnum_sql('series_dir')} AS run,
+           sha256(PatientID) AS subject, {_alnum_sql('study_dir')} AS session, {_alnum_sql('series_dir')} AS run,
            CASE WHEN match_reason <> 'valid' THEN match_reason
+                WHEN PatientID IS NULL THEN '{bids.REASON_NO_SUBJECT}'
                 WHEN acquisition IS NULL THEN '{bids.REASON_BAD_NAME}'
                 WHEN coalesce(suffix, '') = '' THEN '{bids.REASON_NO_SUFFIX}'
                 WHEN suffix = 'unknown' THEN {_sql_text(bids.REASON_UNKNOWN_SUFFIX)}
-                ELSE 'valid' END AS reason
+                ELSE 'valid' END AS own_reason
     FROM acq
 ),
 built AS (
     SELECT *,
            'sub-' || subject || '_ses-' || session || '_run-' || run
-             || CASE WHEN acquisition <> '' THEN '_acq-' || {_alnum_sql('acquisition')} ELSE '' END
+             || CASE WHEN {_alnum_sql('acquisition')} <> '' THEN '_acq-' || {_alnum_sql('acquisition')} ELSE '' END
              || CASE WHEN coalesce(contrast_enhancement, '') <> '' THEN '_ce-' || contrast_enhancement ELSE '' END
-             || CASE WHEN coalesce(reconstruction, '') <> '' THEN '_rec-' || reconstruction ELSE '' END AS base,
+             || CASE WHEN coalesce(reconstruction, '') <> '' THEN '_rec-' || reconstruction ELSE '' END
+             || '_' || suffix AS name,
            '{DEFAULT_PROJECT_ROOT}/rawdata/sub-' || subject || '/ses-' || session || '/anat' AS rawdata_dir
     FROM labelled
+),
+checked AS (
+    SELECT *,
+           CASE WHEN own_reason = 'valid' AND count(*) FILTER (WHERE own_reason = 'valid')
+                                              OVER (PARTITION BY rawdata_dir, name) > 1
+                THEN '{bids.REASON_SAME_NAME}' ELSE own_reason END AS reason
+    FROM built
 )
 SELECT sidecar, subject, session, run, acquisition, contrast_enhancement, reconstruction, suffix,
+       {", ".join(bids.DESCRIPTIVE_COLUMNS)},
        reason = 'valid' AS valid, reason, rawdata_dir,
-       CASE WHEN reason = 'valid' THEN base || '_' || suffix END AS raw_stem,
-       CASE WHEN reason = 'valid' THEN rawdata_dir || '/' || base || '_' || suffix || '.json' END AS json_file
-FROM built
+       CASE WHEN reason = 'valid' THEN name END AS raw_stem,
+       CASE WHEN reason = 'valid' THEN rawdata_dir || '/' || name || '.json' END AS json_file
+FROM checked
 """
 
 BIDS_RAWDATA_INDEX_SQL = f"""
 WITH named AS ({BIDS_NAMES_SQL}),
-assigned AS ({ASSIGN_VOLUMES_SQL}),
+{_FILES},
 gradients AS ({ATTACH_GRADIENTS_SQL}),
-volumes AS (
-    SELECT a.volume, a.sidecar, a.extra, g.bval, g.bvec
-    FROM assigned a LEFT JOIN gradients g USING (volume)
-),
 joined AS (
-    SELECT n.*, v.volume, v.extra, v.bval, v.bvec FROM named n LEFT JOIN volumes v USING (sidecar)
+    SELECT n.*, a.volume, a.extra, g.bval, g.bvec,
+           regexp_replace(a.volume, '[.]nii[.]gz$', '') = regexp_replace(n.sidecar, '[.]json$', '') AS own
+    FROM named n LEFT JOIN assigned a USING (sidecar) LEFT JOIN gradients g USING (volume)
 ),
 stems AS (
     SELECT *,
-           CASE WHEN extra = '' THEN raw_stem
+           rawdata_dir || '/' ||
+           CASE WHEN own OR extra = '' THEN raw_stem
                 WHEN coalesce(reconstruction, '') <> ''
                     THEN replace(raw_stem, '_rec-' || reconstruction, '_rec-' || reconstruction || extra)
                 ELSE substr(raw_stem, 1, length(raw_stem) - length(suffix)) || 'rec-' || extra || '_' || suffix
-           END AS stem
+           END AS whole
     FROM joined
+),
+checked AS (
+    SELECT *, whole IS NOT NULL AND NOT own AND count(*) OVER (PARTITION BY whole) > 1 AS clash FROM stems
 )
-SELECT sidecar, valid, reason, json_file,
+SELECT sidecar, valid AND NOT clash AS valid,
+       CASE WHEN clash THEN '{bids.REASON_SAME_VOLUME}' ELSE reason END AS reason, json_file,
        CASE WHEN volume IS NOT NULL
             THEN CAST(row_number() OVER (PARTITION BY sidecar ORDER BY volume) AS BIGINT) END AS k,
        volume AS source_nifti,
-       CASE WHEN valid AND volume IS NOT NULL THEN rawdata_dir || '/' || stem || '.nii.gz' END AS nifti_file,
-       CASE WHEN valid AND volume IS NOT NULL AND bval IS NOT NULL THEN rawdata_dir || '/' || stem || '.bval' END
-           AS bval_file,
-       CASE WHEN valid AND volume IS NOT NULL AND bvec IS NOT NULL THEN rawdata_dir || '/' || stem || '.bvec' END
-           AS bvec_file
-FROM stems
+       CASE WHEN NOT clash THEN whole || '.nii.gz' END AS nifti_file,
+       bval AS source_bval,
+       CASE WHEN NOT clash AND bval IS NOT NULL THEN whole || '.bval' END AS bval_file,
+       bvec AS source_bvec,
+       CASE WHEN NOT clash AND bvec IS NOT NULL THEN whole || '.bvec' END AS bvec_file
+FROM checked
 """

@@ -9,7 +9,7 @@ from ..operators import elements as el
 from ..operators import rules as rl
 from ..operators.harvest import one_image_per_series
 from ..session import work_path
-from ..sources.sinks import write_table
+from ..sources.sinks import write_once
 from ..sources.tables import read_table
 from .indexing import index_sql
 
@@ -50,8 +50,14 @@ def picks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pick_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Per file: valid flag, first failing reason and scan labels."""
-    return picks(spark, folder).select(
+    """Per file: valid flag, first failing reason and scan labels.
+
+    The whole picks table and its counts per reason are written into a new
+    folder under the checkpoint folder; ``write_picks`` takes a folder of the
+    caller's choice.
+    """
+    table, _ = write_picks(spark, folder, work_path(spark, "picks"))
+    return table.select(
         "dicom_filepath", "valid", "reason", "suffix", "reconstruction", "contrast_enhancement", "diffusion_weighted"
     )
 
@@ -61,16 +67,10 @@ def pick_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     return rl.reason_counts(picks(spark, folder))
 
 
-def write_picks(spark: SparkSession, folder: str, output: str, mode: str = "error") -> DataFrame:
-    """Write the picks table (Parquet and CSV) and return the count per reason."""
-    table = picks(spark, folder).checkpoint(eager=True)
-    write_table(table, output, formats=("parquet", "csv"), mode=mode)
-    return rl.reason_counts(table)
-
-
-def pick_series_to_work_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The picks written under the checkpoint folder; returns counts per reason."""
-    return write_picks(spark, folder, work_path(spark, "picks"))
+def write_picks(spark: SparkSession, folder: str, output: str, mode: str = "error") -> tuple[DataFrame, DataFrame]:
+    """Write the picks and their counts per reason as Parquet and CSV; returns both tables."""
+    table = write_once(picks(spark, folder), output, mode)
+    return table, write_once(rl.reason_counts(table), f"{output}_reasons", mode)
 
 
 # SQL stating each result, over tables registered as views under their names.

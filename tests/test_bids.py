@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from pacsloom.operators import bids
+from pacsloom.plans import bids as jobs
 
 ROOT = "/p"
 PICKS = "dicom_filepath string, valid boolean, SeriesInstanceUID string, PatientID string, suffix string, reconstruction string, contrast_enhancement string"
@@ -71,7 +72,7 @@ def test_link_actions_flag_two_sources_for_one_target(tree):
 
 def test_sidecars_match_exactly_one_series(tree):
     picks, listing, manifest = tree
-    matched = bids.match_sidecars(listing, manifest, picks, ROOT)
+    matched = bids.match_sidecars(listing, bids.placed_picks(picks, ROOT), ROOT)
     got = {r.sidecar.rsplit("/", 1)[-1]: (r.n_matches, r.reason) for r in matched.collect()}
     assert got == {
         "ses-x-1_run-0002_t1_se.json": (1, bids.REASON_VALID),
@@ -82,8 +83,9 @@ def test_sidecars_match_exactly_one_series(tree):
 
 def test_names_and_volumes(tree):
     picks, listing, manifest = tree
-    matched = bids.match_sidecars(listing, manifest, picks, ROOT)
-    named = bids.bids_names(matched, manifest, picks, ROOT)
+    subjects = picks.select("PatientID", "PatientID").distinct().toDF("PatientID", "subject")
+    placed = bids.with_subjects(bids.placed_picks(picks, ROOT), subjects)
+    named = bids.bids_names(bids.match_sidecars(listing, placed, ROOT), ROOT)
     x = [r for r in named.collect() if "x-1" in r.sidecar][0]
     assert (x.subject, x.session, x.run, x.acquisition) == ("01", "x1", "0002", "t1_se")
     assert x.raw_stem == "sub-01_ses-x1_run-0002_acq-t1se_T1w"
@@ -113,3 +115,52 @@ def test_volume_belongs_to_longest_prefix_sidecar(spark):
     )
     got = {r.volume.rsplit("/", 1)[-1]: (r.sidecar.rsplit("/", 1)[-1], r.extra) for r in bids.assign_volumes(listing, ROOT).collect()}
     assert got == {"f_1_ROI1.nii.gz": ("f_1.json", "ROI1")}
+
+
+def test_names_that_would_fall_together_are_refused(spark):
+    picks = spark.createDataFrame(
+        [
+            ("/m/s-1/1/a.dcm", True, "1", "A-1", "T1w", "", ""),
+            ("/m/s1/1/a.dcm", True, "2", "A-1", "T1w", "", ""),
+            ("/m/t/1/a.dcm", True, "3", None, "T1w", "", ""),
+            ("/m/u/1/a.dcm", True, "4", "A1", "T1w", "", ""),
+        ],
+        PICKS,
+    )
+    nifti = f"{ROOT}/sourcedata/nifti"
+    names = [f"{d}/1/ses-{d}_run-1" for d in ("s-1", "s1", "t", "u")]
+    files = [f"{n}.json" for n in names] + [f"{names[3]}{x}.nii.gz" for x in ("", "_", "_a1", "_a_1", "_b")]
+    files += [f"{names[3]}_b.bval"]
+    listing = spark.createDataFrame([(f"{nifti}/{f}", False) for f in files], "path string, is_dir boolean")
+    placed = bids.with_subjects(bids.placed_picks(picks, ROOT), key="made up")
+    named = bids.bids_names(bids.match_sidecars(listing, placed, ROOT), ROOT).checkpoint()
+    rows = {r.sidecar.split("/")[-3]: r for r in named.collect()}
+    assert {k: r.reason for k, r in rows.items()} == {
+        "s-1": bids.REASON_SAME_NAME,
+        "s1": bids.REASON_SAME_NAME,
+        "t": bids.REASON_NO_SUBJECT,
+        "u": bids.REASON_VALID,
+    }
+    assert rows["u"].subject not in (None, rows["s1"].subject) and "A1" not in rows["u"].json_file
+
+    index = bids.rawdata_index(named, bids.attach_gradients(bids.assign_volumes(listing, ROOT), listing)).checkpoint()
+    got = {r.source_nifti.split("run-1")[-1]: r.reason for r in index.collect() if r.source_nifti}
+    assert got == {
+        ".nii.gz": bids.REASON_VALID,
+        "_.nii.gz": bids.REASON_SAME_VOLUME,
+        "_a1.nii.gz": bids.REASON_SAME_VOLUME,
+        "_a_1.nii.gz": bids.REASON_SAME_VOLUME,
+        "_b.nii.gz": bids.REASON_VALID,
+    }
+
+    actions = bids.rawdata_link_actions(index, listing).collect()
+    assert [r.target for r in actions if r.action == "mkdir"] == [rows["u"].rawdata_dir]
+    ends = sorted(r.target.removeprefix(rows["u"].rawdata_dir).split("run-1")[-1] for r in actions if r.action == "ln")
+    assert ends == ["_T1w.json", "_T1w.nii.gz", "_rec-b_T1w.bval", "_rec-b_T1w.nii.gz"]
+    assert not any(r.duplicate_target for r in actions)
+
+
+def test_registered_chain_reads_the_headers_once(spark, sf0001):
+    plan = jobs.bids_rawdata_index(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "header_elements" in line]
+    assert len(scans) == 1

@@ -53,10 +53,25 @@ def test_study_profile_written_per_report(spark, sf0001, tmp_path):
 def test_picks_written_with_reason_counts(spark, sf0001, tmp_path):
     with warnings.catch_warnings():
         warnings.simplefilter("ignore")
-        counts = classification.write_picks(spark, sf0001, str(tmp_path / "picks"))
+        table, counts = classification.write_picks(spark, sf0001, str(tmp_path / "picks"))
         want = classification.pick_reason_counts(spark, sf0001)
     assert rows_of(counts.collect()) == rows_of(want.collect())
     assert spark.read.parquet(str(tmp_path / "picks.parquet")).count() == sum(r.n for r in counts.collect())
+    csv = spark.read.option("header", True).csv(str(tmp_path / "picks_reasons.csv"))
+    assert {(r.reason, int(r.n)) for r in csv.collect()} == {(r.reason, r.n) for r in counts.collect()}
+
+
+@pytest.mark.parametrize("job", [indexing.index_instance_headers, indexing.index_series_headers, classification.pick_series])
+def test_jobs_write_under_the_checkpoint_folder(spark, sf0001, monkeypatch, tmp_path, job):
+    for module in (indexing, classification):
+        monkeypatch.setattr(module, "work_path", lambda _, name: str(tmp_path / name))
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore")
+        rows = job(spark, sf0001)
+    parquet = [p for p in tmp_path.glob("*.parquet") if "reasons" not in p.name]
+    written = spark.read.parquet(str(parquet[0])).select(*rows.columns)
+    assert rows_of(written.collect()) == rows_of(rows.collect())
+    assert spark.read.option("header", True).csv(str(parquet[0]).replace(".parquet", ".csv")).count() == rows.count()
 
 
 def test_omop_tables_written_and_consistent(spark, sf0001, tmp_path):
