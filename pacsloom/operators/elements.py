@@ -10,7 +10,8 @@ aggregation keyed on the file path.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,9 +102,45 @@ MULTI_VALUE_WARNING = "Value of VM 1 expected but several values found"
 ERROR_PREFIX = "ERROR: "
 
 
-def check_keywords(keywords: Sequence[str], max_columns: int = DEFAULT_MAX_COLUMNS) -> list[str]:
+ALL_KEYWORDS = "*"
+_PRIVATE = re.compile(r"0x[0-9a-f]{8}")
+
+
+def attribute(name: str, dictionary: Mapping[str, tuple] = KEYWORDS) -> tuple | None:
+    """``(tag, VR, VM)`` of a keyword, an element path or a private tag; None if unknown.
+
+    The last part of a path such as ``ReferencedImageSequence.0.ReferencedSOPClassUID``
+    says what it holds. Private tags (``0x0019104c``) are lists of text unless the
+    dictionary has them.
+    """
+    last = name.rsplit(".", 1)[-1]
+    if name in dictionary:
+        return dictionary[name]
+    if last in dictionary:
+        return dictionary[last]
+    return (int(last, 16), "UN", "1-n") if _PRIVATE.fullmatch(last) else None
+
+
+def found_attributes(elements: DataFrame, max_columns: int = DEFAULT_MAX_COLUMNS) -> dict[str, tuple]:
+    """``(tag, VR, VM)`` of every element path in the data, nested and private ones too.
+
+    No more than one path above ``max_columns`` is gathered, since a wider index is
+    refused. Files that disagree on a VR or VM give the least one.
+    """
+    paths = (
+        elements.filter(F.col("tag").isNotNull() & F.col("path").isNotNull())
+        .groupBy("path")
+        .agg(F.min("tag").alias("tag"), F.min("vr").alias("vr"), F.min("vm").alias("vm"))
+    )
+    rows = paths.limit(max_columns + 1).collect()
+    return {r["path"]: (r["tag"], r["vr"] or "UN", r["vm"] or "1-n") for r in sorted(rows)}
+
+
+def check_keywords(
+    keywords: Sequence[str], max_columns: int = DEFAULT_MAX_COLUMNS, dictionary: Mapping[str, tuple] = KEYWORDS
+) -> list[str]:
     """Validate requested keywords and the resulting width of the index."""
-    unknown = [k for k in keywords if k not in KEYWORDS]
+    unknown = [k for k in keywords if attribute(k, dictionary) is None]
     if unknown:
         raise ValueError(f"unknown DICOM keywords: {', '.join(unknown)}")
     width = len(META_COLUMNS) + len(keywords)
@@ -112,9 +149,9 @@ def check_keywords(keywords: Sequence[str], max_columns: int = DEFAULT_MAX_COLUM
     return list(dict.fromkeys(keywords))
 
 
-def column_type(keyword: str) -> T.DataType:
+def column_type(keyword: str, dictionary: Mapping[str, tuple] = KEYWORDS) -> T.DataType:
     """Index column type of a keyword: by VR for single values, else a list."""
-    _, vr, vm = KEYWORDS[keyword]
+    _, vr, vm = attribute(keyword, dictionary)
     if vm != "1":
         return T.ArrayType(T.StringType())
     if vr in INTEGER_VRS:
@@ -171,15 +208,15 @@ def normalise_elements(elements: DataFrame, split_slash: bool = False) -> DataFr
     )
 
 
-def _typed_value(keyword: str) -> Column:
+def _typed_value(keyword: str, dictionary: Mapping[str, tuple]) -> Column:
     """Value of one element row typed as the index column of ``keyword``.
 
     The element's own VR and VM are used when present, the dictionary's
     otherwise. Several values under VM 1 give text joined by backslash, or
     null for a numeric column.
     """
-    dtype = column_type(keyword)
-    _, dict_vr, dict_vm = KEYWORDS[keyword]
+    dtype = column_type(keyword, dictionary)
+    _, _, dict_vm = attribute(keyword, dictionary)
     values = _values()
     n = F.size(values)
     vm1 = F.coalesce(F.col("vm"), F.lit(dict_vm)) == "1"
@@ -194,19 +231,27 @@ def build_index(
     elements: DataFrame,
     keywords: Sequence[str] = FILE_KEYWORDS,
     max_columns: int = DEFAULT_MAX_COLUMNS,
+    dictionary: Mapping[str, tuple] = KEYWORDS,
 ) -> DataFrame:
     """One row per file: ``dicom_filepath``, ``error``, ``warnings``, attributes.
 
-    Attributes come from top-level elements (path equal to keyword); an
+    ``keywords`` names attributes of ``dictionary`` (keyword to tag, VR and VM),
+    element paths within sequences, or private tags; ``["*"]`` takes all that the
+    data hold. Keywords stand for top-level elements (path equal to keyword); an
     absent attribute is null. A file with an error row has its error text
     and null attributes. Warnings are the distinct element messages, cut
     before their first ':' and joined by newlines in path order, including
     the multi-value warning of any single-valued element with several
     values. All of it is one aggregation grouped by file path.
     """
-    keywords = check_keywords(keywords, max_columns)
+    if list(keywords) == [ALL_KEYWORDS]:
+        found = found_attributes(elements, max_columns)
+        # The dictionary's own types hold where it knows the attribute.
+        dictionary = {**found, **dictionary}
+        keywords = list(found)
+    keywords = check_keywords(keywords, max_columns, dictionary)
     top = F.col("path") == F.col("keyword")
-    known_vm = F.create_map(*[F.lit(x) for k, (_, _, vm) in KEYWORDS.items() for x in (k, vm)])
+    known_vm = F.create_map(*[F.lit(x) for k, (_, _, vm) in dictionary.items() for x in (k, vm)])
     vm = F.coalesce(F.col("vm"), F.try_element_at(known_vm, F.col("keyword")))
     many = top & (vm == "1") & (F.size(_values()) > 1)
     message = F.when(F.col("tag").isNotNull() & F.col("message").isNotNull(), F.substring_index("message", ":", 1))
@@ -222,7 +267,8 @@ def build_index(
         ).alias("_gen"),
     ]
     for k in keywords:
-        aggs.append(F.max(F.when(top & (F.col("keyword") == k), _typed_value(k))).alias(k))
+        here = (F.col("path") == k) & (F.lit(True) if "." in k else top)
+        aggs.append(F.max(F.when(here, _typed_value(k, dictionary))).alias(k))
     per_file = elements.groupBy("dicom_filepath").agg(*aggs)
     notes = F.array_sort(F.concat(F.col("_msgs"), F.col("_gen")))
     texts = F.array_distinct(F.transform(notes, lambda s: s["m"]))
@@ -232,7 +278,7 @@ def build_index(
         "dicom_filepath",
         "error",
         warnings.alias("warnings"),
-        *[F.when(~failed, F.col(k)).cast(column_type(k)).alias(k) for k in keywords],
+        *[F.when(~failed, F.col(f"`{k}`")).cast(column_type(k, dictionary)).alias(k) for k in keywords],
     )
 
 
@@ -259,12 +305,12 @@ def build_series_index(
     elements: DataFrame,
     keywords: Sequence[str] = SERIES_KEYWORDS,
     max_columns: int = DEFAULT_MAX_COLUMNS,
+    dictionary: Mapping[str, tuple] = KEYWORDS,
 ) -> DataFrame:
     """Directory-level index: the first file of each directory stands for its series."""
-    check_keywords(keywords, max_columns)
     chosen = first_file_per_directory(elements)
     picked = elements.join(chosen, "dicom_filepath", "left_semi")
-    return build_index(picked, keywords, max_columns)
+    return build_index(picked, keywords, max_columns, dictionary)
 
 
 def error_counts(index: DataFrame) -> DataFrame:

@@ -180,3 +180,22 @@ def flatten_sequences(df: DataFrame, max_columns: int = DEFAULT_MAX_COLUMNS) ->
         if len(cols) > max_columns:
             raise ValueError(f"flattened index would have {len(cols)} columns, more than {max_columns}")
         df = df.select(*cols)
+
+
+def sequence_rows(df: DataFrame, sequence: str) -> DataFrame:
+    """One row per item of a sequence column; a row without items stays as one.
+
+    In place of the sequence come ``<Sequence>.Item`` (zero-based, null without
+    items) and ``<Sequence>.<Child>`` columns, so the width does not depend on the
+    data. Nested sequences stay as they are.
+    """
+    rows = df.select("*", F.posexplode_outer(F.col(f"`{sequence}`")).alias("_item_at", "_item"))
+    children = df.schema[sequence].dataType.elementType.fieldNames()
+    cols = []
+    for name in df.columns:
+        if name != sequence:
+            cols.append(F.col(f"`{name}`"))
+            continue
+        cols.append(F.col("_item_at").alias(f"{sequence}.Item"))
+        cols.extend(F.col("_item")[c].alias(f"{sequence}.{c}") for c in children)
+    return rows.select(*cols)

@@ -104,15 +104,15 @@ def unrequested_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flat_study_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Study responses at the study query level, other patient IDs flattened.
+    """Study responses at the study query level, one row per other patient ID.
 
-    The layout of a harvested study index file: the study template's
-    attributes in order, typed, with each other-patient-ID item spread into
-    ``OtherPatientIDsSequence.<i>.<Child>`` columns, and the source shard.
+    The study template's attributes in order, typed, and the source shard. A
+    study with several other patient IDs has a row for each, numbered by
+    ``OtherPatientIDsSequence.Item``; one without has a single row.
     """
     studies = read_table(spark, folder, "study_responses")
     projected = levels.project_level(studies, "STUDY", [*levels.STUDY_LEVEL, "filename"])
-    return levels.flatten_sequences(projected)
+    return levels.sequence_rows(projected, "OtherPatientIDsSequence")
 
 
 # SQL stating each result, over tables registered as views under their names.

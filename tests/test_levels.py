@@ -62,15 +62,20 @@ def test_flatten_respects_the_width_limit(spark):
 
 def test_flat_study_index_keeps_every_row_and_item(spark, odd_folder):
     flat = harvest.flat_study_index(spark, odd_folder)
-    source = spark.read.parquet(f"{odd_folder}/study_responses.parquet")
-    assert flat.count() == source.count()
-    widest = max((len(r.OtherPatientIDsSequence or []) for r in source.collect()), default=0)
-    flat_ids = [c for c in flat.columns if c.startswith("OtherPatientIDsSequence.") and c.endswith(".PatientID")]
-    assert len(flat_ids) == widest
-    plain = [c for c in flat.columns if not c.startswith("OtherPatientIDsSequence.")]
-    assert plain == [c for c in levels.STUDY_LEVEL if c != "OtherPatientIDsSequence"] + ["filename"]
-    seq_at = levels.STUDY_LEVEL.index("OtherPatientIDsSequence")
-    assert flat.columns[seq_at].startswith("OtherPatientIDsSequence.0.")
-    items_in = sum(len([x for x in (r.OtherPatientIDsSequence or []) if x.PatientID is not None]) for r in source.collect())
-    items_out = sum(sum(r[c] is not None for c in flat_ids) for r in flat.collect())
-    assert items_in == items_out
+    source = spark.read.parquet(f"{odd_folder}/study_responses.parquet").collect()
+    assert flat.count() == sum(max(len(r.OtherPatientIDsSequence or []), 1) for r in source)
+    items_in = sorted(x.PatientID for r in source for x in r.OtherPatientIDsSequence or [] if x.PatientID is not None)
+    ids = flat.select("`OtherPatientIDsSequence.PatientID`").filter("`OtherPatientIDsSequence.PatientID` is not null")
+    assert sorted(r[0] for r in ids.collect()) == items_in
+
+
+def test_a_study_with_very_many_other_ids_stays_narrow(spark):
+    rows = [("s1", [(f"P{i}", None, None) for i in range(100)], "a"), ("s2", [], "b"), ("s3", None, "c")]
+    long_form = levels.sequence_rows(spark.createDataFrame(rows, f"uid string, Seq {ITEMS}, f string"), "Seq")
+    assert long_form.columns == ["uid", "Seq.Item", "Seq.PatientID", "Seq.IssuerOfPatientID", "Seq.TypeOfPatientID", "f"]
+    got = sorted(tuple(r)[:3] for r in long_form.collect() if r.uid == "s1")
+    assert got == [("s1", i, f"P{i}") for i in range(100)]
+    assert [tuple(r) for r in long_form.filter("uid != 's1'").sort("uid").collect()] == [
+        ("s2", None, None, None, None, "b"),
+        ("s3", None, None, None, None, "c"),
+    ]
