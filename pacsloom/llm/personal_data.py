@@ -40,7 +40,6 @@ _DISGUISE = re.compile(
     r"|(?P<dot>\s{0,3}[\[({<]\s{0,3}(?:dot|DOT|\.)\s{0,3}[\])}>]\s{0,3}|\s{1,3}(?:dot|DOT)\s{1,3})"
     rf"|(?P<digits>\b{_DIGIT_WORD}(?:[\s-]{{1,3}}{_DIGIT_WORD}){{6,}}\b)",
 )
-_HINT = re.compile(r"\b(?:dot|DOT)\b|[\[({<]\s{0,3}(?:at|AT|@|\.)\s{0,3}[\])}>]" + rf"|\b{_DIGIT_WORD}[\s-]{{1,3}}{_DIGIT_WORD}\b")
 
 
 def _luhn(digits: str) -> bool:
@@ -80,7 +79,7 @@ def plain_spans(text: str) -> list[tuple[int, int, str]]:
 def undisguise(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
     """The text without disguises, and ``(new start, new end, start, end)`` of each rewritten stretch."""
     edits = []
-    for m in _DISGUISE.finditer(text) if _HINT.search(text) else ():
+    for m in _DISGUISE.finditer(text):
         new = {"at": "@", "dot": "."}.get(m.lastgroup) or "".join(_DIGITS[w] for w in re.findall(_DIGIT_WORD, m[0]))
         edits.append((m.start(), m.end(), new))
     for m in _FOREIGN.finditer(text):

@@ -54,6 +54,12 @@ def test_disguised_identifiers_keep_their_place():
         assert disguised(clean) == []
 
 
+def test_an_address_is_found_whatever_stands_elsewhere():
+    for address in ("jane at example.com", "jane at example.com.au", "jane AT mail.example.com"):
+        for rest in ("", " The dot was red.", " One two.", " a (at) b"):
+            assert (address, "email") in disguised(f"mail {address}, please.{rest}")
+
+
 def test_scan(spark):
     texts = ["mail jo@example.com", "ip 10.0.0.1, jo at example dot com", *ODD_TEXTS]
     rows = pd_.scan_personal_data(documents(spark, texts)).orderBy("doc_id").collect()
