@@ -31,15 +31,20 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 _DIGITS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())}
-_DIGIT_WORD = "(?:" + "|".join(_DIGITS) + ")"
+_DIGIT_WORD = "(?ai:" + "|".join(_DIGITS) + ")"
+# A number word beside an identifier may be prose ("this one 4111 ..."), so long
+# runs are read as digits first, and shorter ones add what shows only with them.
+_LEAST_RUNS = (7, 2, 1)
 # Cyrillic and Greek letters that look like Latin ones.
 _LOOKALIKES = dict(zip("аеорсухіјѕԁԛԝАВЕКМНОРСТХІЈЅοΟαΑΒΕΖΗΙΚΜΝΡΤΥΧ", "aeopcyxijsdqwABEKMHOPCTXIJSoOaABEZHIKMNPTYX"))
 _FOREIGN = re.compile("[" + "".join(_LOOKALIKES) + "！-～]")
-_DISGUISE = re.compile(
+# The first look at each place only saves time: every match starts with such a character.
+_SIGN = re.compile(
+    r"(?=[\s\[({<])(?:"
     r"(?P<at>\s{0,3}[\[({<]\s{0,3}(?:at|AT|@)\s{0,3}[\])}>]\s{0,3}|\s{1,3}(?:at|AT)\s{1,3}(?=[A-Za-z0-9-]+\s{0,3}(?:\.|[\[({<]?\s{0,3}(?:dot|DOT)\b)))"
-    r"|(?P<dot>\s{0,3}[\[({<]\s{0,3}(?:dot|DOT|\.)\s{0,3}[\])}>]\s{0,3}|\s{1,3}(?:dot|DOT)\s{1,3})"
-    rf"|(?P<digits>\b{_DIGIT_WORD}(?:[\s-]{{1,3}}{_DIGIT_WORD}){{6,}}\b)",
+    r"|(?P<dot>\s{0,3}[\[({<]\s{0,3}(?:dot|DOT|\.)\s{0,3}[\])}>]\s{0,3}|\s{1,3}(?:dot|DOT)\s{1,3}))"
 )
+_NUMBER = re.compile(rf"(?=[zotfsenZOTFSEN])\b{_DIGIT_WORD}(?:[\s-]{{1,3}}{_DIGIT_WORD})*\b")
 
 
 def _luhn(digits: str) -> bool:
@@ -76,16 +81,21 @@ def plain_spans(text: str) -> list[tuple[int, int, str]]:
     return _in_order(found)
 
 
-def undisguise(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
-    """The text without disguises, and ``(new start, new end, start, end)`` of each rewritten stretch."""
-    edits = []
-    for m in _DISGUISE.finditer(text):
-        new = {"at": "@", "dot": "."}.get(m.lastgroup) or "".join(_DIGITS[w] for w in re.findall(_DIGIT_WORD, m[0]))
-        edits.append((m.start(), m.end(), new))
+def _disguises(text: str) -> list[tuple[int, int, str, int]]:
+    """``(start, end, meaning, number words)`` of each disguised stretch, in text order."""
+    found = [(m.start(), m.end(), "@" if m.lastgroup == "at" else ".", 0) for m in _SIGN.finditer(text)]
+    for m in _NUMBER.finditer(text):
+        new = "".join(_DIGITS[w.lower()] for w in re.findall(_DIGIT_WORD, m[0]))
+        found.append((m.start(), m.end(), new, len(new)))
     for m in _FOREIGN.finditer(text):
-        edits.append((m.start(), m.end(), _LOOKALIKES.get(m[0]) or chr(ord(m[0]) - 0xFEE0)))
+        found.append((m.start(), m.end(), _LOOKALIKES.get(m[0]) or chr(ord(m[0]) - 0xFEE0), 0))
+    return sorted(found)
+
+
+def _rewrite(text: str, disguises: list[tuple[int, int, str, int]]) -> tuple[str, list[tuple[int, int, int, int]]]:
+    """The text without these disguises, and ``(new start, new end, start, end)`` of each rewritten stretch."""
     parts, stretches, end, length = [], [], 0, 0
-    for start, stop, new in sorted(edits):
+    for start, stop, new, _ in disguises:
         if start < end:
             continue
         length += start - end
@@ -109,15 +119,21 @@ def _source(position: int, stretches, starts: list[int], end: bool) -> int:
 
 def disguised_spans(text: str, plain: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
     """Identifiers that show only without disguises, and touch no plain one."""
-    found = []
-    rewritten, stretches = undisguise(text)
-    if stretches:
-        starts = [s[0] for s in stretches]
+    found: list[tuple[int, int, str]] = []
+    every, before = _disguises(text), 0
+    for least in _LEAST_RUNS:
+        disguises = [d for d in every if not 0 < d[3] < least]
+        if len(disguises) == before:
+            continue
+        before = len(disguises)
+        rewritten, stretches = _rewrite(text, disguises)
+        starts, ends = [s[0] for s in stretches], [s[1] for s in stretches]
+        known = plain + found
         for start, stop, kind in plain_spans(rewritten):
-            if bisect_right(starts, stop - 1) == bisect_right([s[1] for s in stretches], start):
+            if bisect_right(starts, stop - 1) == bisect_right(ends, start):
                 continue
             a, b = _source(start, stretches, starts, False), _source(stop, stretches, starts, True)
-            if not any(x < b and a < y for x, y, _ in plain):
+            if not any(x < b and a < y for x, y, _ in known):
                 found.append((a, b, kind))
     return found
 

@@ -60,6 +60,28 @@ def test_an_address_is_found_whatever_stands_elsewhere():
             assert (address, "email") in disguised(f"mail {address}, please.{rest}")
 
 
+def test_digits_may_be_spelled_in_part_and_in_any_case():
+    for written, kind in (
+        ("one nine two dot one six eight dot zero dot one", "ip"),
+        ("10 dot Zero dot 0 dot SEVEN", "ip"),
+        ("+44 20 seven nine four six 0958", "phone"),
+        ("+44 20 7946 Nine-five-eight", "phone"),
+        ("4111 one one one one 1111 1111", "card"),
+        ("Four One One One-1111-1111-1111", "card"),
+        ("Four One One One " + "one " * 11 + "ONE", "card"),
+    ):
+        assert disguised(f"see {written}, please") == [(written, kind)]
+
+
+def test_number_words_beside_an_identifier_hide_nothing():
+    card = "４111 1111 1111 1111"
+    for text in (f"this one {card} is", f"pay {card} one day", f"no {card} one two", f"one {card} one"):
+        assert disguised(text) == [(card, "card")]
+    assert disguised("this one 4111 one one one one 1111 1111") == [("4111 one one one one 1111 1111", "card")]
+    for clean in ("one of two, three or four", "version one dot two", "ſix ſeven eıght", "one dot two dot three dot 256"):
+        assert disguised(clean) == []
+
+
 def test_scan(spark):
     texts = ["mail jo@example.com", "ip 10.0.0.1, jo at example dot com", *ODD_TEXTS]
     rows = pd_.scan_personal_data(documents(spark, texts)).orderBy("doc_id").collect()
