@@ -7,7 +7,9 @@ hash, so alike documents tend to stay together. Branching stops where a node
 is small; its documents are then compared exhaustively by short sketches.
 Several independent trees reach the target recall: a pair at the threshold
 stays together for three levels with probability 0.51, so sixteen trees miss
-it with probability 0.00001.
+it with probability 0.00001. Documents in larger nodes branch on for up to six
+levels, which a pair survives with probability 0.26 only; they go through
+twenty-two further trees, and all thirty-eight miss a pair no more often.
 
 Documents with the same shingle set are one node of the graph from the start.
 Candidate groups are compared once more on their full sets, so only real links
@@ -29,6 +31,7 @@ from .text import hash_words, mix, shingles, text_key, text_slices, word_codes
 SHINGLE_WORDS = 2
 THRESHOLD_PERCENT = 80
 TREES = 16
+FURTHER_TREES = 22
 FIRST_LEVELS = 3
 LEVELS = 4
 SMALL_NODE = 256
@@ -38,9 +41,10 @@ SKETCH_AGREEMENT = 34
 BLOCK_SHINGLES = 2_000_000
 
 _WORDS = word_codes(b" \t\n\v\f\r")
-_FUNCTIONS = np.random.default_rng(5).integers(1, 2**63, TREES * (FIRST_LEVELS + LEVELS - 1), dtype=np.uint64) * np.uint64(
-    2
-) + np.uint64(1)
+_ALL_TREES = TREES + FURTHER_TREES
+_FUNCTIONS = np.random.default_rng(5).integers(
+    1, 2**63, _ALL_TREES * (FIRST_LEVELS + LEVELS - 1), dtype=np.uint64
+) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -60,6 +64,13 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return out
 
 
+def _path_lists(paths: np.ndarray) -> pa.ListArray:
+    """A list per document of a list per tree."""
+    flat = pa.array(paths.reshape(-1))
+    inner = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, LEVELS, dtype=np.int32)), flat)
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, len(inner) + 1, paths.shape[1], dtype=np.int32)), inner)
+
+
 def _signatures(batches):
     """Set digest, size, tree paths and sketch of every document."""
     for batch in batches:
@@ -72,7 +83,7 @@ def _signatures(batches):
             # Texts without words are linked with nothing: the id, or its lack, makes them distinct.
             nodes[:, 0] = 2 * np.array(ids.is_null(), np.uint64)
             nodes[:, 1] = np.array(ids.fill_null(-1), np.int64).view(np.uint64)
-            paths = np.zeros((len(sets), TREES, LEVELS), np.int64)
+            paths = np.zeros((len(sets), _ALL_TREES, LEVELS), np.int64)
             sketches = np.zeros((len(sets), SKETCH_BYTES), np.uint8)
             if len(filled):
                 values = np.concatenate([sets[i] for i in filled])
@@ -82,22 +93,20 @@ def _signatures(batches):
                 nodes[filled, 1] = np.add.reduceat(mix(values * _FUNCTIONS[0]), heads)
                 tokens = mix(tokens)
                 sketches[filled] = (tokens[:, :SKETCH_BYTES] & np.uint64(255)).astype(np.uint8)
-                branch = tokens.reshape(len(filled), TREES, -1)
-                path = np.broadcast_to(np.arange(1, TREES + 1, dtype=np.uint64), branch.shape[:2])
+                branch = tokens.reshape(len(filled), _ALL_TREES, -1)
+                path = np.broadcast_to(np.arange(1, _ALL_TREES + 1, dtype=np.uint64), branch.shape[:2])
                 for level in range(branch.shape[2]):
                     path = mix(path * np.uint64(0x9E3779B97F4A7C15) + branch[:, :, level])
                     if level >= FIRST_LEVELS - 1:
                         paths[filled, :, level - FIRST_LEVELS + 1] = path.view(np.int64)
-            flat = pa.array(paths.reshape(-1))
-            inner = pa.ListArray.from_arrays(pa.array(np.arange(0, flat.__len__() + 1, LEVELS, dtype=np.int32)), flat)
-            outer = pa.ListArray.from_arrays(pa.array(np.arange(0, len(inner) + 1, TREES, dtype=np.int32)), inner)
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": ids,
                     "text_key": batch["text_key"].slice(first, len(sets)),
                     "n_shingles": pa.array(sizes.astype(np.int64)),
                     "node": pa.array([n.tobytes() for n in nodes], pa.binary()),
-                    "paths": outer,
+                    "paths": _path_lists(paths[:, :TREES]),
+                    "further_paths": _path_lists(paths[:, TREES:]),
                     "sketch": pa.array([s.tobytes() for s in sketches], pa.binary()),
                 }
             )
@@ -142,30 +151,40 @@ def _compare_small_nodes(batches):
         yield _edges(pairs)
 
 
+def _branch(active: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
+    """Links within the small nodes of a level, and the members of its large nodes."""
+    here = active.withColumn("at", F.col("path")[level])
+    company = here.groupBy("at").agg(F.count("*").alias("members")).filter("members > 1")
+    here = here.join(company, "at").checkpoint()
+    small = (
+        here.filter(F.col("members") <= SMALL_NODE)
+        .groupBy("at")
+        .agg(F.collect_list(F.concat("node", "sketch")).alias("members"))
+        .select("members")
+        .mapInArrow(_compare_small_nodes, "a binary, b binary")
+    )
+    return small, here.filter(F.col("members") > SMALL_NODE).drop("members")
+
+
 def candidate_links(nodes: DataFrame) -> DataFrame:
     """Links ``(a, b)`` that connect all documents which may be near duplicates.
 
-    A node still large after the last level holds documents that agreed in
-    every minwise shingle so far; they are linked without comparison.
+    A pair that meets in a large node has both its documents there, so both
+    go through the further trees. A node still large after the last level
+    holds documents that agreed in every minwise shingle so far; they are
+    linked without comparison.
     """
-    active = nodes.select("node", "sketch", F.explode("paths").alias("path"))
-    links = None
-    for level in range(LEVELS):
-        here = active.withColumn("at", F.col("path")[level])
-        company = here.groupBy("at").agg(F.count("*").alias("members")).filter("members > 1")
-        here = here.join(company, "at").checkpoint()
-        small = (
-            here.filter(F.col("members") <= SMALL_NODE)
-            .groupBy("at")
-            .agg(F.collect_list(F.concat("node", "sketch")).alias("members"))
-            .select("members")
-            .mapInArrow(_compare_small_nodes, "a binary, b binary")
-        )
-        links = small if links is None else links.union(small)
-        active = here.filter(F.col("members") > SMALL_NODE).drop("at", "members")
-        if active.isEmpty():
+    links, large = _branch(nodes.select("node", "sketch", F.explode("paths").alias("path")), 0)
+    if large.isEmpty():
+        return links
+    deep = nodes.join(large.select("node").distinct(), "node", "left_semi")
+    small, more = _branch(deep.select("node", "sketch", F.explode("further_paths").alias("path")), 0)
+    links, large = links.union(small), large.unionByName(more)
+    for level in range(1, LEVELS):
+        small, large = _branch(large.drop("at"), level)
+        links = links.union(small)
+        if large.isEmpty():
             return links
-    large = here.filter(F.col("members") > SMALL_NODE)
     least = large.groupBy("at").agg(F.min("node").alias("b"))
     return links.union(large.join(least, "at").select(F.col("node").alias("a"), "b"))
 
@@ -260,7 +279,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         documents.select("doc_id", text_key().alias("text_key"), "text")
         .mapInArrow(
             _signatures,
-            "doc_id long, text_key long, n_shingles long, node binary, paths array<array<long>>, sketch binary",
+            "doc_id long, text_key long, n_shingles long, node binary, paths array<array<long>>, "
+            "further_paths array<array<long>>, sketch binary",
         )
         .checkpoint()
     )

@@ -59,6 +59,16 @@ def test_large_group_is_split_and_stays_whole(spark, monkeypatch):
     assert {r["component_id"] for r in rows if r["doc_id"] < 700} == {0}
 
 
+def test_pairs_at_the_threshold_are_found_after_the_last_level(spark, monkeypatch):
+    texts = []
+    for i in range(600):
+        words = [f"w{i}x{j}" for j in range(91)]
+        texts += [" ".join(words), " ".join(words[:73])]
+    monkeypatch.setattr(nd, "SMALL_NODE", 1)
+    rows = nd.near_duplicates(documents(spark, texts)).collect()
+    assert [r["doc_id"] for r in rows if r["component_id"] != r["doc_id"] // 2 * 2] == []
+
+
 def test_walk_finds_chains():
     chain = [np.arange(i, i + 100, dtype=np.uint64) for i in range(0, 100, 10)]
     apart = [np.arange(1000, 1100, dtype=np.uint64)]
