@@ -22,16 +22,22 @@ PHRASES = [
     ("reserved", "all rights reserved"),
 ]
 # Label and opening words of common notices, found also with small changes.
+# Short ones name the license in capitals: those words must stand together, and
+# one of the others may be changed.
 NOTICES = [
     ("apache", "licensed under the apache license version 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that"),
     ("cc-by-nc", "licensed under cc by nc 4 0"),
+    ("cc-by-nc", "licensed under cc BY NC"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("mit", "released under the mit license"),
+    ("mit", "released under the MIT LICENSE"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license"),
 ]
 COVERAGE = 0.7
+# A changed word within a notice costs the two pairs it stands in.
+CHANGED_PAIRS = 2
 DRIFT = 2
 _NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -50,14 +56,20 @@ def word_pairs(text: Column) -> Column:
     )[0]
 
 
+def _name_pairs(text: str) -> int:
+    """The places of the pairs of two words in capitals, as bits."""
+    words = text.split()
+    return sum(1 << i for i, (a, b) in enumerate(zip(words, words[1:])) if a.isupper() and b.isupper())
+
+
 def notice_places(spark: SparkSession, phrases: list[tuple[str, str]], notices: list[tuple[str, str]]) -> DataFrame:
     """Where each word pair stands in the phrases and notices."""
-    rows = [(i, label, i < len(phrases), text) for i, (label, text) in enumerate([*phrases, *notices])]
+    rows = [(i, label, i < len(phrases), text, _name_pairs(text)) for i, (label, text) in enumerate([*phrases, *notices])]
     if any(not 2 <= len(r[3].split()) <= 64 for r in rows):
         raise ValueError("a phrase or notice must have 2 to 64 words")
-    known = spark.createDataFrame(rows, "notice int, label string, exact boolean, text string")
+    known = spark.createDataFrame(rows, "notice int, label string, exact boolean, text string, name long")
     return known.select(
-        "notice", "label", "exact", (F.size(F.split("text", " ")) - 1).alias("pairs"), F.posexplode(word_pairs(F.col("text"))).alias("place", "pair")
+        "notice", "label", "exact", "name", (F.size(F.split("text", " ")) - 1).alias("pairs"), F.posexplode(word_pairs(F.col("text"))).alias("place", "pair")
     ).filter("pair is not null")
 
 
@@ -84,7 +96,7 @@ def scan_licenses(
     votes = (
         pairs.join(known, "pair", "left")
         .filter("notice is not null or pair is null")
-        .groupBy(*row, "notice", "label", "exact", "pairs", (F.col("at") - F.col("place")).alias("diagonal"))
+        .groupBy(*row, "notice", "label", "exact", "name", "pairs", (F.col("at") - F.col("place")).alias("diagonal"))
         .agg(
             F.expr("bit_or(shiftleft(1L, place))").alias("found"),
             F.count("*").alias("copies"),
@@ -96,7 +108,7 @@ def scan_licenses(
     spans = (
         votes.withColumn("apart", apart.cast("int"))
         .withColumn("span", F.sum("apart").over(along))
-        .groupBy(*row, "notice", "label", "exact", "pairs", "span")
+        .groupBy(*row, "notice", "label", "exact", "name", "pairs", "span")
         .agg(
             F.expr("bit_or(found)").alias("found"),
             F.min("diagonal").alias("start"),
@@ -107,7 +119,10 @@ def scan_licenses(
     )
     itself = F.col("notice").isNull()
     base = F.col("exact") & (F.col("share") == 1)
-    notice = base | (~F.col("exact") & (F.col("share") >= COVERAGE))
+    named = (F.col("found").bitwiseAND(F.col("name")) == F.col("name")) & (
+        F.bit_count("found") >= F.col("pairs") - CHANGED_PAIRS
+    )
+    notice = base | (~F.col("exact") & F.when(F.col("name") == 0, F.col("share") >= COVERAGE).otherwise(named))
     found = spans.groupBy(*row).agg(
         F.max(F.when(itself, F.col("copies"))).alias("copies"),
         F.max(F.when(itself, F.col("n_words"))).cast("long").alias("n_words"),

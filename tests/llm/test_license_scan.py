@@ -40,6 +40,21 @@ def test_changed_notices_are_found(spark):
     assert rows[-1]["labels"] == ""
 
 
+def test_short_notices_with_a_changed_word(spark):
+    expected = {
+        "licensed under CC BY-NC 3.0": "cc-by,cc-by-nc",
+        "available under CC BY-NC 2.5": "cc-by,cc-by-nc",
+        "released under an MIT license": "mit",
+        "released with the MIT license": "mit",
+        "licensed under CC BY-SA 4.0": "cc-by",
+        "released under the zlib license": "",
+        "under the MIT roof": "",
+    }
+    texts = [f"{sentence(1, 9)} {text}, {sentence(2, 9)}" for text in expected]
+    rows = scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["labels"] for r in rows] == list(expected.values())
+
+
 def test_repeated_rows_and_empty_table(spark):
     rows = scan_licenses(documents(spark, ["cc by x", "cc by x", None, None], [3, 3, None, None])).collect()
     assert sorted((r["n_words"], r["n_base"]) for r in rows) == [(0, 0), (0, 0), (3, 1), (3, 1)]
