@@ -11,47 +11,73 @@ take the places that the plan has for that length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 from ..sources.tables import read_table
+from .numbering import numbered_within
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = (0).to_bytes(4, "little")
-CACHED_WORDS = 900_000
+# Words whose ids a worker remembers, at about 200 bytes each.
+CACHED_WORDS = 250_000
+# Letters of Latin-1 beyond ASCII: their only normalisation is to lower case.
+_ACCENTED = "".join(chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha())
+# Marks, letters, marks. Apostrophes are left out, since they start contractions.
+_MARKS = r"([!-&(-/:-@\[-`{-~]*)"
+_PLAIN_WORD = re.compile(f"{_MARKS}([a-z{_ACCENTED}]*){_MARKS}")
 
 
 class WordTokenizer:
     """Token ids of texts, remembering the ids of words already seen.
 
-    The tokenizer splits at white space before anything else, so the ids of a
-    text are those of its words in a row.
+    The tokenizer splits at white space, then between letters and marks, before
+    anything else. So the ids of a text are those of its words in a row, and a
+    word of plain letters between marks is made of three parts whose ids follow
+    from the tokenizer's model alone. Any other word goes through the whole
+    tokenizer.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        spelled = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelling = {ord(c): spelled.pre_tokenize_str(c.lower())[0][0] for c in _ACCENTED}
         self.known: dict[bytes, bytes] = {}
-        self.ends = {b".": self._encode(["."])[0], b",": self._encode([","])[0]}
 
-    def _encode(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def learn(self, words: set[bytes]) -> None:
-        """Remember words; one that ends a clause is its letters and the mark."""
-        known = self.known
-        marked = [w for w in words if w[-1:] in self.ends and w[:-1].isalpha()]
-        fresh = list((words.difference(marked) | {w[:-1] for w in marked}).difference(known))
-        known.update(zip(fresh, self._encode([w.decode() for w in fresh])))
-        known.update((w, known[w[:-1]] + self.ends[w[-1:]]) for w in marked)
+    def _part(self, part: str) -> bytes:
+        seen = self.known.get(part.encode())
+        if seen is None:
+            spelled = part if part.isascii() else part.translate(self.spelling)
+            seen = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(spelled)])
+        return seen
+
+    def _encode(self, words: set[bytes]) -> dict[bytes, bytes]:
+        found, others = {}, []
+        parts = {"": b""}
+        for word in words:
+            plain = None if b"<|" in word else _PLAIN_WORD.fullmatch(word.decode())
+            if plain is None:
+                others.append(word)
+                continue
+            before, letters, after = plain.groups()
+            for part in (before, letters, after):
+                if part not in parts:
+                    parts[part] = self._part(part)
+            found[word] = parts[before] + parts[letters] + parts[after]
+        whole = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
+        found.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(others, whole))
+        return found
 
     def batch_ids(self, texts: list[str]) -> list[bytes]:
         """The little-endian 32-bit ids of each text."""
@@ -59,13 +85,15 @@ class WordTokenizer:
         for text in texts:
             raw = text.encode()
             # The tokenizer lower-cases too, but special tokens are written in one case.
-            split.append((raw.lower() if raw.isascii() and b"<|" not in raw else raw).split())
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        fresh = set().union(*split).difference(self.known)
-        if fresh:
-            self.learn(fresh)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            split.append((raw if b"<|" in raw else raw.lower()).split())
+        known = self.known
+        fresh = self._encode(set().union(*split).difference(known))
+        if len(known) + len(fresh) <= CACHED_WORDS:
+            known.update(fresh)
+            return [b"".join(map(known.__getitem__, words)) for words in split]
+        # Common words come early, so the first ones stay and later ones serve their batch.
+        known.update(islice(fresh.items(), CACHED_WORDS - len(known)))
+        return [b"".join([known[w] if w in known else fresh[w] for w in words]) for words in split]
 
 
 _LOADED: dict[str, WordTokenizer] = {}
@@ -114,57 +142,70 @@ class PackingPlan:
 
     def __init__(self, counts: dict[int, int], capacity: int = SEQUENCE_TOKENS):
         self.capacity = capacity
-        self.left = np.zeros(capacity + 1, np.int64)
-        for length, n in counts.items():
-            self.left[length] = n
-        self.used = np.zeros(capacity + 1, np.int64)
+        self.left = [counts.get(length, 0) for length in range(capacity + 1)]
+        self.used = [0] * (capacity + 1)
         self.sequences = 0
         self.places: list[tuple[int, int, int, int, int]] = []
         self._fill_exactly()
         self._fit_rest()
 
     def _place(self, length: int, count: int, sequence: int, offset: int) -> None:
-        self.places.append((length, int(self.used[length]), count, sequence, offset))
+        self.places.append((length, self.used[length], count, sequence, offset))
         self.used[length] += count
         self.left[length] -= count
 
     def _use(self, lengths: list[int]) -> None:
         """Fill as many sequences with this combination as there are pieces for."""
-        kinds, needed = np.unique(lengths, return_counts=True)
-        count = int((self.left[kinds] // needed).min())
+        count = min(self.left[n] // lengths.count(n) for n in lengths)
         offset = 0
         for length in lengths:
             self._place(length, count, self.sequences, offset)
             offset += length
         self.sequences += count
 
-    def _pair(self, gap: int, taken: list[int]) -> list[int] | None:
+    def _has(self, *lengths: int) -> bool:
+        return all(self.left[n] >= lengths.count(n) for n in lengths)
+
+    def _pair(self, gap: int, *taken: int) -> tuple[int, int] | None:
         """Two available lengths that add up to ``gap`` beside those taken."""
-        left = self.left.copy()
-        for length in taken:
-            left[length] -= 1
-        a = np.arange(gap // 2, 0, -1)
-        b = gap - a
-        fits = (left[a] > 0) & (left[b] > 0) & ((a != b) | (left[a] > 1))
-        at = int(fits.argmax()) if len(a) else 0
-        return [int(b[at]), int(a[at])] if len(a) and fits[at] else None
-
-    def _complement(self, length: int) -> list[int] | None:
+        a = self.pair_index[gap]
+        while a and not (self.left[a] and self.left[gap - a]):
+            a -= 1
+        self.pair_index[gap] = a
+        while a and not self._has(a, gap - a, *taken):
+            a -= 1
+        return (gap - a, a) if a else None
+
+    def _triple(self, gap: int, *taken: int) -> tuple[int, int, int] | None:
+        """Three available lengths that add up to ``gap`` beside those taken."""
+        a = self.triple_index[gap]
+        while a and not (self.left[a] and self._pair(gap - a)):
+            a -= 1
+        self.triple_index[gap] = a
+        while a:
+            if self._has(a, *taken) and (pair := self._pair(gap - a, a, *taken)):
+                return (a, *pair)
+            a -= 1
+        return None
+
+    def _complement(self, length: int) -> tuple[int, ...] | None:
         """One, two or three available lengths that fill the gap beside ``length``."""
         gap = self.capacity - length
         if gap == 0:
-            return []
-        if self.left[gap] > (gap == length):
-            return [gap]
-        pair = self._pair(gap, [length])
-        if pair:
-            return pair
-        for third in np.flatnonzero(self.left[: gap - 1])[::-1]:
-            if self.left[third] > (third == length) and (pair := self._pair(gap - int(third), [length, int(third)])):
-                return [int(third), *pair]
-        return None
+            return ()
+        if self._has(gap, length):
+            return (gap,)
+        return self._pair(gap, length) or self._triple(gap, length)
 
     def _fill_exactly(self) -> None:
+        """Use combinations that fill a sequence, found by the sum they have to reach.
+
+        For every sum the indexes name the greatest part of a pair's lesser
+        length, and of a triple's first, that may still be available. Lengths
+        only run out, so an entry only ever moves down.
+        """
+        self.pair_index = [total // 2 for total in range(self.capacity + 1)]
+        self.triple_index = [max(total - 2, 0) for total in range(self.capacity + 1)]
         for length in range(self.capacity, 0, -1):
             while self.left[length] and (others := self._complement(length)) is not None:
                 self._use([length, *others])
@@ -177,14 +218,14 @@ class PackingPlan:
                 room = min((r for r in open_ if r >= length), default=None)
                 if room is None:
                     each = self.capacity // length
-                    count = -(-int(self.left[length]) // each)
+                    count = -(-self.left[length] // each)
                     sequence, room = self.sequences, self.capacity
                     self.sequences += count
                 else:
                     sequence, count = open_[room].pop()
                     if not open_[room]:
                         del open_[room]
-                placed = min(count, int(self.left[length]))
+                placed = min(count, self.left[length])
                 self._place(length, placed, sequence, self.capacity - room)
                 if placed < count:
                     open_.setdefault(room, []).append((sequence + placed, count - placed))
@@ -192,26 +233,6 @@ class PackingPlan:
                     open_.setdefault(room - length, []).append((sequence, placed))
 
 
-def numbered_within_length(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0, as ``number``.
-
-    Pieces of one length are dealt into buckets that are numbered apart and
-    then moved up by the sizes of the buckets before them, so a length that very
-    many pieces share is not sorted in one task.
-    """
-    buckets = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(buckets)))
-    sizes = dealt.groupBy("length", "bucket").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = sizes.select("length", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shift"))
-    order = Window.partitionBy("length", "bucket").orderBy("doc_id", "piece", "ids_crc32")
-    return (
-        dealt.join(shifts, ["length", "bucket"])
-        .withColumn("number", F.col("shift") + F.row_number().over(order) - 1)
-        .drop("bucket", "shift")
-    )
-
-
 def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pack all documents into few sequences of at most ``capacity`` tokens.
 
@@ -238,7 +259,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = SE
 
     columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
     return (
-        numbered_within_length(pieces)
+        numbered_within(pieces, "length", ["doc_id", "piece", "ids_crc32"], "number")
         .select(*columns, "number")
         .mapInArrow(
             place,
