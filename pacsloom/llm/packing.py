@@ -84,8 +84,9 @@ class WordTokenizer:
         split = []
         for text in texts:
             raw = text.encode()
-            # The tokenizer lower-cases too, but special tokens are written in one case.
-            split.append((raw if b"<|" in raw else raw.lower()).split())
+            # The tokenizer lower-cases too, but after it has found special tokens
+            # and joined letters with accents that follow them (U+0300 to U+033F).
+            split.append((raw if b"<|" in raw or b"\xcc" in raw else raw.lower()).split())
         known = self.known
         fresh = self._encode(set().union(*split).difference(known))
         if len(known) + len(fresh) <= CACHED_WORDS:
