@@ -19,7 +19,7 @@ number of rows, so anchors should be a thin sample of a very large table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -134,9 +134,25 @@ class Searches:
         self.keys, self.least, self.most = keys, least, most
         self.same_label, self.wanted = same_label, wanted
 
+    def start_from(self, sample: pa.Table) -> None:
+        """Raise the least scores to what the best of a sample of the rows reach.
+
+        This loses nothing, and a task then only returns rows that beat the sample,
+        however many tasks there are.
+        """
+        floor = self.least.copy()
+        self._best(sample.to_batches(), floor)
+        self.least = floor
+
     def best_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The best rows that a task has for each search."""
-        floor = self.least.copy()
+        best = self._best(batches, self.least.copy())
+        anchor, s = np.divmod(best[0], self.least.shape[1])
+        columns = [self.ids[anchor], *(k[anchor, s] for k in self.keys), best[2], -best[1]]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], FOUND)
+
+    def _best(self, batches: Iterable[pa.RecordBatch], floor: np.ndarray) -> np.ndarray:
+        """Search, negative score and id of the best rows; raises the floors of full lists."""
         best = np.zeros((3, 0), np.int64)
         blocks = [slice(n, n + ANCHOR_BLOCK) for n in range(0, len(self.ids), ANCHOR_BLOCK)]
         anchors = [Summaries(self.vectors[b]) for b in blocks]
@@ -161,9 +177,7 @@ class Searches:
                         search = (i[fits] + block.start) * least.shape[1] + s
                         found.append(np.stack([search, -scores[fits], ids[j[fits]]]))
                 best = self._shortened(np.concatenate(found, axis=1), floor)
-        anchor, s = np.divmod(best[0], floor.shape[1])
-        columns = [self.ids[anchor], *(k[anchor, s] for k in self.keys), best[2], -best[1]]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], FOUND)
+        return best
 
     def _shortened(self, found: np.ndarray, floor: np.ndarray) -> np.ndarray:
         """Only the best of each search; a full list raises the search's floor."""
@@ -228,7 +242,10 @@ def mine_hard_negatives(
         none = np.zeros((2, len(ids), 1), np.int64)
         lower, upper = np.full((len(ids), 1), -(2**62)), np.full((len(ids), 1), 2**62)
         search = Searches(ids, labels, whole_vectors(embeddings), none, lower, upper, True, positives)
+        sample = own.slice(0, ROW_BLOCK)
+        search.start_from(sample)
         search = _with_positives(search, _search(rows, search).toArrow(), negatives, least, most)
+        search.start_from(sample)
         _search(rows, search).select(
             "anchor_id",
             "positive_id",
