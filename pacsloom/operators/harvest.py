@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .ordering import running_totals, with_ordinal
+from .studies import with_study_datetime
 
 # Target count column per harvest level.
 LEVEL_TARGETS = {
@@ -267,27 +268,30 @@ def retry_windows(log: DataFrame) -> DataFrame:
 def select_studies(studies: DataFrame, windows: DataFrame) -> DataFrame:
     """Study rows that by-date request windows would return, with their window.
 
-    A window ``YYYYMMDD_HHMMSS-HHMMSS`` holds rows of that date whose time
-    (its first six digits, padded with zeros) lies in the range. The join is
-    an equi-join on (date, hour) with the range as a residual, so each row
-    meets only the windows of its own hour.
+    A window ``YYYYMMDD_HHMMSS-HHMMSS`` holds the rows whose study date and time, cut
+    to whole seconds, lie on that date and in that range, both ends included. Windows
+    may overlap and be of any length: each is dealt to the hours that it touches, so
+    a row meets only windows of its own hour, and each of them once.
     """
-    w = windows.select(
+    name = F.col("query_name")
+    bounds = windows.filter(name.rlike(BY_DATE_QUERY)).select(
         "query_name",
-        F.substring("query_name", 1, 8).alias("_w_date"),
-        F.substring("query_name", 10, 2).alias("_w_hour"),
-        F.substring("query_name", 10, 6).alias("_w_start"),
-        F.substring("query_name", 17, 6).alias("_w_end"),
-    ).filter(F.col("query_name").rlike(BY_DATE_QUERY))
-    digits = F.regexp_extract(F.col("StudyTime"), "^[0-9]+", 0)
-    t6 = F.rpad(F.substring(digits, 1, 6), 6, "0")
-    rows = studies.withColumn("_t6", F.when(F.length(digits) >= 2, t6)).withColumn("_hour", F.substring("_t6", 1, 2))
-    cond = (
-        (rows["StudyDate"] == w["_w_date"])
-        & (rows["_hour"] == w["_w_hour"])
-        & rows["_t6"].between(w["_w_start"], w["_w_end"])
-    )
-    return rows.join(w, cond).drop("_t6", "_hour", "_w_date", "_w_hour", "_w_start", "_w_end")
+        F.substring(name, 1, 8).alias("_date"),
+        F.substring(name, 10, 6).alias("_from"),
+        F.substring(name, 17, 6).alias("_to"),
+    )
+    first, last = (F.substring(c, 1, 2).cast("int") for c in ("_from", "_to"))
+    hours = (
+        bounds.distinct().filter("_from <= _to").select("*", F.explode(F.sequence(first, last)).alias("_hour"))
+    )
+    at = F.col("study_datetime")
+    rows = with_study_datetime(studies).filter(at.isNotNull()).select(
+        *studies.columns,
+        F.date_format(at, "yyyyMMdd").alias("_date"),
+        F.hour(at).alias("_hour"),
+        F.date_format(at, "HHmmss").alias("_time"),
+    )
+    return rows.join(hours, ["_date", "_hour"]).filter("_time between _from and _to").select(*studies.columns, "query_name")
 
 
 def select_children(rows: DataFrame, studies: DataFrame) -> DataFrame:
@@ -295,6 +299,103 @@ def select_children(rows: DataFrame, studies: DataFrame) -> DataFrame:
     return rows.join(studies.select("StudyInstanceUID").distinct(), "StudyInstanceUID", "left_semi")
 
 
+def replay_requests(log: DataFrame, studies: DataFrame, series: DataFrame, images: DataFrame) -> DataFrame:
+    """What the harvested tables hold for every by-date request of the log.
+
+    One row per request and study, with the distinct series and instances held for
+    the study. Requests are answered whatever their status was; those without
+    studies give no row.
+    """
+    answers = select_studies(studies.filter(_filled(F.col("StudyInstanceUID"))), log)
+    answers = answers.select("query_name", "StudyInstanceUID").distinct()
+
+    def held(rows: DataFrame, uid: str, name: str) -> DataFrame:
+        pairs = rows.select("StudyInstanceUID", uid).distinct()
+        return pairs.groupBy("StudyInstanceUID").agg(F.count(uid).alias(name))
+
+    return (
+        answers.join(held(series, "SeriesInstanceUID", "n_series"), "StudyInstanceUID", "left")
+        .join(held(images, "SOPInstanceUID", "n_images"), "StudyInstanceUID", "left")
+        .select("query_name", "StudyInstanceUID", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_series", "n_images")])
+    )
+
+
+def _state(found: Column, wanted: Column) -> Column:
+    """How a count of what was found compares with what was asked for."""
+    return (
+        F.when(found == wanted, "complete").when(found == 0, "missing").when(found < wanted, "partial").otherwise("excess")
+    )
+
+
+def reconcile_image_requests(manifest: DataFrame, images: DataFrame) -> DataFrame:
+    """Per image-level request: what it asked for and what came back.
+
+    Responses are reduced to distinct (study, series, instance) first, so images
+    sent again by a retry count once, and a study answered many times is
+    combined before it meets its request.
+    """
+    requests = manifest.select("first_study_id", F.explode(F.split("StudyInstanceUID", r"\\")).alias("StudyInstanceUID"))
+    levels = ["StudyInstanceUID", "SeriesInstanceUID", "SOPInstanceUID"]
+    names = ["found_studies", "found_series", "found_instances"]
+    found = (
+        images.select(*levels)
+        .distinct()
+        .join(requests, "StudyInstanceUID")
+        .groupBy("first_study_id")
+        .agg(*[F.count_distinct(level).alias(name) for level, name in zip(levels, names)])
+    )
+    counted = manifest.join(found, "first_study_id", "left").select(
+        "chunk",
+        "StudyInstanceUID",
+        "n_studies",
+        F.col("NumberOfStudyRelatedSeries").alias("queried_series"),
+        F.col("NumberOfStudyRelatedInstances").alias("queried_instances"),
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in names],
+    )
+    return counted.withColumn("state", _state(F.col("found_instances"), F.col("queried_instances")))
+
+
+def reconcile_request_log(log: DataFrame, series: DataFrame, images: DataFrame) -> DataFrame:
+    """What each by-study request logged against the response shard it wrote.
+
+    Series and image rows belong to the request that their ``filename`` names. Rows
+    without a request, requests without rows and requests with both all show.
+    Studies are counted over both kinds of rows, with a null UID as one value.
+    """
+    stats_file = F.concat(F.regexp_replace("filename", r"\.parquet\z", ""), F.lit("_stats.json")).alias("stats_file")
+    study = F.struct("StudyInstanceUID").alias("study")
+    no_series = F.lit(None).cast("string").alias("series")
+    rows = series.select(stats_file, study, no_series, F.lit(0).alias("image")).union(
+        images.select(stats_file, study, F.col("SeriesInstanceUID").alias("series"), F.lit(1).alias("image"))
+    )
+    shards = rows.groupBy("stats_file").agg(
+        F.count_distinct("study").alias("shard_studies"),
+        (F.count_distinct("series") + F.count_if(F.col("image") == 0)).alias("shard_series"),
+        F.sum("image").alias("shard_instances"),
+    )
+    kinds = ("studies", "series", "instances")
+    requests = log.select(
+        "stats_file",
+        "status",
+        *[F.col(f"num_queried_{k}").alias(f"queried_{k}") for k in kinds],
+        *[F.col(f"num_found_{k}").alias(f"logged_{k}") for k in kinds],
+        F.lit(True).alias("_logged"),
+    )
+    both = requests.join(shards.withColumn("_held", F.lit(True)), "stats_file", "full")
+    same = F.lit(True)
+    for k in kinds:
+        same &= F.coalesce(f"logged_{k}", F.lit(0)) == F.coalesce(f"shard_{k}", F.lit(0))
+    state = (
+        F.when(F.col("_logged").isNull(), "unlogged")
+        .when(same, "match")
+        .when(F.col("_held").isNull(), "no shard")
+        .otherwise("differs")
+    )
+    return both.select(
+        *requests.columns[:-1], *[F.coalesce(f"shard_{k}", F.lit(0)).alias(f"shard_{k}") for k in kinds], state.alias("state")
+    )
+
+
 def reconcile_batches(batches: DataFrame, series: DataFrame) -> DataFrame:
     """Per chunk of a series-level plan: what was asked for and what came back.
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.checksums import with_nhs_check
+from .graph import connected_components
+from .skew import DEFAULT_HOT_ROWS, lookup_join
 
 
 def expand_patient_ids(studies: DataFrame) -> DataFrame:
@@ -92,3 +94,42 @@ def patient_linkage_conflicts(usable: DataFrame, per_study: DataFrame) -> DataFr
         .select(F.lit("number_to_many").alias("kind"), F.col("nhs_number").cast("string").alias("value"), "n_links")
     )
     return local_to_many.unionByName(number_to_many)
+
+
+def patient_identity_groups(usable: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Which studies belong to one patient, over any number of shared identifiers.
+
+    Two studies are linked when they share a PatientID (exact text) or a valid
+    national health number. The groups are found among the identifiers: each
+    identifier of a study is linked to the study's least one, so a patient with
+    thousands of studies adds one link, and a placeholder identifier only one for
+    each other identifier that occurs beside it. An identifier with over
+    ``hot_rows`` studies is not looked up in one task.
+
+    Returns a row per study: ``patient_group``, the least study UID of its group,
+    and the group's distinct studies, PatientIDs and valid numbers.
+    """
+    numbers = flag_nhs_numbers(expand_patient_ids(usable)).filter("valid")
+    carried = (
+        usable.select("StudyInstanceUID", F.concat(F.lit("P"), "PatientID").alias("id"))
+        .union(numbers.select("StudyInstanceUID", F.concat(F.lit("N"), F.col("nhs_number").cast("string"))))
+        .distinct()
+        .checkpoint()
+    )
+    studies = carried.groupBy("StudyInstanceUID").agg(F.min("id").alias("node"))
+    beside = carried.join(studies, "StudyInstanceUID").select("id", "node")
+    groups = connected_components(beside, hot_rows).checkpoint()
+
+    root = F.coalesce("root", "node").alias("root")
+    ids = carried.select(F.col("id").alias("node")).distinct().join(groups, "node", "left").select("node", root)
+    carriers = ids.groupBy("root").agg(
+        F.count_if(F.col("node").startswith("P")).alias("n_patient_ids"),
+        F.count_if(F.col("node").startswith("N")).alias("n_nhs_numbers"),
+    )
+    placed = lookup_join(studies, groups, "node", "left", hot_rows).select("StudyInstanceUID", root).checkpoint()
+    sizes = placed.groupBy("root").agg(
+        F.min("StudyInstanceUID").alias("patient_group"), F.count(F.lit(1)).alias("n_studies")
+    )
+    return lookup_join(placed, sizes.join(carriers, "root"), "root", "inner", hot_rows).select(
+        "StudyInstanceUID", "patient_group", "n_studies", "n_patient_ids", "n_nhs_numbers"
+    )

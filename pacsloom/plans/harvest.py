@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from ..operators import harvest as hv
 from ..operators import levels
+from ..session import work_path
+from ..sources.sinks import write_table
 from ..sources.tables import read_table
+from .sql_fragments import study_date_sql, study_datetime_sql
 
 # Parameters of the default series-level pass.
 DEFAULT_BATCH_SIZE = 300
@@ -103,6 +106,45 @@ def unrequested_windows(spark: SparkSession, folder: str) -> DataFrame:
     return hv.unrequested_windows(read_table(spark, folder, "request_log"))
 
 
+def replay_date_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged by-date request answered from the harvested tables instead of the archive."""
+    tables = [read_table(spark, folder, f"{name}_responses") for name in ("study", "series", "image")]
+    return hv.replay_requests(read_table(spark, folder, "request_log"), *tables)
+
+
+def request_log_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What each by-study request logged as queried and found against the shard it wrote."""
+    tables = [read_table(spark, folder, name) for name in ("study_request_log", "series_responses", "image_responses")]
+    return hv.reconcile_request_log(*tables)
+
+
+def write_image_harvest(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    size: int = DEFAULT_BATCH_SIZE,
+    pass_num: int = 0,
+    min_studies: int = DEFAULT_MIN_STUDIES,
+    mode: str = "error",
+) -> DataFrame:
+    """Plan the image-level requests and compare them with what was found.
+
+    Writes the request plan (``requests``) and the image index with one image per
+    series (``images``) under ``output``. The comparison uses all images, before
+    they are reduced to one per series.
+    """
+    images = read_table(spark, folder, "image_responses")
+    batches = hv.weighted_batches(study_worklist(spark, folder, "image"), "image", size, pass_num).checkpoint()
+    write_table(hv.batch_manifest(batches, min_studies), f"{output}/requests", formats=("parquet",), mode=mode)
+    write_table(hv.one_image_per_series(images, images.columns), f"{output}/images", formats=("parquet",), mode=mode)
+    return hv.reconcile_image_requests(spark.read.parquet(f"{output}/requests"), images)
+
+
+def image_harvest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """The image-level harvest job, writing into a new folder under the checkpoint folder."""
+    return write_image_harvest(spark, folder, work_path(spark, "image-harvest"))
+
+
 def flat_study_index(spark: SparkSession, folder: str) -> DataFrame:
     """Study responses at the study query level, one row per other patient ID.
 
@@ -341,3 +383,46 @@ rerun AS (
 )
 SELECT StudyInstanceUID, target_count, running, CAST(running // 150 AS BIGINT) AS chunk FROM rerun
 """
+
+REPLAY_DATE_REQUESTS_SQL = f"""
+WITH requests AS (
+    SELECT DISTINCT query_name FROM request_log WHERE regexp_full_match(query_name, '[0-9]{{8}}_[0-9]{{6}}-[0-9]{{6}}')
+),
+timed AS (
+    SELECT StudyInstanceUID, date_trunc('second', {study_datetime_sql(study_date_sql())}) AS t
+    FROM study_responses WHERE StudyInstanceUID <> ''
+),
+answers AS (
+    SELECT DISTINCT query_name, StudyInstanceUID FROM requests JOIN timed
+    ON strftime(t, '%Y%m%d') = substr(query_name, 1, 8)
+       AND strftime(t, '%H%M%S') BETWEEN substr(query_name, 10, 6) AND substr(query_name, 17, 6)
+),
+s AS (SELECT StudyInstanceUID, count(DISTINCT SeriesInstanceUID) AS n FROM series_responses GROUP BY 1),
+i AS (SELECT StudyInstanceUID, count(DISTINCT SOPInstanceUID) AS n FROM image_responses GROUP BY 1)
+SELECT query_name, StudyInstanceUID, coalesce(s.n, 0) AS n_series, coalesce(i.n, 0) AS n_images
+FROM answers LEFT JOIN s USING (StudyInstanceUID) LEFT JOIN i USING (StudyInstanceUID)
+"""
+
+REQUEST_LOG_RECONCILIATION_SQL = """
+WITH held AS (
+    SELECT filename, coalesce('=' || StudyInstanceUID, '') AS study, NULL AS series, 1 AS s, 0 AS i FROM series_responses
+    UNION ALL
+    SELECT filename, coalesce('=' || StudyInstanceUID, ''), SeriesInstanceUID, 0, 1 FROM image_responses
+),
+shards AS (
+    SELECT regexp_replace(filename, '[.]parquet$', '') || '_stats.json' AS stats_file,
+           count(DISTINCT study) AS studies, CAST(sum(s) + count(DISTINCT series) AS BIGINT) AS series,
+           CAST(sum(i) AS BIGINT) AS instances
+    FROM held GROUP BY 1
+)
+SELECT stats_file, l.status, num_queried_studies AS queried_studies, num_queried_series AS queried_series,
+       num_queried_instances AS queried_instances, num_found_studies AS logged_studies,
+       num_found_series AS logged_series, num_found_instances AS logged_instances,
+       coalesce(h.studies, 0) AS shard_studies, coalesce(h.series, 0) AS shard_series,
+       coalesce(h.instances, 0) AS shard_instances,
+       CASE WHEN l.start_time IS NULL THEN 'unlogged'
+            WHEN coalesce(num_found_studies, 0) = coalesce(h.studies, 0) AND coalesce(num_found_series, 0) = coalesce(h.series, 0)
+                 AND coalesce(num_found_instances, 0) = coalesce(h.instances, 0) THEN 'match'
+            WHEN h.studies IS NULL THEN 'no shard' ELSE 'differs' END AS state
+FROM study_request_log l FULL JOIN shards h USING (stats_file)
+"""

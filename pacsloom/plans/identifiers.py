@@ -50,6 +50,11 @@ def patient_linkage_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return ids.patient_linkage_conflicts(_usable(spark, folder), nhs_number_per_study(spark, folder))
 
 
+def patient_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The patient each study belongs to, resolved across local identifiers and health numbers."""
+    return ids.patient_identity_groups(_usable(spark, folder))
+
+
 def write_identifier_tables(
     spark: SparkSession, folder: str, output: str, mode: str = "error"
 ) -> DataFrame:
