@@ -20,6 +20,7 @@ import warnings
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,9 +107,9 @@ def _list_text_to_array(text: Column) -> Column:
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns from ``df``, cast to their declared types.
 
-    An absent column is null; a missing ``filename`` is the shard's file
-    name. Numbers that do not fit the declared type become null rather than
-    failing the job; list text becomes an array.
+    An absent column is null; a missing ``filename`` is the shard's own file
+    name. A value is only cast when that keeps it: 3.0 series become 3, but 3.7
+    become null, which ``lost_values`` reports. List text becomes an array.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
     cols = []
@@ -116,22 +117,53 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         name, target = field.name, field.dataType
         if name not in present:
             if name == "filename":
-                col = F.col("_metadata.file_path")
+                col = F.col("_metadata.file_name")
             else:
                 col = F.lit(None).cast(target)
         elif name == "filename":
             # Null also where only some of the shards read together lack the column.
-            col = F.coalesce(F.col(name), F.nullif(F.col("_metadata.file_path"), F.lit("")))
+            col = F.coalesce(F.col(name), F.nullif(F.col("_metadata.file_name"), F.lit("")))
         elif present[name] == target:
             col = F.col(name)
         elif isinstance(target, T.ArrayType) and isinstance(present[name], T.StringType):
             col = _list_text_to_array(F.col(name))
         else:
-            col = F.col(name).try_cast(target)
+            col = _cast_whole(F.col(name), target)
         cols.append(col.alias(name))
     return df.select(*cols)
 
 
+def _cast_whole(col: Column, target: T.DataType) -> Column:
+    """The value in the declared type, or null where the cast would change it."""
+    cast = col.try_cast(target)
+    return F.when(cast.try_cast("double") == col.try_cast("double"), cast) if isinstance(target, T.LongType) else cast
+
+
+def lost_values(df: DataFrame, schema: T.StructType) -> DataFrame | None:
+    """How many values of each shard and column do not fit the declared type.
+
+    Only columns that are stored in another type are read; None without such columns.
+    """
+    stored = {f.name: f.dataType for f in df.schema.fields}
+    retyped = [
+        f for f in schema.fields if not isinstance(f.dataType, (T.ArrayType, T.StringType)) and stored.get(f.name, f.dataType) != f.dataType
+    ]
+    if not retyped:
+        return None
+    counts = [
+        F.struct(
+            F.lit(f.name).alias("column"),
+            F.count_if(F.col(f.name).isNotNull() & _cast_whole(F.col(f.name), f.dataType).isNull()).alias("n"),
+            F.lit(f.dataType.simpleString()).alias("type"),
+        )
+        for f in retyped
+    ]
+    per_shard = df.groupBy(F.col("_metadata.file_path").alias("shard")).agg(F.array(*counts).alias("lost"))
+    return per_shard.select("shard", F.inline("lost")).filter("n > 0").select(
+        "shard", F.format_string("%s: %d values are not %s and were left out", "column", "n", "type").alias("problem")
+    )
+
+
 def read_shards(
     spark: SparkSession,
     paths: Sequence[str],
@@ -152,19 +184,15 @@ def read_shards(
     if paths:
         try:
             merged = spark.read.option("mergeSchema", "true").parquet(*paths)
-            groups.append(conform(merged, schema))
+            groups.append(merged)
         except Exception:
-            groups, unreadable = _read_by_schema(spark, paths, schema)
+            groups, unreadable = _read_by_schema(spark, paths)
             problems += [(p, f"unreadable: {why}") for p, why in unreadable]
-    if groups:
-        rows = groups[0]
-        for g in groups[1:]:
-            rows = rows.unionByName(g)
-    else:
-        rows = spark.createDataFrame([], schema)
+    rows = reduce(DataFrame.unionByName, [conform(g, schema) for g in groups], spark.createDataFrame([], schema))
     if dedupe:
         rows = rows.dropDuplicates()
-    report = spark.createDataFrame(problems, REPORT_SCHEMA)
+    lost = [found for g in groups if (found := lost_values(g, schema)) is not None]
+    report = reduce(DataFrame.unionByName, lost, spark.createDataFrame(problems, REPORT_SCHEMA))
     return MergedShards(rows, report)
 
 
@@ -179,10 +207,8 @@ def _schema_of(spark: SparkSession, path: str) -> tuple[str, T.StructType | None
         return path, None, type(exc).__name__
 
 
-def _read_by_schema(
-    spark: SparkSession, paths: Sequence[str], schema: T.StructType
-) -> tuple[list[DataFrame], list[tuple[str, str]]]:
-    """One conformed scan per distinct shard schema; unreadable shards apart.
+def _read_by_schema(spark: SparkSession, paths: Sequence[str]) -> tuple[list[DataFrame], list[tuple[str, str]]]:
+    """One scan per distinct shard schema; unreadable shards apart.
 
     Only footers are read, several at a time from a small thread pool, and
     shards keep their listed order within each group.
@@ -196,7 +222,7 @@ def _read_by_schema(
             unreadable.append((path, problem))
         else:
             by_schema.setdefault(shard_schema.json(), []).append(path)
-    groups = [conform(spark.read.parquet(*group), schema) for group in by_schema.values()]
+    groups = [spark.read.parquet(*group) for group in by_schema.values()]
     return groups, unreadable
 
 

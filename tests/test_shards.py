@@ -36,7 +36,7 @@ def test_drifting_shards_merge_to_the_declared_schema(spark, odd_folder, tmp_pat
         "OtherPatientIDsSequence", F.lit(None).cast(first.schema["OtherPatientIDsSequence"].dataType)
     ).select(*_columns())
     got = merged.rows.withColumn(
-        "filename", F.when(F.col("filename").contains("/run2/"), F.lit("")).otherwise(F.col("filename"))
+        "filename", F.when(F.col("filename").startswith("part-"), F.lit("")).otherwise(F.col("filename"))
     )
     assert rows_of(got.collect()) == rows_of(want_first.unionByName(want_second).collect())
     assert got.filter(F.col(counts[0]).isNull()).count() == want_first.unionByName(want_second).filter(
@@ -75,7 +75,20 @@ def test_rows_differing_in_any_column_stay(spark, odd_folder, tmp_path):
     merged = shards.merge_study_shards(spark, str(tmp_path), dedupe=True).rows
     assert merged.count() == 3
     assert merged.filter("filename is null").count() == 0
-    assert merged.filter("filename like '%/b/%'").count() == 1
+    assert merged.filter("filename like 'part-%.parquet'").count() == 1
+
+
+def test_values_are_never_changed(spark, tmp_path):
+    rows = [("a", 3.7, "12"), ("b", 4.0, "many"), ("c", None, None)]
+    schema = "StudyInstanceUID string, NumberOfStudyRelatedSeries double, NumberOfStudyRelatedInstances string"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "run"))
+    merged = shards.merge_study_shards(spark, str(tmp_path))
+    counts = ["NumberOfStudyRelatedSeries", "NumberOfStudyRelatedInstances"]
+    assert sorted(tuple(r) for r in merged.rows.select("StudyInstanceUID", *counts).collect()) == [
+        ("a", None, 12), ("b", 4, None), ("c", None, None)]
+    report = merged.report.collect()
+    assert sorted(r["problem"].split(" ")[0:2] for r in report) == [[f"{c}:", "1"] for c in sorted(counts)]
+    assert all("/run/part-" in r["shard"] for r in report)
 
 
 def test_table_folder_is_merged_and_written(spark, sf0001, compare_with_sql):
