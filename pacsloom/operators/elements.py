@@ -22,54 +22,133 @@ from ..functions.text import clean_text, strip_whitespace
 # Keyword -> (tag, VR, VM) for the attributes the jobs know by name, from
 # the public DICOM data dictionary (PS3.6).
 KEYWORDS = {
-    "SOPInstanceUID": (0x00080018, "UI", "1"),
+    "SpecificCharacterSet": (0x00080005, "CS", "1-n"),
     "ImageType": (0x00080008, "CS", "2-n"),
     "InstanceCreationDate": (0x00080012, "DA", "1"),
     "InstanceCreationTime": (0x00080013, "TM", "1"),
+    "SOPClassUID": (0x00080016, "UI", "1"),
+    "SOPInstanceUID": (0x00080018, "UI", "1"),
     "StudyDate": (0x00080020, "DA", "1"),
     "SeriesDate": (0x00080021, "DA", "1"),
     "AcquisitionDate": (0x00080022, "DA", "1"),
+    "ContentDate": (0x00080023, "DA", "1"),
+    "AcquisitionDateTime": (0x0008002A, "DT", "1"),
     "StudyTime": (0x00080030, "TM", "1"),
     "SeriesTime": (0x00080031, "TM", "1"),
     "AcquisitionTime": (0x00080032, "TM", "1"),
+    "ContentTime": (0x00080033, "TM", "1"),
     "AccessionNumber": (0x00080050, "SH", "1"),
     "QueryRetrieveLevel": (0x00080052, "CS", "1"),
     "Modality": (0x00080060, "CS", "1"),
     "ModalitiesInStudy": (0x00080061, "CS", "1-n"),
+    "ConversionType": (0x00080064, "CS", "1"),
+    "Manufacturer": (0x00080070, "LO", "1"),
+    "InstitutionName": (0x00080080, "LO", "1"),
+    "InstitutionAddress": (0x00080081, "ST", "1"),
+    "ReferringPhysicianName": (0x00080090, "PN", "1"),
+    "StationName": (0x00081010, "SH", "1"),
     "StudyDescription": (0x00081030, "LO", "1"),
     "SeriesDescription": (0x0008103E, "LO", "1"),
+    "InstitutionalDepartmentName": (0x00081040, "LO", "1"),
+    "PerformingPhysicianName": (0x00081050, "PN", "1-n"),
+    "OperatorsName": (0x00081070, "PN", "1-n"),
+    "ManufacturerModelName": (0x00081090, "LO", "1"),
+    "ReferencedStudySequence": (0x00081110, "SQ", "1"),
+    "ReferencedSeriesSequence": (0x00081115, "SQ", "1"),
     "ReferencedImageSequence": (0x00081140, "SQ", "1"),
     "ReferencedSOPClassUID": (0x00081150, "UI", "1"),
     "ReferencedSOPInstanceUID": (0x00081155, "UI", "1"),
+    "DerivationDescription": (0x00082111, "ST", "1"),
+    "SourceImageSequence": (0x00082112, "SQ", "1"),
+    "PatientName": (0x00100010, "PN", "1"),
     "PatientID": (0x00100020, "LO", "1"),
     "IssuerOfPatientID": (0x00100021, "LO", "1"),
     "TypeOfPatientID": (0x00100022, "CS", "1"),
     "PatientBirthDate": (0x00100030, "DA", "1"),
     "PatientSex": (0x00100040, "CS", "1"),
     "OtherPatientIDsSequence": (0x00101002, "SQ", "1"),
+    "PatientAge": (0x00101010, "AS", "1"),
+    "PatientSize": (0x00101020, "DS", "1"),
+    "PatientWeight": (0x00101030, "DS", "1"),
+    "PregnancyStatus": (0x001021C0, "US", "1"),
+    "PatientComments": (0x00104000, "LT", "1"),
     "ContrastBolusAgent": (0x00180010, "LO", "1"),
     "BodyPartExamined": (0x00180015, "CS", "1"),
     "ScanningSequence": (0x00180020, "CS", "1-n"),
+    "SequenceVariant": (0x00180021, "CS", "1-n"),
     "ScanOptions": (0x00180022, "CS", "1-n"),
+    "MRAcquisitionType": (0x00180023, "CS", "1"),
+    "SequenceName": (0x00180024, "SH", "1"),
     "AngioFlag": (0x00180025, "CS", "1"),
     "SliceThickness": (0x00180050, "DS", "1"),
     "KVP": (0x00180060, "DS", "1"),
     "RepetitionTime": (0x00180080, "DS", "1"),
     "EchoTime": (0x00180081, "DS", "1"),
+    "InversionTime": (0x00180082, "DS", "1"),
+    "NumberOfAverages": (0x00180083, "DS", "1"),
+    "ImagingFrequency": (0x00180084, "DS", "1"),
+    "ImagedNucleus": (0x00180085, "SH", "1"),
+    "EchoNumbers": (0x00180086, "IS", "1-n"),
+    "MagneticFieldStrength": (0x00180087, "DS", "1"),
+    "SpacingBetweenSlices": (0x00180088, "DS", "1"),
+    "EchoTrainLength": (0x00180091, "IS", "1"),
+    "PercentSampling": (0x00180093, "DS", "1"),
+    "PixelBandwidth": (0x00180095, "DS", "1"),
+    "DeviceSerialNumber": (0x00181000, "LO", "1"),
+    "SoftwareVersions": (0x00181020, "LO", "1-n"),
     "ProtocolName": (0x00181030, "LO", "1"),
     "ContrastBolusRoute": (0x00181040, "LO", "1"),
+    "DistanceSourceToDetector": (0x00181110, "DS", "1"),
+    "GantryDetectorTilt": (0x00181120, "DS", "1"),
+    "TableHeight": (0x00181130, "DS", "1"),
     "ExposureTime": (0x00181150, "IS", "1"),
+    "XRayTubeCurrent": (0x00181151, "IS", "1"),
+    "Exposure": (0x00181152, "IS", "1"),
+    "FilterType": (0x00181160, "SH", "1"),
+    "ConvolutionKernel": (0x00181210, "SH", "1-n"),
+    "ReceiveCoilName": (0x00181250, "SH", "1"),
+    "TransmitCoilName": (0x00181251, "SH", "1"),
+    "AcquisitionMatrix": (0x00181310, "US", "4"),
+    "InPlanePhaseEncodingDirection": (0x00181312, "CS", "1"),
     "FlipAngle": (0x00181314, "DS", "1"),
+    "SAR": (0x00181316, "DS", "1"),
+    "PatientPosition": (0x00185100, "CS", "1"),
     "DiffusionBValue": (0x00189087, "FD", "1"),
     "StudyInstanceUID": (0x0020000D, "UI", "1"),
     "SeriesInstanceUID": (0x0020000E, "UI", "1"),
+    "StudyID": (0x00200010, "SH", "1"),
     "SeriesNumber": (0x00200011, "IS", "1"),
+    "AcquisitionNumber": (0x00200012, "IS", "1"),
     "InstanceNumber": (0x00200013, "IS", "1"),
+    "ImagePositionPatient": (0x00200032, "DS", "3"),
+    "ImageOrientationPatient": (0x00200037, "DS", "6"),
+    "FrameOfReferenceUID": (0x00200052, "UI", "1"),
+    "Laterality": (0x00200060, "CS", "1"),
+    "ImagesInAcquisition": (0x00201002, "IS", "1"),
+    "SliceLocation": (0x00201041, "DS", "1"),
     "NumberOfStudyRelatedSeries": (0x00201206, "IS", "1"),
     "NumberOfStudyRelatedInstances": (0x00201208, "IS", "1"),
     "NumberOfSeriesRelatedInstances": (0x00201209, "IS", "1"),
+    "ImageComments": (0x00204000, "LT", "1"),
+    "SamplesPerPixel": (0x00280002, "US", "1"),
+    "PhotometricInterpretation": (0x00280004, "CS", "1"),
+    "NumberOfFrames": (0x00280008, "IS", "1"),
     "Rows": (0x00280010, "US", "1"),
     "Columns": (0x00280011, "US", "1"),
+    "PixelSpacing": (0x00280030, "DS", "2"),
+    "BitsAllocated": (0x00280100, "US", "1"),
+    "BitsStored": (0x00280101, "US", "1"),
+    "HighBit": (0x00280102, "US", "1"),
+    "PixelRepresentation": (0x00280103, "US", "1"),
+    "WindowCenter": (0x00281050, "DS", "1-n"),
+    "WindowWidth": (0x00281051, "DS", "1-n"),
+    "RescaleIntercept": (0x00281052, "DS", "1"),
+    "RescaleSlope": (0x00281053, "DS", "1"),
+    "RequestingPhysician": (0x00321032, "PN", "1"),
+    "RequestedProcedureDescription": (0x00321060, "LO", "1"),
+    "PerformedProcedureStepStartDate": (0x00400244, "DA", "1"),
+    "PerformedProcedureStepDescription": (0x00400254, "LO", "1"),
+    "RequestAttributesSequence": (0x00400275, "SQ", "1"),
 }
 
 # Attributes of the directory (series) index and of the file index.
