@@ -19,6 +19,7 @@ PLAN_MODULES = [
     "identifiers",
     "indexing",
     "omop",
+    "omop_series",
     "profiling",
     "quality",
     "streams",
