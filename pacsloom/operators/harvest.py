@@ -475,7 +475,7 @@ def storage_layout(images: DataFrame) -> DataFrame:
     A null or '' UID becomes ``unknown_`` plus a hash of the row's SOP UID,
     so equal inputs always get equal paths.
     """
-    stand_in = F.concat(F.lit("unknown_"), F.substring(F.sha2(F.coalesce(F.col("SOPInstanceUID"), F.lit("")), 256), 1, 16))
+    stand_in = F.concat(F.lit("unknown_"), F.sha2(F.coalesce("SOPInstanceUID", F.lit("")), 256))
 
     def part(name: str) -> Column:
         return F.when(_filled(F.col(name)), F.col(name)).otherwise(stand_in)

@@ -272,11 +272,11 @@ FROM n GROUP BY 1
 STORAGE_LAYOUT_SQL = """
 SELECT SOPInstanceUID, StudyInstanceUID, SeriesInstanceUID,
        CASE WHEN StudyInstanceUID IS NULL OR StudyInstanceUID = ''
-            THEN 'unknown_' || substr(sha256(coalesce(SOPInstanceUID, '')), 1, 16) ELSE StudyInstanceUID END || '/' ||
+            THEN 'unknown_' || sha256(coalesce(SOPInstanceUID, '')) ELSE StudyInstanceUID END || '/' ||
        CASE WHEN SeriesInstanceUID IS NULL OR SeriesInstanceUID = ''
-            THEN 'unknown_' || substr(sha256(coalesce(SOPInstanceUID, '')), 1, 16) ELSE SeriesInstanceUID END || '/' ||
+            THEN 'unknown_' || sha256(coalesce(SOPInstanceUID, '')) ELSE SeriesInstanceUID END || '/' ||
        CASE WHEN SOPInstanceUID IS NULL OR SOPInstanceUID = ''
-            THEN 'unknown_' || substr(sha256(coalesce(SOPInstanceUID, '')), 1, 16) ELSE SOPInstanceUID END
+            THEN 'unknown_' || sha256(coalesce(SOPInstanceUID, '')) ELSE SOPInstanceUID END
        || '.dcm' AS target_path
 FROM image_responses
 """
