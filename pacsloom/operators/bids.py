@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.pseudonyms import pseudonym
+
 SIDECAR_EXT = ".json"
 VOLUME_EXT = ".nii.gz"
 
@@ -259,15 +261,15 @@ def match_sidecars(listing: DataFrame, placed: DataFrame, root: str) -> DataFram
     )
 
 
-def with_subjects(placed: DataFrame, subjects: DataFrame | None = None, key: str = "") -> DataFrame:
+def with_subjects(placed: DataFrame, subjects: DataFrame | str) -> DataFrame:
     """Replace the hospital's patient identifier by the subject label of the dataset.
 
-    ``subjects`` has ``PatientID`` and ``subject``, one row per patient. Without
-    it the label is a digest of ``key`` and the identifier; a secret key keeps others
-    from finding identifiers by trying them out.
+    ``subjects`` is a table with ``PatientID`` and ``subject``, one row per patient,
+    or a secret from which keyed pseudonyms are made. There is no default: plain
+    digests of identifiers could be traced back by trying all of them.
     """
-    if subjects is None:
-        return placed.withColumn("PatientID", F.sha2(F.concat(F.lit(key), "PatientID").cast("binary"), 256))
+    if not isinstance(subjects, DataFrame):
+        return placed.withColumn("PatientID", pseudonym("PatientID", subjects, "subject"))
     labels = subjects.groupBy("PatientID").agg(F.min("subject").alias("_subject"))
     return placed.join(labels, "PatientID", "left").withColumn("PatientID", F.col("_subject")).drop("_subject")
 

@@ -56,18 +56,13 @@ def match_sidecars(spark: SparkSession, folder: str, root: str = DEFAULT_PROJECT
 
 
 def bids_names(
-    spark: SparkSession,
-    folder: str,
-    root: str = DEFAULT_PROJECT_ROOT,
-    subjects: DataFrame | None = None,
-    subject_key: str = "",
+    spark: SparkSession, folder: str, subjects: DataFrame | str, root: str = DEFAULT_PROJECT_ROOT
 ) -> DataFrame:
     """Raw data name and folder of each sidecar, with the reason when there is none.
 
-    ``subjects`` gives each PatientID its subject label; without it labels are
-    digests of ``subject_key`` and the identifier.
+    ``subjects`` gives each PatientID its subject label, or is a secret for keyed ones.
     """
-    placed = bids.with_subjects(bids.placed_picks(picks(spark, folder), root), subjects, subject_key)
+    placed = bids.with_subjects(bids.placed_picks(picks(spark, folder), root), subjects)
     named = bids.bids_names(bids.match_sidecars(_listing(spark, folder), placed, root), root)
     return named.select(
         "sidecar", "subject", "session", "run", "acquisition", "contrast_enhancement", "reconstruction",
@@ -76,28 +71,20 @@ def bids_names(
 
 
 def bids_rawdata_index(
-    spark: SparkSession,
-    folder: str,
-    root: str = DEFAULT_PROJECT_ROOT,
-    subjects: DataFrame | None = None,
-    subject_key: str = "",
+    spark: SparkSession, folder: str, subjects: DataFrame | str, root: str = DEFAULT_PROJECT_ROOT
 ) -> DataFrame:
     """Every converted volume with its raw data targets and reason."""
     listing = _listing(spark, folder)
-    named = bids_names(spark, folder, root, subjects, subject_key)
+    named = bids_names(spark, folder, subjects, root)
     return bids.rawdata_index(named, bids.attach_gradients(bids.assign_volumes(listing, root), listing))
 
 
 def rawdata_link_actions(
-    spark: SparkSession,
-    folder: str,
-    root: str = DEFAULT_PROJECT_ROOT,
-    subjects: DataFrame | None = None,
-    subject_key: str = "",
+    spark: SparkSession, folder: str, subjects: DataFrame | str, root: str = DEFAULT_PROJECT_ROOT
 ) -> DataFrame:
     """mkdir and ln commands that build the raw data tree of the converted files."""
     ensure_checkpoint_dir(spark)
-    index = bids_rawdata_index(spark, folder, root, subjects, subject_key).checkpoint()
+    index = bids_rawdata_index(spark, folder, subjects, root).checkpoint()
     return bids.rawdata_link_actions(index, _listing(spark, folder))
 
 

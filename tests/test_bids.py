@@ -132,7 +132,7 @@ def test_names_that_would_fall_together_are_refused(spark):
     files = [f"{n}.json" for n in names] + [f"{names[3]}{x}.nii.gz" for x in ("", "_", "_a1", "_a_1", "_b")]
     files += [f"{names[3]}_b.bval"]
     listing = spark.createDataFrame([(f"{nifti}/{f}", False) for f in files], "path string, is_dir boolean")
-    placed = bids.with_subjects(bids.placed_picks(picks, ROOT), key="made up")
+    placed = bids.with_subjects(bids.placed_picks(picks, ROOT), "a secret made up for the test")
     named = bids.bids_names(bids.match_sidecars(listing, placed, ROOT), ROOT).checkpoint()
     rows = {r.sidecar.split("/")[-3]: r for r in named.collect()}
     assert {k: r.reason for k, r in rows.items()} == {
@@ -161,6 +161,14 @@ def test_names_that_would_fall_together_are_refused(spark):
 
 
 def test_registered_chain_reads_the_headers_once(spark, sf0001):
-    plan = jobs.bids_rawdata_index(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    subjects = spark.createDataFrame([("P", "1")], "PatientID string, subject string")
+    plan = jobs.bids_rawdata_index(spark, sf0001, subjects)._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan" in line and "header_elements" in line]
     assert len(scans) == 1
+
+
+def test_subjects_need_a_table_or_a_secret(spark, sf0001):
+    with pytest.raises(ValueError, match="secret"):
+        jobs.bids_names(spark, sf0001, "")
+    with pytest.raises(TypeError):
+        jobs.bids_names(spark, sf0001)

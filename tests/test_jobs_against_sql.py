@@ -7,6 +7,7 @@ sorted multisets with column names and order checked.
 from __future__ import annotations
 
 import importlib
+import inspect
 import warnings
 
 import pytest
@@ -26,6 +27,18 @@ PLAN_MODULES = [
 ]
 
 
+def _with_digests(job):
+    """The job with digests as subject labels, as its SQL has them."""
+
+    def run(spark, folder):
+        from pacsloom.plans.classification import picks
+
+        ids = picks(spark, folder).select("PatientID").distinct()
+        return job(spark, folder, ids.selectExpr("PatientID", "sha2(PatientID, 256) AS subject"))
+
+    return run
+
+
 def _pairs():
     pairs = []
     for name in PLAN_MODULES:
@@ -34,7 +47,9 @@ def _pairs():
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 job = attr[: -len("_SQL")].lower()
                 if hasattr(module, job):
-                    pairs.append(pytest.param(getattr(module, job), getattr(module, attr), id=job))
+                    run = getattr(module, job)
+                    run = _with_digests(run) if "subjects" in inspect.signature(run).parameters else run
+                    pairs.append(pytest.param(run, getattr(module, attr), id=job))
     return pairs
 
 
