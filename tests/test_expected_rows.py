@@ -163,3 +163,13 @@ def test_batches_against_their_series(spark):
     series = [("a", "1"), ("a", "1"), ("b", "2"), ("x", "9"), ("a", "")]
     found = harvest.reconcile_batches(batches, spark.createDataFrame(series, "StudyInstanceUID string, SeriesInstanceUID string"))
     assert rows(found) == [(0, 2, 3, 2, 2, 3, "partial"), (4, 1, 1, 0, 0, 0, "missing")]
+
+
+def test_modality_set_mismatch(spark):
+    studies = [("a", ["CT", "PR"]), ("a", ["CT"]), ("b", ["MR", None]), ("c", None), ("d", ["CT"]), ("", ["CT"])]
+    series = [("a", "CT"), ("a", "SR"), ("b", "MR"), ("b", None), ("c", "US"), ("", "MR")]
+    found = quality.modality_set_mismatch(
+        spark.createDataFrame(studies, "StudyInstanceUID string, ModalitiesInStudy array<string>"),
+        spark.createDataFrame(series, "StudyInstanceUID string, Modality string"),
+    )
+    assert rows(found) == [("a", ["CT", "PR"], ["CT", "SR"], ["PR"], ["SR"]), ("c", [], ["US"], [], ["US"])]
