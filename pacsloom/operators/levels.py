@@ -27,7 +27,6 @@ from .elements import DEFAULT_MAX_COLUMNS, KEYWORDS, column_type
 # study queries also send the study date and time.
 STUDY_LEVEL = (
     "QueryRetrieveLevel",
-    "StudyInstanceUID",
     "AccessionNumber",
     "StudyDate",
     "StudyTime",
@@ -38,10 +37,12 @@ STUDY_LEVEL = (
     "TypeOfPatientID",
     "OtherPatientIDsSequence",
     "BodyPartExamined",
+    "StudyInstanceUID",
     "NumberOfStudyRelatedSeries",
     "NumberOfStudyRelatedInstances",
 )
 SERIES_LEVEL = (
+    "QueryRetrieveLevel",
     "StudyInstanceUID",
     "AccessionNumber",
     "StudyDescription",
@@ -57,6 +58,7 @@ SERIES_LEVEL = (
     "NumberOfSeriesRelatedInstances",
 )
 IMAGE_LEVEL = (
+    "QueryRetrieveLevel",
     "StudyDate",
     "StudyTime",
     "AccessionNumber",

@@ -20,6 +20,8 @@ def test_project_level_orders_types_and_fills(spark):
     out = levels.project_level(df, "series")
     assert out.columns == list(levels.SERIES_LEVEL)
     row = out.first()
+    assert row.QueryRetrieveLevel == "SERIES"
+    assert levels.project_level(df, "image").first().QueryRetrieveLevel == "IMAGE"
     assert row.SeriesNumber == 12 and row.Modality == "MR" and row.StudyInstanceUID is None
     assert dict(out.dtypes)["NumberOfSeriesRelatedInstances"] == "bigint"
     study = levels.project_level(df, "STUDY")
