@@ -156,6 +156,65 @@ def rawdata_link_actions(index: DataFrame, listing: DataFrame) -> DataFrame:
     return _make_folders(folders).unionByName(_make_links(todo))
 
 
+def publishing_links(labels: DataFrame, volumes: DataFrame, listing: DataFrame, root: str) -> DataFrame:
+    """Where each converted file belongs in the raw data tree, and what that takes.
+
+    ``labels`` comes from ``sidecar_labels``, ``volumes`` from ``attach_gradients``.
+    Returns ``source``, ``target`` and ``action``: ``conflict`` when another file has
+    the same target, ``exists`` when the target is listed, ``ln`` when its folder is,
+    else ``mkdir_ln``. Files of unmatched or misnamed sidecars, and of sidecars
+    without a subject, have no row.
+    """
+    named = labels.filter(_publishable())
+    own = converted_files(listing, root, SIDECAR_EXT).select(
+        F.col("path").alias("sidecar"), F.lit("").alias("extra"), F.col("path").alias("source"), F.lit(SIDECAR_EXT).alias("_end")
+    )
+    beside = F.array(
+        *[F.struct(F.col(c).alias("source"), F.lit(e).alias("_end")) for c, e in (("volume", VOLUME_EXT), ("bval", ".bval"), ("bvec", ".bvec"))]
+    )
+    files = own.unionByName(volumes.select("sidecar", "extra", F.inline(beside)).filter("source is not null"))
+    target = F.concat(raw_folder(root), F.lit("/"), raw_stem(F.col("extra")), "_end")
+    links = files.join(named, "sidecar").select("source", target.alias("target")).distinct()
+    links = links.withColumn("_folder", parent_of(F.col("target")))
+    sources = links.groupBy("target").agg(F.count(F.lit(1)).alias("_sources"))
+    placed = (
+        links.join(sources, "target")
+        .join(_paths(listing, "_t"), F.col("target") == F.col("_t"), "left")
+        .join(_paths(listing, "_p"), F.col("_folder") == F.col("_p"), "left")
+    )
+    action = (
+        F.when(F.col("_sources") > 1, F.lit("conflict"))
+        .when(F.col("_t_hit"), F.lit("exists"))
+        .when(F.col("_p_hit"), F.lit("ln"))
+        .otherwise(F.lit("mkdir_ln"))
+    )
+    return placed.select("source", "target", action.alias("action"))
+
+
+def _publishable() -> Column:
+    return (F.col("_match") == REASON_VALID) & F.col("acquisition").isNotNull() & (F.col("subject") != "")
+
+
+def publishing_commands(links: DataFrame) -> DataFrame:
+    """Shell actions for ``publishing_links``: each missing folder once, then the links."""
+    todo = links.filter(F.col("action").isin("ln", "mkdir_ln"))
+    folders = todo.filter("action = 'mkdir_ln'").select(parent_of(F.col("target")).alias("target"))
+    return _make_folders(folders).unionByName(_make_links(todo.select("source", "target")))
+
+
+def publishing_index(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Every sidecar with its labels, descriptions, raw data name and the reason for having none."""
+    placed = links.select(F.col("source").alias("sidecar"), F.col("target").alias("json_file"), "action")
+    reason = (
+        F.when(F.col("_match") != REASON_VALID, F.col("_match"))
+        .when(F.col("acquisition").isNull(), F.lit(REASON_BAD_NAME))
+        .when(F.coalesce("subject", F.lit("")) == "", F.lit(REASON_NO_SUBJECT))
+        .when(F.col("action") == "conflict", F.lit(REASON_SAME_NAME))
+        .otherwise(F.lit(REASON_VALID))
+    )
+    return labels.join(placed, "sidecar", "left").withColumn("reason", reason).drop("_match", "action")
+
+
 def conversion_worklist(listing: DataFrame, root: str) -> DataFrame:
     """Imported series directories with no converted counterpart yet."""
     prefix = f"{root}/sourcedata/dicom/"
@@ -261,6 +320,12 @@ def match_sidecars(listing: DataFrame, placed: DataFrame, root: str) -> DataFram
     )
 
 
+def folder_subjects(placed: DataFrame) -> DataFrame:
+    """Take the folder above the study's as subject, for archives filed by research identifier."""
+    parts = F.split(F.col("dicom_filepath"), "/")
+    return placed.withColumn("PatientID", F.when(F.size(parts) >= 4, F.try_element_at(parts, F.lit(-4))))
+
+
 def with_subjects(placed: DataFrame, subjects: DataFrame | str) -> DataFrame:
     """Replace the hospital's patient identifier by the subject label of the dataset.
 
@@ -274,13 +339,11 @@ def with_subjects(placed: DataFrame, subjects: DataFrame | str) -> DataFrame:
     return placed.join(labels, "PatientID", "left").withColumn("PatientID", F.col("_subject")).drop("_subject")
 
 
-def bids_names(matched: DataFrame, root: str) -> DataFrame:
-    """Standard raw data name and folder of each matched sidecar, or why there is none.
+def sidecar_labels(matched: DataFrame) -> DataFrame:
+    """The parts of the raw data name of every sidecar of ``match_sidecars``.
 
-    Subject and labels are those of the matched series, session and run
-    come from the study and series directories, acquisition from the part of
-    the sidecar stem after ``ses-<study>_run-<series>_``. Sidecars that would
-    get one name are all refused.
+    ``acquisition`` is null when the file name does not start with the study and
+    series of its folder.
     """
     name = name_of(F.col("sidecar"))
     rows = matched.select(
@@ -292,7 +355,7 @@ def bids_names(matched: DataFrame, root: str) -> DataFrame:
         F.substring(name, F.lit(1), F.length(name) - len(SIDECAR_EXT)).alias("_stem"),
     ).withColumn("_start", F.concat(F.lit("ses-"), "_study", F.lit("_run-"), "_series"))
     described = [c for c in DESCRIPTIVE_COLUMNS if c in matched.schema["picked"].dataType.names]
-    rows = rows.select(
+    return rows.select(
         "sidecar",
         "_match",
         F.col("picked.PatientID").alias("subject"),
@@ -303,6 +366,32 @@ def bids_names(matched: DataFrame, root: str) -> DataFrame:
         .alias("acquisition"),
         *[F.col(f"picked.{c}").alias(c) for c in (*LABEL_COLUMNS, *described)],
     )
+
+
+def raw_stem(extra: Column) -> Column:
+    """Raw data name from the columns of ``sidecar_labels``; ``extra`` ends the ``rec`` label."""
+    return F.concat(
+        F.lit("sub-"), "subject", _entity("ses", F.col("session")), _entity("run", F.col("run")),
+        _entity("acq", alnum(F.col("acquisition"))),
+        _entity("ce", F.col("contrast_enhancement")),
+        _entity("rec", F.concat(F.coalesce("reconstruction", F.lit("")), extra)),
+        F.lit("_"), "suffix",
+    )
+
+
+def raw_folder(root: str) -> Column:
+    return F.concat(F.lit(f"{root}/rawdata/sub-"), "subject", F.lit("/ses-"), "session", F.lit("/anat"))
+
+
+def bids_names(matched: DataFrame, root: str) -> DataFrame:
+    """Standard raw data name and folder of each matched sidecar, or why there is none.
+
+    Subject and labels are those of the matched series, session and run
+    come from the study and series directories, acquisition from the part of
+    the sidecar stem after ``ses-<study>_run-<series>_``. Sidecars that would
+    get one name are all refused.
+    """
+    rows = sidecar_labels(matched)
     reason = (
         F.when(F.col("_match") != REASON_VALID, F.col("_match"))
         .when(~F.coalesce(F.col("subject").rlike(r"\A[a-zA-Z0-9]+\z"), F.lit(False)), F.lit(REASON_NO_SUBJECT))
@@ -311,16 +400,8 @@ def bids_names(matched: DataFrame, root: str) -> DataFrame:
         .when(F.col("suffix") == "unknown", F.lit(REASON_UNKNOWN_SUFFIX))
         .otherwise(F.lit(REASON_VALID))
     )
-    stem = F.concat(
-        F.lit("sub-"), "subject", F.lit("_ses-"), "session", F.lit("_run-"), "run",
-        _entity("acq", alnum(F.col("acquisition"))),
-        _entity("ce", F.col("contrast_enhancement")),
-        _entity("rec", F.col("reconstruction")),
-        F.lit("_"), "suffix",
-    )
-    folder = F.concat(F.lit(f"{root}/rawdata/sub-"), "subject", F.lit("/ses-"), "session", F.lit("/anat"))
-    named = rows.select("*", reason.alias("_reason"), folder.alias("rawdata_dir")).withColumn(
-        "_raw", F.when(F.col("_reason") == REASON_VALID, F.concat("rawdata_dir", F.lit("/"), stem))
+    named = rows.select("*", reason.alias("_reason"), raw_folder(root).alias("rawdata_dir")).withColumn(
+        "_raw", F.when(F.col("_reason") == REASON_VALID, F.concat("rawdata_dir", F.lit("/"), raw_stem(F.lit(""))))
     )
     # A sidecar without a name stands alone, so nameless ones do not meet in one task.
     alike = F.count(F.lit(1)).over(Window.partitionBy(F.coalesce("_raw", "sidecar")))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import bids
-from ..session import ensure_checkpoint_dir
+from ..session import ensure_checkpoint_dir, work_path
+from ..sources.sinks import write_once, write_table
 from ..sources.tables import read_table
 from .classification import PICK_SERIES_SQL, picks
 from .indexing import index_sql
@@ -88,6 +89,34 @@ def rawdata_link_actions(
     return bids.rawdata_link_actions(index, _listing(spark, folder))
 
 
+def publish_rawdata_links(
+    spark: SparkSession,
+    folder: str,
+    subjects: DataFrame | str | None = None,
+    output: str | None = None,
+    root: str = DEFAULT_PROJECT_ROOT,
+) -> DataFrame:
+    """Publish every converted sidecar, volume and gradient file under its standard name.
+
+    ``subjects`` gives each PatientID its subject label, or is a secret for keyed ones;
+    without it, the folder above the study's is the subject. Writes under ``output``
+    (by default a new folder under the checkpoint folder) the ``links``, the shell
+    ``commands`` that make them, folders first, and an ``index`` of all sidecars.
+    Returns the links: source, target and action.
+    """
+    ensure_checkpoint_dir(spark)
+    output = output or work_path(spark, "rawdata")
+    listing = _listing(spark, folder)
+    placed = bids.placed_picks(picks(spark, folder), root)
+    placed = bids.folder_subjects(placed) if subjects is None else bids.with_subjects(placed, subjects)
+    labels = bids.sidecar_labels(bids.match_sidecars(listing, placed, root)).checkpoint()
+    volumes = bids.attach_gradients(bids.assign_volumes(listing, root), listing)
+    links = write_once(bids.publishing_links(labels, volumes, listing, root), f"{output}/links")
+    bids.publishing_commands(links).orderBy("order", "target").select("command").write.text(f"{output}/commands")
+    write_table(bids.publishing_index(labels, links), f"{output}/index")
+    return links
+
+
 # SQL stating each result, over tables registered as views under their names.
 
 IMPORT_MANIFEST_SQL = f"""
@@ -271,6 +300,48 @@ SELECT sidecar, subject, session, run, acquisition, contrast_enhancement, recons
 FROM checked
 """
 
+PUBLISH_RAWDATA_LINKS_SQL = f"""
+WITH matched AS ({MATCH_SIDECARS_SQL}),
+manifest AS ({IMPORT_MANIFEST_SQL}),
+picks AS ({PICK_SERIES_SQL}),
+first_files AS (
+    SELECT m.target, string_split(min(m.dicom_filepath), '/')[-4] AS subject,
+           arg_min(p.suffix, m.dicom_filepath) AS suffix,
+           coalesce(arg_min(p.reconstruction, m.dicom_filepath), '') AS rec,
+           coalesce(arg_min(p.contrast_enhancement, m.dicom_filepath), '') AS ce
+    FROM manifest m JOIN picks p USING (dicom_filepath) GROUP BY m.target
+),
+{_FILES},
+valid AS (
+    SELECT sidecar, f.*, string_split(sidecar, '/')[-3] AS study, string_split(sidecar, '/')[-2] AS series,
+           regexp_extract(sidecar, '([^/]*)[.]json$', 1) AS stem, 'ses-' || study || '_run-' || series AS start
+    FROM matched JOIN first_files f USING (target)
+    WHERE reason = 'valid' AND (stem = start OR starts_with(stem, start || '_'))
+),
+beside AS (
+    SELECT a.sidecar, a.extra, left(a.volume, length(a.volume) - 7) || e.ending AS source, e.ending
+    FROM assigned a, (VALUES ('.nii.gz'), ('.bval'), ('.bvec')) e(ending)
+    WHERE source IN (SELECT path FROM project_files WHERE NOT is_dir)
+    UNION ALL
+    SELECT sidecar, '', sidecar, '.json' FROM sidecars
+),
+links AS (
+    SELECT DISTINCT source,
+           '{DEFAULT_PROJECT_ROOT}/rawdata/sub-' || subject || '/ses-' || {_alnum_sql('study')} || '/anat' AS dir,
+           dir || '/sub-' || subject || '_ses-' || {_alnum_sql('study')} || '_run-' || {_alnum_sql('series')}
+             || coalesce('_acq-' || nullif({_alnum_sql('substr(stem, length(start) + 1)')}, ''), '')
+             || coalesce('_ce-' || nullif(ce, ''), '') || coalesce('_rec-' || nullif(rec || extra, ''), '')
+             || '_' || suffix || ending AS target
+    FROM beside JOIN valid USING (sidecar)
+)
+SELECT source, target,
+       CASE WHEN count(*) OVER (PARTITION BY target) > 1 THEN 'conflict'
+            WHEN target IN (SELECT path FROM project_files) THEN 'exists'
+            WHEN dir IN (SELECT path FROM project_files) THEN 'ln'
+            ELSE 'mkdir_ln' END AS action
+FROM links
+"""
+
 BIDS_RAWDATA_INDEX_SQL = f"""
 WITH named AS ({BIDS_NAMES_SQL}),
 {_FILES},

@@ -172,3 +172,46 @@ def test_subjects_need_a_table_or_a_secret(spark, sf0001):
         jobs.bids_names(spark, sf0001, "")
     with pytest.raises(TypeError):
         jobs.bids_names(spark, sf0001)
+
+
+def test_published_files_have_one_link_each(spark, tmp_path):
+    picks = spark.createDataFrame(
+        [(f"/m/{p}/{s}/1/a.dcm", True, s, "x", "T1w", rec, "") for p, s, rec in
+         [("A-1", "s-1", ""), ("A-1", "s1", ""), ("B", "t", "ADC"), ("C", "u", "")]],
+        PICKS,
+    )
+    nifti = f"{ROOT}/sourcedata/nifti"
+    anat = f"{ROOT}/rawdata/sub-{{}}/ses-{{}}/anat/sub-{{}}_ses-{{}}_run-1"
+    files = [f"{s}/1/ses-{s}_run-1.json" for s in ("s-1", "s1", "t", "u")]
+    files += ["t/1/ses-t_run-1_i'm.nii.gz", "t/1/ses-t_run-1_i'm.bval", "u/1/wrong.json", "v/1/ses-v_run-1.json"]
+    there = anat.format("C", "u", "C", "u") + "_T1w.json"
+    listing = spark.createDataFrame([(f"{nifti}/{f}", False) for f in files] + [(there, False)], "path string, is_dir boolean")
+    placed = bids.folder_subjects(bids.placed_picks(picks, ROOT))
+    labels = bids.sidecar_labels(bids.match_sidecars(listing, placed, ROOT)).checkpoint()
+    volumes = bids.attach_gradients(bids.assign_volumes(listing, ROOT), listing)
+    links = bids.publishing_links(labels, volumes, listing, ROOT).checkpoint()
+    same, t = anat.format("A-1", "s1", "A-1", "s1") + "_T1w.json", anat.format("B", "t", "B", "t")
+    assert {r.source.removeprefix(f"{nifti}/"): (r.target, r.action) for r in links.collect()} == {
+        files[0]: (same, "conflict"),
+        files[1]: (same, "conflict"),
+        files[2]: (f"{t}_rec-ADC_T1w.json", "mkdir_ln"),
+        files[3]: (there, "exists"),
+        files[4]: (f"{t}_rec-ADCim_T1w.nii.gz", "mkdir_ln"),
+        files[5]: (f"{t}_rec-ADCim_T1w.bval", "mkdir_ln"),
+    }
+    commands = [r.command for r in bids.publishing_commands(links).orderBy("order", "target").collect()]
+    assert commands[0] == f"mkdir -p '{ROOT}/rawdata/sub-B/ses-t/anat'" and len(commands) == 4
+    assert sum("ses-t_run-1_i'\\''m" in c for c in commands) == 2
+    reasons = {r.sidecar.removeprefix(f"{nifti}/"): r.reason for r in bids.publishing_index(labels, links).collect()}
+    assert reasons == {
+        files[0]: bids.REASON_SAME_NAME, files[1]: bids.REASON_SAME_NAME, files[2]: bids.REASON_VALID,
+        files[3]: bids.REASON_VALID, files[6]: bids.REASON_BAD_NAME, files[7]: bids.REASON_NOT_INDEXED,
+    }
+
+
+def test_publishing_matches_sql_and_writes_its_commands(spark, odd_folder, tmp_path, compare_with_sql):
+    links = jobs.publish_rawdata_links(spark, odd_folder, output=str(tmp_path / "raw"))
+    compare_with_sql(links, odd_folder, jobs.PUBLISH_RAWDATA_LINKS_SQL)
+    commands = [r.value for r in spark.read.text(str(tmp_path / "raw" / "commands")).collect()]
+    assert sum(c.startswith("ln -s ") for c in commands) == links.filter("action like '%ln'").count()
+    assert (tmp_path / "raw" / "index.csv").exists()
