@@ -90,6 +90,24 @@ def _run(query_writer, available_now: bool, timeout_s: float | None):
 BATCH_PATHS_BROADCAST_MAX = 1_000_000
 
 
+# The file index is stored in this many sub-folders by a hash of each file's folder.
+# The number is part of the stored layout.
+FOLDER_BUCKETS = 32
+BUCKET_COLUMN = "folder_bucket"
+
+
+def with_folder_bucket(files: DataFrame) -> DataFrame:
+    """Add the index sub-folder of each file; all files of a folder share one."""
+    bucket = F.pmod(F.xxhash64(el.directory_of(F.col("dicom_filepath"))), F.lit(FOLDER_BUCKETS))
+    return files.withColumn(BUCKET_COLUMN, bucket.cast("int"))
+
+
+def in_same_folders(index: DataFrame, elements: DataFrame) -> DataFrame:
+    """The stored sub-folders of ``index`` that can hold files of ``elements``; others are not read."""
+    buckets = with_folder_bucket(elements.select("dicom_filepath")).select(BUCKET_COLUMN).distinct().collect()
+    return index.filter(F.col(BUCKET_COLUMN).isin([row[0] for row in buckets]))
+
+
 def index_new_files(
     elements: DataFrame,
     index: DataFrame,
@@ -126,17 +144,18 @@ def start_file_index_stream(
 
     Every element row of a file sits in one input file, so a file's rows
     arrive in one micro-batch. Each batch indexes only files the index does
-    not hold from earlier batches and writes them as that batch's folder.
+    not hold from earlier batches and writes them as that batch's folder. To find
+    those, it reads only the parts of the index with files of the same folders.
     """
     keywords = el.check_keywords(keywords)
     root = _table_dir(output)
     stream = table_stream(spark, folder, "header_elements", max_files_per_trigger)
-    schema = el.build_index(spark.createDataFrame([], stream.schema), keywords).schema
+    schema = with_folder_bucket(el.build_index(spark.createDataFrame([], stream.schema), keywords)).schema
 
     def index_batch(batch: DataFrame, batch_id: int) -> None:
         earlier = read_log(spark, root, _snapshot_dir(output), schema)
-        earlier = earlier.filter(F.col(BATCH_COLUMN) != batch_id)
-        write_batch(index_new_files(batch, earlier, keywords), batch_id, root)
+        earlier = in_same_folders(earlier.filter(F.col(BATCH_COLUMN) != batch_id), batch)
+        write_batch(with_folder_bucket(index_new_files(batch, earlier, keywords)), batch_id, root, BUCKET_COLUMN)
 
     writer = stream.writeStream.foreachBatch(index_batch).option("checkpointLocation", _checkpoint_dir(output))
     return _run(writer, available_now, timeout_s)
@@ -150,7 +169,7 @@ def read_file_index(spark: SparkSession, output: str, keywords: Sequence[str] =
 
 def compact_file_index(spark: SparkSession, output: str) -> int | None:
     """Snapshot the file index, so later reads skip the batches before it."""
-    return write_snapshot(spark, _log(spark, output), _snapshot_dir(output))
+    return write_snapshot(spark, _log(spark, output), _snapshot_dir(output), BUCKET_COLUMN)
 
 
 # ------------------------------------------------------------ study registry

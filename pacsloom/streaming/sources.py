@@ -45,13 +45,21 @@ def table_stream(
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
 
 
-def write_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+def write_batch(batch: DataFrame, batch_id: int, root: str, partition: str | None = None) -> None:
     """Write one micro-batch under ``root/_batch_id=<id>``, replacing a retry.
 
     Re-running a batch after a failure rewrites the same folder, so the
     table never holds a batch twice.
     """
-    batch.write.mode("overwrite").parquet(f"{root}/{BATCH_COLUMN}={batch_id}")
+    _write(batch, f"{root}/{BATCH_COLUMN}={batch_id}", partition)
+
+
+def _write(rows: DataFrame, path: str, partition: str | None) -> None:
+    """Replace ``path``; with a ``partition`` column, rows of one value go to one sub-folder."""
+    if partition:
+        rows.repartition(partition).write.mode("overwrite").partitionBy(partition).parquet(path)
+    else:
+        rows.write.mode("overwrite").parquet(path)
 
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
@@ -113,7 +121,9 @@ def read_log(spark: SparkSession, root: str, snapshots: str, schema=None) -> Dat
     return base.unionByName(updates.filter(F.col(BATCH_COLUMN) > upto))
 
 
-def write_snapshot(spark: SparkSession, current: DataFrame, snapshots: str) -> int | None:
+def write_snapshot(
+    spark: SparkSession, current: DataFrame, snapshots: str, partition: str | None = None
+) -> int | None:
     """Write ``current`` (with its batch ids) as the snapshot of its newest batch.
 
     Returns that batch id, or None when there is nothing to write or a
@@ -123,5 +133,5 @@ def write_snapshot(spark: SparkSession, current: DataFrame, snapshots: str) -> i
     if upto is None or upto == latest_snapshot(spark, snapshots):
         return None
     target = f"{snapshots}/{SNAPSHOT_PREFIX}{upto}"
-    current.withColumn(BATCH_COLUMN, F.lit(upto).cast("long")).write.mode("overwrite").parquet(target)
+    _write(current.withColumn(BATCH_COLUMN, F.lit(upto).cast("long")), target, partition)
     return int(upto)

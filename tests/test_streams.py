@@ -111,3 +111,17 @@ def test_restart_after_a_write_killed_before_its_data(spark, sf0001, tmp_path, b
     found = jobs.read_file_index(spark, str(output))
     files = spark.read.parquet(f"{sf0001}/header_elements.parquet").select("dicom_filepath").distinct()
     assert found.count() == files.count() == found.select("dicom_filepath").distinct().count()
+
+
+def test_a_batch_reads_only_the_index_parts_of_its_folders(spark, sf0001, tmp_path):
+    output = str(tmp_path / "index")
+    jobs.start_file_index_stream(spark, sf0001, output)
+    elements = spark.read.parquet(f"{sf0001}/header_elements.parquet")
+    one = elements.filter(elements.dicom_filepath == elements.first().dicom_filepath)
+    index = spark.read.parquet(f"{output}/table")
+    near = jobs.in_same_folders(index, one)
+    scan = next(x for x in near._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in x)
+    assert "folder_bucket" in scan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    assert len(near.inputFiles()) <= len(index.inputFiles())
+    assert near.select("folder_bucket").distinct().count() == 1 < index.select("folder_bucket").distinct().count()
+    assert near.join(one, "dicom_filepath", "left_semi").count() == 1
