@@ -8,6 +8,7 @@ table with many fields is still read once.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -207,46 +208,50 @@ def modality_cooccurrence(studies: DataFrame) -> DataFrame:
     return rows.groupBy("modality_a", "modality_b").agg(F.count(F.lit(1)).alias("n"))
 
 
-def study_profile(studies: DataFrame, ctmr: bool = False) -> dict[str, DataFrame]:
-    """The study-level report set as named tables.
+def _study_label(col: Column, dtype: T.DataType) -> Column:
+    """Display label of a study attribute; a modality set stays one value."""
+    if isinstance(dtype, T.ArrayType):
+        label = F.when(col.isNull(), F.lit("_missing_")).when(F.size(col) == 0, F.lit("_empty_"))
+        return label.otherwise(F.to_json(col))
+    return blank_label(col) if isinstance(dtype, T.StringType) else col.cast("string")
 
-    With ``ctmr`` only studies whose modality set holds CT or MR are kept.
-    After the missingness and content reports, only rows with instances
-    are profiled, as in the per-report functions.
-    """
-    if ctmr:
-        studies = studies.filter(
-            F.coalesce(F.arrays_overlap("ModalitiesInStudy", F.array(F.lit("CT"), F.lit("MR"))), F.lit(False))
-        )
-    fields = ("StudyDate", "ModalitiesInStudy", "StudyDescription", "IssuerOfPatientID", "BodyPartExamined")
 
-    def study_label(col: Column, dtype: T.DataType) -> Column:
-        if isinstance(dtype, T.ArrayType):
-            return (
-                F.when(col.isNull(), F.lit("_missing_"))
-                .when(F.size(col) == 0, F.lit("_empty_"))
-                .otherwise(F.to_json(col))
-            )
-        if isinstance(dtype, T.StringType):
-            return blank_label(col)
-        return col.cast("string")
-
-    instanced = with_instances(studies)
-    reports = {
-        "missing": missingness(studies, exclude=("OtherPatientIDsSequence",)),
-        "has": content_crosstab(studies),
-        "year": studies_per_year(studies),
-        "fields": value_counts(instanced, fields, label=study_label),
-        "PartDesc": group_counts(
-            instanced,
-            groupings=(("PartDesc", ("BodyPartExamined", "StudyDescription")),),
-            columns=("BodyPartExamined", "StudyDescription"),
-            label=study_label,
+def _labels(df: DataFrame, columns: Sequence[str], label) -> list[Column]:
+    return [label(F.col(c), df.schema[c].dataType).alias(c) for c in columns]
+
+
+def _field_values(df: DataFrame, fields: Sequence[str], label) -> Column:
+    """A ``(field, value)`` pair for each of the fields that the table has."""
+    present = [f for f in fields if f in df.columns]
+    return F.array(*[F.struct(F.lit(f).alias("field"), c.alias("value")) for f, c in zip(present, _labels(df, present, label))])
+
+
+def _joint_values(df: DataFrame, name: str, columns: Sequence[str], label) -> Column:
+    """The columns' values together, as one value of the grouping ``name``."""
+    return F.array(F.struct(F.lit(name).alias("grouping"), *_labels(df, columns, label)))
+
+
+# Each report set names its frequency reports. A report is an array of the values that
+# one row adds to it, so that all reports of a set are counted together in one scan.
+
+
+def _study_reports(studies: DataFrame) -> dict[str, Column]:
+    fields = ("StudyDate", "ModalitiesInStudy", "StudyDescription", "IssuerOfPatientID", "BodyPartExamined")
+    part, description = blank_label(F.col("BodyPartExamined")), blank_label(F.col("StudyDescription"))
+    common = F.array_intersect(F.array_distinct("ModalitiesInStudy"), F.array(*[F.lit(m) for m in COMMON_MODALITIES]))
+    has = [F.coalesce(F.col(f"NumberOfStudyRelated{x}") > 0, F.lit(False)) for x in ("Series", "Instances")]
+    with_instances_only = {
+        "year": F.array(F.struct(F.substring("StudyDate", 1, 4).alias("year"))),
+        "fields": _field_values(studies, fields, _study_label),
+        "PartDesc": _joint_values(studies, "PartDesc", ("BodyPartExamined", "StudyDescription"), _study_label),
+        "Modality": F.transform(modality_tokens(F.col("ModalitiesInStudy")), lambda m: F.struct(m.alias("modality"))),
+        "PartDesc_by_modality": F.transform(
+            common,
+            lambda m: F.struct(m.alias("modality"), part.alias("body_part_label"), description.alias("description_label")),
         ),
-        "Modality": modality_counts(studies),
-        "PartDesc_by_modality": modality_breakdown(studies),
     }
-    return reports
+    content = F.array(F.struct(has[0].alias("has_series"), has[1].alias("has_instances")))
+    return {"has": content} | {name: F.when(has[1], values) for name, values in with_instances_only.items()}
 
 
 # Fields counted one by one and the joint groupings of the series and
@@ -256,73 +261,103 @@ SERIES_REPORT_GROUPINGS = (("ModDescPart", ("Modality", "StudyDescription", "Ser
 IMAGE_REPORT_GROUPINGS = (("DescPart", ("StudyDescription", "SeriesDescription", "BodyPartExamined")),)
 
 
-def _ctmr_only(df: DataFrame) -> DataFrame:
-    """Rows whose Modality is CT or MR."""
-    return df.filter(F.col("Modality").isin("CT", "MR"))
-
-
-def _level_profile(df: DataFrame, groupings, ctmr: bool) -> dict[str, DataFrame]:
-    if ctmr:
-        df = _ctmr_only(df)
-    reports: dict[str, DataFrame] = {}
+def _level_reports(df: DataFrame, groupings) -> dict[str, Column]:
+    reports = {}
     if "error" in df.columns and "warnings" in df.columns:
-        for column, report in (("error", "errors"), ("warnings", "warnings")):
-            reports[report] = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    reports["missing"] = missingness(df)
-    reports["fields"] = value_counts(df, LEVEL_FIELDS)
-    columns = tuple(dict.fromkeys(c for _, cols in groupings for c in cols))
-    for name, cols in groupings:
-        if all(c in df.columns for c in cols):
-            reports[name] = group_counts(df, groupings=((name, cols),), columns=columns)
+        reports = {name: F.array(F.struct(F.col(c).alias("value"))) for name, c in (("errors", "error"), ("warnings", "warnings"))}
+    reports["fields"] = _field_values(df, LEVEL_FIELDS, series_label)
+    for name, columns in groupings:
+        if all(c in df.columns for c in columns):
+            reports[name] = _joint_values(df, name, columns, series_label)
     return reports
 
 
-def series_profile(series: DataFrame, ctmr: bool = False) -> dict[str, DataFrame]:
-    """The series-level report set as named tables.
+@dataclass
+class Profile:
+    """The report set of one table: how full its columns are, and how often values occur.
 
-    Missingness of every column, labelled frequencies of modality,
-    descriptions and body part, and their joint frequencies. With ``ctmr``
-    only CT and MR series are profiled.
+    ``counts`` holds all frequency reports: ``report``, the columns of all reports
+    (null where a report lacks them) and ``n``. ``columns`` names those of each report.
     """
-    return _level_profile(series, SERIES_REPORT_GROUPINGS, ctmr)
 
+    missing: DataFrame
+    counts: DataFrame
+    columns: dict[str, list[str]]
+
+    def tables(self) -> dict[str, DataFrame]:
+        """Every report as its own table, most frequent values first."""
+        counts = {
+            name: self.counts.filter(F.col("report") == name).select(*columns, "n").orderBy(F.desc("n"))
+            for name, columns in self.columns.items()
+        }
+        return {"missing": self.missing, **counts}
+
+    def rows(self) -> DataFrame:
+        """All reports in one long table: report, key (JSON) and n.
+
+        The key holds the columns of the report that are not null; for the
+        missingness report n is the number of nulls.
+        """
+        keys = [c for c in self.counts.columns if c not in ("report", "n")]
+        missing = self.missing.select(
+            F.lit("missing").alias("report"), F.to_json(F.struct(*self.missing.columns)).alias("key"), F.col("isna").alias("n")
+        )
+        return missing.unionByName(self.counts.select("report", F.to_json(F.struct(*keys)).alias("key"), "n"))
 
-def image_profile(images: DataFrame, ctmr: bool = False) -> dict[str, DataFrame]:
-    """The image-level report set as named tables.
 
-    As the series set, with the description and body part grouping, and
-    with read errors and warnings counted first when the index has them.
-    """
-    return _level_profile(images, IMAGE_REPORT_GROUPINGS, ctmr)
+def _count_together(df: DataFrame, reports: dict[str, Column]) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Count the values of all reports in one scan and one aggregation."""
+    types = df.select(*[values.alias(name) for name, values in reports.items()]).schema
+    columns = {f.name: {c.name: c.dataType for c in f.dataType.elementType.fields} for f in types.fields}
+    every = {c: dtype for report in columns.values() for c, dtype in report.items()}
 
+    def widened(name: str) -> Column:
+        own = columns[name]
+        return F.transform(
+            reports[name],
+            lambda v: F.struct(
+                F.lit(name).alias("report"),
+                *[(v[c] if c in own else F.lit(None).cast(dtype)).alias(c) for c, dtype in every.items()],
+            ),
+        )
 
-def profile(df: DataFrame, level: str, ctmr: bool = False) -> dict[str, DataFrame]:
-    """The report set of ``level`` ('study', 'series' or 'image') as named tables."""
-    builders = {"study": study_profile, "series": series_profile, "image": image_profile}
-    key = level.lower()
-    if key not in builders:
-        raise ValueError(f"level must be one of {sorted(builders)}, not {level!r}")
-    return builders[key](df, ctmr=ctmr)
+    values = F.flatten(F.array_compact(F.array(*[widened(name) for name in reports])))
+    counts = df.select(F.inline(values)).groupBy("report", *every).agg(F.count(F.lit(1)).alias("n"))
+    return counts, {name: list(own) for name, own in columns.items()}
 
 
-def report_rows(reports: dict[str, DataFrame]) -> DataFrame:
-    """All reports stacked in one long table: report, key (JSON) and n.
+def profile(df: DataFrame, level: str, ctmr: bool = False) -> Profile:
+    """The report set of ``level``: 'study', 'series' or 'image'.
 
-    Each report row becomes its name, its non-count columns as a JSON
-    object, and its count (or the row's total for the missingness report).
+    All have the missingness of every column, labelled frequencies of single
+    attributes and joint ones of descriptions and body parts. Studies add their
+    content, years and modalities, all but the content for studies with instances
+    only. Image indexes add read errors and warnings, when they have them. With
+    ``ctmr`` only CT and MR are profiled. The whole set takes two scans.
     """
-    parts = []
-    for name, df in reports.items():
-        count_col = "n" if "n" in df.columns else "isna"
-        keys = [c for c in df.columns if c not in ("n",)]
-        parts.append(
-            df.select(
-                F.lit(name).alias("report"),
-                F.to_json(F.struct(*[F.col(c) for c in keys])).alias("key"),
-                F.col(count_col).cast("long").alias("n"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    key = level.lower()
+    if key == "study":
+        if ctmr:
+            df = df.filter(F.coalesce(F.arrays_overlap("ModalitiesInStudy", F.array(F.lit("CT"), F.lit("MR"))), F.lit(False)))
+        return Profile(missingness(df, exclude=("OtherPatientIDsSequence",)), *_count_together(df, _study_reports(df)))
+    groupings = {"series": SERIES_REPORT_GROUPINGS, "image": IMAGE_REPORT_GROUPINGS}
+    if key not in groupings:
+        raise ValueError(f"level must be 'study', 'series' or 'image', not {level!r}")
+    if ctmr:
+        df = df.filter(F.col("Modality").isin("CT", "MR"))
+    return Profile(missingness(df), *_count_together(df, _level_reports(df, groupings[key])))
+
+
+def study_profile(studies: DataFrame, ctmr: bool = False) -> dict[str, DataFrame]:
+    """The study-level report set as named tables."""
+    return profile(studies, "study", ctmr).tables()
+
+
+def series_profile(series: DataFrame, ctmr: bool = False) -> dict[str, DataFrame]:
+    """The series-level report set as named tables."""
+    return profile(series, "series", ctmr).tables()
+
+
+def image_profile(images: DataFrame, ctmr: bool = False) -> dict[str, DataFrame]:
+    """The image-level report set as named tables."""
+    return profile(images, "image", ctmr).tables()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import profiling as prof
 from ..operators.studies import usable_funnel
-from ..session import work_path
+from ..session import ensure_checkpoint_dir, work_path
 from ..sources.sinks import write_table
 from ..sources.tables import read_table
 
@@ -80,9 +80,12 @@ def write_study_profile(
     Returns one row per report with its name and path; each report is a
     separate Parquet table that a spreadsheet or notebook can open.
     """
-    reports = prof.study_profile(_studies(spark, folder), ctmr=ctmr)
+    # All reports but the first come from the same counts, which are worked out once.
+    ensure_checkpoint_dir(spark)
+    reports = prof.profile(_studies(spark, folder), "study", ctmr)
+    reports.counts = reports.counts.checkpoint()
     rows = []
-    for name, df in reports.items():
+    for name, df in reports.tables().items():
         write_table(df, f"{output}/{name}", formats=("parquet",), mode=mode)
         rows.append((name, f"{output}/{name}"))
     return spark.createDataFrame(rows, "report string, path string")
@@ -90,18 +93,18 @@ def write_study_profile(
 
 def study_profile_report(spark: SparkSession, folder: str) -> DataFrame:
     """The study report set stacked into one long table (report, key, n)."""
-    return prof.report_rows(prof.study_profile(_studies(spark, folder)))
+    return prof.profile(_studies(spark, folder), "study").rows()
 
 
 def series_profile_report(spark: SparkSession, folder: str) -> DataFrame:
     """The series report set over the series responses, stacked (report, key, n)."""
-    return prof.report_rows(prof.series_profile(_series(spark, folder)))
+    return prof.profile(_series(spark, folder), "series").rows()
 
 
 def image_profile_report(spark: SparkSession, folder: str) -> DataFrame:
     """The image report set over the image responses, stacked (report, key, n)."""
     images = read_table(spark, folder, "image_responses")
-    return prof.report_rows(prof.image_profile(images))
+    return prof.profile(images, "image").rows()
 
 
 # SQL stating each result, over tables registered as views under their names.

@@ -11,6 +11,8 @@ import pytest
 from pacsloom.operators import profiling as prof
 from pacsloom.plans import profiling as plans
 
+from conftest import rows_of
+
 
 def _label(value) -> str:
     if value is None or (isinstance(value, float) and pd.isna(value)):
@@ -70,8 +72,31 @@ def test_stacked_reports_hold_every_report(spark, sf0001):
 
 def test_profile_dispatches_by_level(spark, sf0001):
     series = spark.read.parquet(f"{sf0001}/series_responses.parquet")
-    assert set(prof.profile(series, "SERIES")) == {"missing", "fields", "ModDescPart"}
+    assert set(prof.profile(series, "SERIES").tables()) == {"missing", "fields", "ModDescPart"}
     studies = spark.read.parquet(f"{sf0001}/study_responses.parquet")
-    assert "Modality" in prof.profile(studies, "study", ctmr=True)
+    assert "Modality" in prof.profile(studies, "study", ctmr=True).tables()
     with pytest.raises(ValueError):
         prof.profile(series, "patient")
+
+
+def test_study_set_agrees_with_the_single_reports(spark, odd_folder):
+    studies = spark.read.parquet(f"{odd_folder}/study_responses.parquet")
+    reports = prof.study_profile(studies)
+    alone = {
+        "has": prof.content_crosstab(studies),
+        "year": prof.studies_per_year(studies),
+        "Modality": prof.modality_counts(studies),
+        "PartDesc_by_modality": prof.modality_breakdown(studies),
+    }
+    for name, want in alone.items():
+        assert reports[name].columns == want.columns
+        assert rows_of(reports[name].collect()) == rows_of(want.collect()), name
+    kept = [r for r in studies.collect() if (r.NumberOfStudyRelatedInstances or 0) > 0]
+    assert sum(r.n for r in reports["PartDesc"].collect()) == len(kept)
+    assert sum(r.n for r in reports["fields"].collect()) == 5 * len(kept)
+
+
+@pytest.mark.parametrize("report", [plans.study_profile_report, plans.series_profile_report, plans.image_profile_report])
+def test_a_report_set_takes_two_scans(spark, sf0001, report):
+    plan = report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line for line in plan.splitlines()) == 2
