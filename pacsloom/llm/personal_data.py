@@ -38,10 +38,20 @@ _LEAST_RUNS = (7, 2, 1)
 # Cyrillic and Greek letters that look like Latin ones.
 _LOOKALIKES = dict(zip("аеорсухіјѕԁԛԝАВЕКМНОРСТХІЈЅοΟαΑΒΕΖΗΙΚΜΝΡΤΥΧ", "aeopcyxijsdqwABEKMHOPCTXIJSoOaABEZHIKMNPTYX"))
 _FOREIGN = re.compile("[" + "".join(_LOOKALIKES) + "！-～]")
+# A bare "at" before a site is a disguised sign only if the site ends like a domain and
+# no word stands before it that people put there in prose ("see us at example.com").
+_SITE = r"(?!(?ai:www)\.)(?:[A-Za-z0-9-]+\.)+(?ai:com|org|net|edu|gov|mil|int|info|biz|[a-z]{2})(?![A-Za-z0-9-]|\.[A-Za-z0-9])"
+_PROSE = (
+    "us me him her them it you this that these more online here there out up look looking meet available "
+    "found find hosted site website page visit details and or is are was were be"
+).split()
+_NOT_PROSE = "".join(rf"(?<!\b(?ai:{word}))" for word in _PROSE)
 # The first look at each place only saves time: every match starts with such a character.
 _SIGN = re.compile(
     r"(?=[\s\[({<])(?:"
-    r"(?P<at>\s{0,3}[\[({<]\s{0,3}(?:at|AT|@)\s{0,3}[\])}>]\s{0,3}|\s{1,3}(?:at|AT)\s{1,3}(?=[A-Za-z0-9-]+\s{0,3}(?:\.|[\[({<]?\s{0,3}(?:dot|DOT)\b)))"
+    r"(?P<at>\s{0,3}[\[({<]\s{0,3}(?:at|AT|@)\s{0,3}[\])}>]\s{0,3}"
+    r"|\s{1,3}(?:at|AT)\s{1,3}(?=[A-Za-z0-9-]+\s{0,3}[\[({<]?\s{0,3}(?:dot|DOT)\b)"
+    rf"|(?=\s{{1,3}}(?:at|AT)\s){_NOT_PROSE}\s{{1,3}}(?:at|AT)\s{{1,3}}(?={_SITE}))"
     r"|(?P<dot>\s{0,3}[\[({<]\s{0,3}(?:dot|DOT|\.)\s{0,3}[\])}>]\s{0,3}|\s{1,3}(?:dot|DOT)\s{1,3}))"
 )
 _NUMBER = re.compile(rf"(?=[zotfsenZOTFSEN])\b{_DIGIT_WORD}(?:[\s-]{{1,3}}{_DIGIT_WORD})*\b")

@@ -89,3 +89,10 @@ def test_scan(spark):
     assert [len(r["plain"]) for r in rows[:2]] == [1, 1]
     assert [len(r["spans"]) for r in rows[:2]] == [1, 2]
     assert not any(r["spans"] for r in rows[2:])
+
+
+def test_places_in_prose_are_no_addresses():
+    for clean in ("see us at example.com", "Look at www.site.org", "meet jo at noon.then leave", "he came at 10.30 pm"):
+        assert disguised(clean) == []
+    assert disguised("write us at example dot com") == [("us at example dot com", "email")]
+    assert disguised("jo at mail.example.co.uk.") == [("jo at mail.example.co.uk", "email")]
