@@ -20,22 +20,21 @@ def mod11_check(digits: Column) -> Column:
     ``11 - sum mod 11``, where 11 stands for 0. Null unless ten digits.
     """
     weighted = sum(F.substring(digits, i, 1).try_cast("int") * (11 - i) for i in range(1, 10))
-    check = 11 - F.pmod(weighted, F.lit(11))
-    return F.when(F.length(digits) == 10, F.when(check == 11, F.lit(0)).otherwise(check))
+    return F.when(F.length(digits) == 10, F.pmod(11 - F.pmod(weighted, F.lit(11)), F.lit(11)))
+
+
+def _checked(digits: Column) -> Column:
+    """The digits when their check digit holds, else null; 10 equals no digit."""
+    return F.when(mod11_check(digits) == F.substring(digits, 10, 1).try_cast("int"), digits)
 
 
 def with_nhs_check(df: DataFrame, patient_id: str, issuer: str, out: str = "valid") -> DataFrame:
     """Add boolean ``out``: the issuer is national and the check digit holds.
 
-    The digits and the check are separate projections so that each is
-    computed once per row instead of being repeated inside one expression.
+    ``_nhs_digits`` holds the digits where the check digit holds. A lambda names
+    the stripped text, so a filter on ``out`` that moves down to the scan does
+    not strip it again for each digit.
     """
-    staged = df.withColumn("_nhs_digits", digits_only(F.col(patient_id))).withColumn(
-        "_nhs_check", mod11_check(F.col("_nhs_digits"))
-    )
-    last = F.substring("_nhs_digits", 10, 1).try_cast("int")
-    ok = (
-        F.coalesce(F.col(issuer).isin(*NHS_ISSUERS), F.lit(False))
-        & F.coalesce((F.col("_nhs_check") != 10) & (F.col("_nhs_check") == last), F.lit(False))
-    )
-    return staged.withColumn(out, ok)
+    digits = F.transform(F.array(digits_only(F.col(patient_id))), _checked)[0]
+    national = F.coalesce(F.col(issuer).isin(*NHS_ISSUERS), F.lit(False))
+    return df.withColumn("_nhs_digits", digits).withColumn(out, national & F.col("_nhs_digits").isNotNull())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.checksums import with_nhs_check
 from .graph import connected_components
-from .skew import DEFAULT_HOT_ROWS, lookup_join
+from .skew import DEFAULT_HOT_ROWS, DEFAULT_MAX_HOT_KEYS, lookup_join
 
 
 def expand_patient_ids(studies: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def flag_nhs_numbers(ids: DataFrame) -> DataFrame:
     """Add ``valid`` and ``nhs_number`` (the digits as a bigint when valid)."""
     checked = with_nhs_check(ids, "patient_id", "issuer", "valid")
     return checked.withColumn("nhs_number", F.when(F.col("valid"), F.col("_nhs_digits").cast("long"))).drop(
-        "_nhs_digits", "_nhs_check"
+        "_nhs_digits"
     )
 
 
@@ -116,20 +116,22 @@ def patient_identity_groups(usable: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS)
         .distinct()
         .checkpoint()
     )
-    studies = carried.groupBy("StudyInstanceUID").agg(F.min("id").alias("node"))
+    studies = carried.groupBy("StudyInstanceUID").agg(F.min("id").alias("node")).checkpoint()
     beside = carried.join(studies, "StudyInstanceUID").select("id", "node")
-    groups = connected_components(beside, hot_rows).checkpoint()
-
-    root = F.coalesce("root", "node").alias("root")
-    ids = carried.select(F.col("id").alias("node")).distinct().join(groups, "node", "left").select("node", root)
-    carriers = ids.groupBy("root").agg(
+    groups = connected_components(beside, hot_rows)
+
+    # Groups are counted over identifiers, so the studies are looked up only once.
+    own = studies.groupBy("node").agg(F.min("StudyInstanceUID").alias("first"), F.count(F.lit(1)).alias("n"))
+    ids = carried.select(F.col("id").alias("node")).distinct().join(own, "node", "left").join(groups, "node", "left")
+    ids = ids.select("node", "first", "n", F.coalesce("root", "node").alias("root")).checkpoint()
+    sizes = ids.groupBy("root").agg(
+        F.min("first").alias("patient_group"),
+        F.sum("n").alias("n_studies"),
         F.count_if(F.col("node").startswith("P")).alias("n_patient_ids"),
         F.count_if(F.col("node").startswith("N")).alias("n_nhs_numbers"),
     )
-    placed = lookup_join(studies, groups, "node", "left", hot_rows).select("StudyInstanceUID", root).checkpoint()
-    sizes = placed.groupBy("root").agg(
-        F.min("StudyInstanceUID").alias("patient_group"), F.count(F.lit(1)).alias("n_studies")
-    )
-    return lookup_join(placed, sizes.join(carriers, "root"), "root", "inner", hot_rows).select(
+    nodes = lookup_join(ids.filter("n > 0").select("node", "root"), sizes, "root", "inner", hot_rows)
+    hot = ids.filter(F.col("n") >= hot_rows).orderBy(F.col("n").desc()).limit(DEFAULT_MAX_HOT_KEYS).select("node")
+    return lookup_join(studies, nodes, "node", "inner", hot=[r[0] for r in hot.collect()]).select(
         "StudyInstanceUID", "patient_group", "n_studies", "n_patient_ids", "n_nhs_numbers"
     )

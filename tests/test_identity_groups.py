@@ -80,3 +80,18 @@ def test_components_of_random_graphs(spark):
     roots = {r["node"]: r["root"] for r in graph.connected_components(spark.createDataFrame(edges, "x long, y long"), 5).collect()}
     assert roots == {n: g[0] for n, g in by_hand(carried).items() if g[1] > 1}
     assert graph.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_digits_are_stripped_once_where_a_filter_moves_down(spark):
+    rows = [("a", "943 476 5919", "NHS", None)]  # a made-up number with a right check digit
+    flagged = identifiers.flag_nhs_numbers(identifiers.expand_patient_ids(spark.createDataFrame(rows, SCHEMA)))
+    valid = flagged.filter("valid")
+    plan = valid._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace") <= 2
+    assert [r["nhs_number"] for r in valid.collect()] == [9434765919]
+
+
+def test_stars_are_left_as_they_are(spark, monkeypatch):
+    monkeypatch.setattr(graph, "lookup_join", None)
+    stars = spark.createDataFrame([(5, 1), (1, 7), (7, 1), (9, 8), (3, 3)], "a long, b long")
+    assert sorted(map(tuple, graph.connected_components(stars).collect())) == [(1, 1), (5, 1), (7, 1), (8, 8), (9, 8)]
