@@ -25,6 +25,11 @@ def _same_row() -> F.Column:
     return F.col("doc_id").eqNullSafe(F.col("_doc")) & (text_key() == F.col("_key"))
 
 
+def _row_columns(doc_id: F.Column, key: F.Column) -> list[F.Column]:
+    """Columns without nulls that name a document row."""
+    return [F.coalesce(doc_id, F.lit(0)).alias("_doc"), doc_id.isNull().alias("_no_doc"), key.alias("_key")]
+
+
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language cannot be told."""
     found = language_id.identify_language(docs, language_id.train(docs))
@@ -37,8 +42,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     found = near_duplicates.near_duplicates(docs)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
     first = found.groupBy("group_key").agg(F.min(order).alias("first"))
-    kept = _keyed(first.select("first.doc_id", "first.text_key"))
-    return docs.join(kept, _same_row()).drop("_doc", "_key").dropDuplicates(["doc_id", "text"])
+    # Joined and told apart by the same columns, the texts are shuffled once.
+    row = ["_doc", "_no_doc", "_key"]
+    kept = first.select(*_row_columns(F.col("first.doc_id"), F.col("first.text_key")))
+    rows = docs.select("*", *_row_columns(F.col("doc_id").cast("long"), text_key()))
+    return rows.join(kept, row).dropDuplicates([*row, "text"]).drop(*row)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

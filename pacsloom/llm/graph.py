@@ -1,42 +1,7 @@
-"""Connected components of large sparse graphs."""
+"""Connected components of the links between documents."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from ..operators.graph import connected_components
 
-from ..session import ensure_checkpoint_dir
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, root)`` for every node of the undirected edges ``(a, b)``.
-
-    Large-star and small-star steps alternate until nothing moves: each
-    links the neighbours of a node to the least of them, so a component turns
-    into a star around its least node in about log(size) steps. Every step is
-    checkpointed; links never leave the executors.
-    """
-    ensure_checkpoint_dir(edges.sparkSession)
-    links = _downward(edges).distinct().checkpoint()
-    seen = None
-    while True:
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        raised = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        raised = _downward(raised).distinct()
-        lowest = raised.groupBy("a").agg(F.min("b").alias("m"))
-        moved = raised.join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        tops = lowest.select("a", F.col("m").alias("b"))
-        links = _downward(moved.union(tops)).distinct().checkpoint()
-        state = links.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("s")).first()
-        if state == seen:
-            break
-        seen = state
-    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
-        links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
-    )
-
-
-def _downward(edges: DataFrame) -> DataFrame:
-    """Every edge from its greater to its lesser end, without loops."""
-    return edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+__all__ = ["connected_components"]

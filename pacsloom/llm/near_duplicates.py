@@ -35,6 +35,7 @@ FURTHER_TREES = 22
 FIRST_LEVELS = 3
 LEVELS = 4
 SMALL_NODE = 256
+TURN_BITS = 16
 SKETCH_BYTES = 64
 # A pair at the threshold agrees in 51 of 64 sketch bytes, give or take 3.
 SKETCH_AGREEMENT = 34
@@ -64,15 +65,18 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return out
 
 
-def _path_lists(paths: np.ndarray) -> pa.ListArray:
-    """A list per document of a list per tree."""
-    flat = pa.array(paths.reshape(-1))
-    inner = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, LEVELS, dtype=np.int32)), flat)
-    return pa.ListArray.from_arrays(pa.array(np.arange(0, len(inner) + 1, paths.shape[1], dtype=np.int32)), inner)
+def _lists(values: np.ndarray) -> pa.ListArray:
+    """A list per row of a matrix."""
+    heads = np.arange(0, values.size + 1, values.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(heads), pa.array(values.reshape(-1)))
 
 
 def _signatures(batches):
-    """Set digest, size, tree paths and sketch of every document."""
+    """Set digest, size, sketch and way through the trees of every document.
+
+    A key names the tree node that a document reaches after the first levels;
+    the turns hold the branches it takes at the later ones.
+    """
     for batch in batches:
         for first, data, offsets in text_slices(batch["text"]):
             sets = shingle_sets(data, offsets)
@@ -83,7 +87,8 @@ def _signatures(batches):
             # Texts without words are linked with nothing: the id, or its lack, makes them distinct.
             nodes[:, 0] = 2 * np.array(ids.is_null(), np.uint64)
             nodes[:, 1] = np.array(ids.fill_null(-1), np.int64).view(np.uint64)
-            paths = np.zeros((len(sets), _ALL_TREES, LEVELS), np.int64)
+            keys = np.zeros((len(sets), _ALL_TREES), np.int64)
+            turns = np.zeros((len(sets), _ALL_TREES), np.uint64)
             sketches = np.zeros((len(sets), SKETCH_BYTES), np.uint8)
             if len(filled):
                 values = np.concatenate([sets[i] for i in filled])
@@ -95,18 +100,22 @@ def _signatures(batches):
                 sketches[filled] = (tokens[:, :SKETCH_BYTES] & np.uint64(255)).astype(np.uint8)
                 branch = tokens.reshape(len(filled), _ALL_TREES, -1)
                 path = np.broadcast_to(np.arange(1, _ALL_TREES + 1, dtype=np.uint64), branch.shape[:2])
-                for level in range(branch.shape[2]):
+                for level in range(FIRST_LEVELS):
                     path = mix(path * np.uint64(0x9E3779B97F4A7C15) + branch[:, :, level])
-                    if level >= FIRST_LEVELS - 1:
-                        paths[filled, :, level - FIRST_LEVELS + 1] = path.view(np.int64)
+                keys[filled] = path.view(np.int64)
+                for level in range(LEVELS - 1):
+                    turn = branch[:, :, FIRST_LEVELS + level] >> np.uint64(64 - TURN_BITS)
+                    turns[filled] |= turn << np.uint64(TURN_BITS * level)
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": ids,
                     "text_key": batch["text_key"].slice(first, len(sets)),
                     "n_shingles": pa.array(sizes.astype(np.int64)),
                     "node": pa.array([n.tobytes() for n in nodes], pa.binary()),
-                    "paths": _path_lists(paths[:, :TREES]),
-                    "further_paths": _path_lists(paths[:, TREES:]),
+                    "keys": _lists(keys[:, :TREES]),
+                    "turns": _lists(turns[:, :TREES].view(np.int64)),
+                    "further_keys": _lists(keys[:, TREES:]),
+                    "further_turns": _lists(turns[:, TREES:].view(np.int64)),
                     "sketch": pa.array([s.tobytes() for s in sketches], pa.binary()),
                 }
             )
@@ -151,13 +160,21 @@ def _compare_small_nodes(batches):
         yield _edges(pairs)
 
 
-def _branch(active: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
-    """Links within the small nodes of a level, and the members of its large nodes."""
-    here = active.withColumn("at", F.col("path")[level])
-    company = here.groupBy("at").agg(F.count("*").alias("members")).filter("members > 1")
-    here = here.join(company, "at").checkpoint()
+def _places(nodes: DataFrame, keys: str, turns: str) -> DataFrame:
+    """A narrow row for each tree that a document goes through."""
+    return nodes.select("short", F.inline(F.arrays_zip(keys, turns)).alias("at", "turns"))
+
+
+def _branch(active: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links within the small tree nodes, and the places in the large ones.
+
+    Sketches are fetched only for documents that share a tree node.
+    """
+    company = active.groupBy("at").agg(F.count("*").alias("members")).filter("members > 1")
+    here = active.join(company, "at").checkpoint()
     small = (
         here.filter(F.col("members") <= SMALL_NODE)
+        .join(nodes.select("short", "node", "sketch"), "short")
         .groupBy("at")
         .agg(F.collect_list(F.concat("node", "sketch")).alias("members"))
         .select("members")
@@ -174,17 +191,21 @@ def candidate_links(nodes: DataFrame) -> DataFrame:
     holds documents that agreed in every minwise shingle so far; they are
     linked without comparison.
     """
-    links, large = _branch(nodes.select("node", "sketch", F.explode("paths").alias("path")), 0)
+    # Two documents of one short name would both be fetched, and compared like any others.
+    nodes = nodes.withColumn("short", F.xxhash64("node"))
+    links, large = _branch(_places(nodes, "keys", "turns"), nodes)
     if large.isEmpty():
         return links
-    deep = nodes.join(large.select("node").distinct(), "node", "left_semi")
-    small, more = _branch(deep.select("node", "sketch", F.explode("further_paths").alias("path")), 0)
+    deep = nodes.join(large.select("short").distinct(), "short", "left_semi")
+    small, more = _branch(_places(deep, "further_keys", "further_turns"), nodes)
     links, large = links.union(small), large.unionByName(more)
-    for level in range(1, LEVELS):
-        small, large = _branch(large.drop("at"), level)
+    for level in range(LEVELS - 1):
+        turn = F.shiftright("turns", TURN_BITS * level).bitwiseAND(F.lit((1 << TURN_BITS) - 1))
+        small, large = _branch(large.withColumn("at", F.xxhash64("at", turn)), nodes)
         links = links.union(small)
         if large.isEmpty():
             return links
+    large = large.join(nodes.select("short", "node"), "short")
     least = large.groupBy("at").agg(F.min("node").alias("b"))
     return links.union(large.join(least, "at").select(F.col("node").alias("a"), "b"))
 
@@ -279,8 +300,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         documents.select("doc_id", text_key().alias("text_key"), "text")
         .mapInArrow(
             _signatures,
-            "doc_id long, text_key long, n_shingles long, node binary, paths array<array<long>>, "
-            "further_paths array<array<long>>, sketch binary",
+            "doc_id long, text_key long, n_shingles long, node binary, keys array<long>, turns array<long>, "
+            "further_keys array<long>, further_turns array<long>, sketch binary",
         )
         .checkpoint()
     )

@@ -89,3 +89,11 @@ def test_repeated_rows_and_empty_table(spark):
     rows = nd.near_duplicates(documents(spark, ["x y z", "x y z", "x y z", None], [5, 5, None, None])).collect()
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in rows) == [(0, 0), (0, 5), (5, 5), (5, 5)]
     assert nd.near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_documents_travel_narrow_through_the_trees(spark, monkeypatch):
+    widths = []
+    branch = nd._branch
+    monkeypatch.setattr(nd, "_branch", lambda active, nodes: widths.append(active.dtypes) or branch(active, nodes))
+    nd.near_duplicates(documents(spark, [sentence(i, 50) for i in range(5)])).count()
+    assert widths and all(kind == "bigint" for columns in widths for _, kind in columns)
