@@ -48,7 +48,9 @@ def _pairs():
                 job = attr[: -len("_SQL")].lower()
                 if hasattr(module, job):
                     run = getattr(module, job)
-                    run = _with_digests(run) if "subjects" in inspect.signature(run).parameters else run
+                    subjects = inspect.signature(run).parameters.get("subjects")
+                    # A job that can do without subject labels runs without them, as its SQL does.
+                    run = _with_digests(run) if subjects and subjects.default is subjects.empty else run
                     pairs.append(pytest.param(run, getattr(module, attr), id=job))
     return pairs
 
